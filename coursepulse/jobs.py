@@ -9,9 +9,9 @@ given, and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coursepulse.operators import behavior, rfm, segments
+from coursepulse.operators import (behavior, integrity, measures, profiling, rfm, segments,
+                                    validation)
 from coursepulse.session import work_dir
 from coursepulse.sources.tables import PlatformTables
 
@@ -135,5 +135,239 @@ def segmentation_history_by_quarter(spark: SparkSession, data_dir: str) -> DataF
                                          segments.quarter_ends(2022, 2024))
 
 
-def customers_by_segment_count(df: DataFrame) -> DataFrame:
-    return df.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
+# ---------------------------------------------------------------- validation
+
+def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, data_dir)
+    return {name: t.table(name) for name in ("courses", "customers", "purchases", "assessments", "logins")}
+
+
+def login_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins dated strictly before the joining date of their customer."""
+    t = _tables(spark, data_dir)
+    return validation.login_before_joining(t.customers, t.logins)
+
+
+def completion_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessments completed strictly before the purchase of the same course."""
+    t = _tables(spark, data_dir)
+    return validation.completion_before_purchase(t.purchases, t.assessments)
+
+
+def orphan_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins with no purchase of that course by that customer."""
+    t = _tables(spark, data_dir)
+    return validation.orphan_logins(t.logins, t.purchases)
+
+
+def orphan_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessments with no purchase of that course by that customer."""
+    t = _tables(spark, data_dir)
+    return validation.orphan_assessments(t.assessments, t.purchases)
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One violation count per validation check."""
+    t = _tables(spark, data_dir)
+    return validation.validation_report(t.customers, t.purchases, t.assessments, t.logins)
+
+
+# ---------------------------------------------------------------- integrity
+
+def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids held by more than one row of their table."""
+    return integrity.duplicate_ids(_all_tables(spark, data_dir))
+
+
+def repeated_course_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding more than one purchase row for the same course."""
+    return integrity.repeated_course_purchases(_tables(spark, data_dir).purchases)
+
+
+def value_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessment values outside their allowed domains."""
+    return integrity.value_domain_violations(_tables(spark, data_dir).assessments)
+
+
+def event_window_violations(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Events outside the allowed time windows."""
+    t = _tables(spark, data_dir)
+    return integrity.event_window_violations(t.customers, t.purchases, t.logins, t.assessments, days)
+
+
+def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales recorded at an amount different from the list price, per course."""
+    t = _tables(spark, data_dir)
+    return integrity.price_mismatches(t.purchases, t.courses)
+
+
+def purchases_without_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases lacking any login or any assessment for the bought course."""
+    t = _tables(spark, data_dir)
+    return integrity.purchases_without_activity(t.purchases, t.logins, t.assessments)
+
+
+def course_economics_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses whose profit or cost per sale disagrees with price and margin."""
+    return integrity.course_economics_check(_tables(spark, data_dir).courses)
+
+
+# ---------------------------------------------------------------- profiling
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in each of the five tables."""
+    return profiling.table_row_counts(_all_tables(spark, data_dir))
+
+
+def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n ids of each table in id order."""
+    return profiling.table_preview(_all_tables(spark, data_dir), n)
+
+
+def describe_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of completion_rate."""
+    return profiling.describe_decimal(_tables(spark, data_dir).assessments, "completion_rate")
+
+
+def describe_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of rating."""
+    return profiling.describe_decimal(_tables(spark, data_dir).assessments, "rating")
+
+
+def completion_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed versus incomplete assessments."""
+    return profiling.completion_status_counts(_tables(spark, data_dir).assessments)
+
+
+def signups_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers joining per calendar quarter."""
+    return profiling.signups_by_quarter(_tables(spark, data_dir).customers)
+
+
+def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, purchases, average order value and first and last purchase dates."""
+    return profiling.purchase_summary(_tables(spark, data_dir).purchases)
+
+
+def course_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and completion per course over rated assessments."""
+    t = _tables(spark, data_dir)
+    return profiling.course_quality(t.assessments, t.courses)
+
+
+def course_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses ranked by purchases, ties sharing a rank."""
+    t = _tables(spark, data_dir)
+    return profiling.course_popularity(t.purchases, t.courses)
+
+
+def inactive_signups(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers who joined but never bought."""
+    t = _tables(spark, data_dir)
+    return profiling.inactive_signups(t.customers, t.purchases, as_of)
+
+
+# ---------------------------------------------------------------- measures
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform-wide revenue, cost, profit, margin, rating, repeat rate, purchases."""
+    t = _tables(spark, data_dir)
+    return measures.executive_kpis(t.purchases, t.courses, t.assessments)
+
+
+def kpis_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly money, purchases and new versus returning buyers."""
+    t = _tables(spark, data_dir)
+    return measures.kpis_by_month(t.purchases, t.courses)
+
+
+def monthly_trend_vs_target(spark: SparkSession, data_dir: str, growth: float = measures.GROWTH) -> DataFrame:
+    """Monthly revenue, profit and purchases against growth x the previous month."""
+    t = _tables(spark, data_dir)
+    return measures.monthly_trend_vs_target(t.purchases, t.courses, growth)
+
+
+def average_rating_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per month of completion beside the previous month's."""
+    return measures.average_rating_by_month(_tables(spark, data_dir).assessments)
+
+
+def monthly_retention_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat purchase rate and its change in percentage points."""
+    return measures.monthly_retention_change(_tables(spark, data_dir).purchases)
+
+
+def avg_monthly_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean over months of the monthly repeat purchase rate."""
+    return measures.avg_monthly_repeat_rate(_tables(spark, data_dir).purchases)
+
+
+def kpis_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course money, purchases and average rating."""
+    t = _tables(spark, data_dir)
+    return measures.kpis_by_course(t.purchases, t.courses, t.assessments)
+
+
+def new_vs_returning_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, one-time versus repeat buyers and their shares."""
+    return measures.new_vs_returning_by_quarter(_tables(spark, data_dir).purchases)
+
+
+def top_courses_by_profit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most profitable courses."""
+    t = _tables(spark, data_dir)
+    return measures.top_courses_by_profit(t.purchases, t.courses, k)
+
+
+def top_courses_by_rating(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k best-rated courses."""
+    t = _tables(spark, data_dir)
+    return measures.top_courses_by_rating(t.assessments, t.courses, k)
+
+
+def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per course category and its share."""
+    t = _tables(spark, data_dir)
+    return measures.profit_by_category(t.purchases, t.courses)
+
+
+def monthly_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, active customers and mean session length per month."""
+    return measures.monthly_login_activity(_tables(spark, data_dir).logins)
+
+
+def course_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, buyers, sessions, completion and rating per course."""
+    t = _tables(spark, data_dir)
+    return measures.course_engagement_summary(t.courses, t.purchases, t.logins, t.assessments)
+
+
+def purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, minutes, first login and best completion following each purchase."""
+    t = _tables(spark, data_dir)
+    return measures.purchase_activity(t.purchases, t.logins, t.assessments)
+
+
+def cohort_repeat_by_join_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per later quarter from each joining-quarter cohort."""
+    t = _tables(spark, data_dir)
+    return measures.cohort_repeat_by_join_quarter(t.customers, t.purchases)
+
+
+def segment_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, profit and buyers per segment."""
+    t = _tables(spark, data_dir)
+    return measures.segment_monthly_profit(segmentation_frame(spark, data_dir), t.purchases, t.courses)
+
+
+def segment_category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per segment and course category with the category's share."""
+    t = _tables(spark, data_dir)
+    return measures.segment_category_profit(segmentation_frame(spark, data_dir), t.purchases, t.courses)
+
+
+def customer_segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment figures behind the segments dashboard."""
+    t = _tables(spark, data_dir)
+    return measures.customer_segments_page(segmentation_frame(spark, data_dir), t.purchases,
+                                           t.courses, t.logins)

@@ -218,3 +218,79 @@ def segment_migration(purchases: DataFrame, assessments: DataFrame, logins: Data
     return (per_customer.select(F.coalesce("from_segment", F.lit("none")).alias("from_segment"),
                                 F.coalesce("to_segment", F.lit("none")).alias("to_segment"))
             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+
+
+def _segmentation_sql() -> str:
+    from coursepulse.operators.behavior import CUSTOMER_BEHAVIOR_SQL, ENGAGEMENT_RATIO_SQL
+    from coursepulse.operators.rfm import RFM_SCORES_SQL
+    return f"""
+WITH rfm AS ({RFM_SCORES_SQL}),
+beh AS ({CUSTOMER_BEHAVIOR_SQL}),
+eng AS ({ENGAGEMENT_RATIO_SQL}),
+lr AS (
+    SELECT customer_id, login_duration,
+           row_number() OVER (PARTITION BY customer_id ORDER BY login_date ASC NULLS LAST, login_id ASC) AS rk,
+           count(*) OVER (PARTITION BY customer_id) AS n
+    FROM logins WHERE customer_id IS NOT NULL
+), st AS (
+    SELECT customer_id,
+           CAST(sum(CASE WHEN rk <= n // 2 THEN login_duration END) AS HUGEINT) AS es,
+           count(CASE WHEN rk <= n // 2 THEN login_duration END) AS ec,
+           CAST(sum(CASE WHEN rk > n // 2 THEN login_duration END) AS HUGEINT) AS ls,
+           count(CASE WHEN rk > n // 2 THEN login_duration END) AS lc
+    FROM lr GROUP BY customer_id
+), pr AS (
+    SELECT customer_id, course_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY purchase_date ASC NULLS LAST, purchase_id ASC) AS rk,
+           count(*) OVER (PARTITION BY customer_id) AS n
+    FROM purchases WHERE customer_id IS NOT NULL
+), rt AS (
+    SELECT a.customer_id,
+           sum(CASE WHEN pr.rk <= pr.n // 2 THEN a.rating END) AS es,
+           count(CASE WHEN pr.rk <= pr.n // 2 THEN a.rating END) AS ec,
+           sum(CASE WHEN pr.rk > pr.n // 2 THEN a.rating END) AS ls,
+           count(CASE WHEN pr.rk > pr.n // 2 THEN a.rating END) AS lc
+    FROM assessments a JOIN pr ON a.customer_id = pr.customer_id AND a.course_id = pr.course_id
+    WHERE a.rating IS NOT NULL GROUP BY a.customer_id
+), j AS (
+    SELECT rfm.*, beh.avg_completion_rate, beh.avg_rating, eng.total_sessions, eng.engagement_ratio,
+           CAST(st.es AS DOUBLE) / NULLIF(st.ec, 0) AS early_avg_duration,
+           CAST(st.ls AS DOUBLE) / NULLIF(st.lc, 0) AS late_avg_duration,
+           CAST(rt.es AS DOUBLE) / NULLIF(rt.ec, 0) AS early_avg_rating,
+           CAST(rt.ls AS DOUBLE) / NULLIF(rt.lc, 0) AS late_avg_rating,
+           (st.ec > 0 AND st.lc > 0 AND 4 * st.ls * st.ec < 3 * st.es * st.lc) AS duration_drop,
+           (rt.ec > 0 AND rt.lc > 0 AND rt.ls * rt.ec < rt.es * rt.lc - 0.5 * rt.ec * rt.lc) AS rating_drop
+    FROM rfm LEFT JOIN beh USING (customer_id) LEFT JOIN eng USING (customer_id)
+    LEFT JOIN st USING (customer_id) LEFT JOIN rt USING (customer_id)
+)
+SELECT customer_id, last_purchase_date, days_since_last_purchase, r_score, total_purchases, f_score,
+       total_spent, m_score, rfm_score, avg_completion_rate, avg_rating, total_sessions, engagement_ratio,
+       early_avg_duration, late_avg_duration, early_avg_rating, late_avg_rating,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND avg_completion_rate >= 0.75 AND engagement_ratio >= 1.0 THEN 'Champion'
+            WHEN f_score >= 3 AND avg_completion_rate < 0.55 THEN 'Collector'
+            WHEN f_score >= 3 AND (r_score <= 2 OR coalesce(duration_drop, false) OR coalesce(rating_drop, false)) THEN 'At Risk'
+            WHEN r_score >= 3 AND f_score >= 3 AND avg_completion_rate >= 0.55 THEN 'Loyal'
+            WHEN r_score = 5 AND f_score <= 2 THEN 'New'
+            ELSE 'Hibernating' END AS segment,
+       coalesce(duration_drop, false) AS duration_drop, coalesce(rating_drop, false) AS rating_drop
+FROM j
+"""
+
+
+_SEGMENTATION_WITH_FLAGS_SQL = _segmentation_sql()
+
+CUSTOMER_SEGMENTATION_SQL = f"""
+SELECT * EXCLUDE (duration_drop, rating_drop) FROM ({_SEGMENTATION_WITH_FLAGS_SQL})
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT segment, count(*) AS segment_count FROM ({_SEGMENTATION_WITH_FLAGS_SQL}) GROUP BY segment)
+SELECT segment, segment_count,
+       CAST(round(CAST(segment_count AS DECIMAL(20,0)) * 100 / sum(segment_count) OVER (), 2) AS DECIMAL(5,2)) AS segment_percentage
+FROM c
+"""
+
+AT_RISK_SIGNALS_SQL = f"""
+SELECT customer_id, r_score <= 2 AS absent, duration_drop, rating_drop
+FROM ({_SEGMENTATION_WITH_FLAGS_SQL}) WHERE segment = 'At Risk'
+"""
