@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.operators import (behavior, integrity, measures, profiling, rfm, segments,
+from coursepulse.operators import (approx, behavior, integrity, measures, profiling, rfm, segments,
                                     validation)
 from coursepulse.session import work_dir
 from coursepulse.sources.tables import PlatformTables
@@ -371,3 +371,25 @@ def customer_segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return measures.customer_segments_page(segmentation_frame(spark, data_dir), t.purchases,
                                            t.courses, t.logins)
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and sketched distinct buyers per month."""
+    return approx.approx_distinct_buyers_by_month(_tables(spark, data_dir).purchases)
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of total spend per customer."""
+    return approx.approx_spend_quantiles(_tables(spark, data_dir).purchases)
+
+
+def approx_monetary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetary scores from approximate spend cut points."""
+    return approx.approx_monetary_scores(_tables(spark, data_dir).purchases)
+
+
+def approx_heavy_login_customers(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    """Accounts producing an outsized share of login sessions."""
+    return approx.approx_heavy_login_customers(_tables(spark, data_dir).logins, share)

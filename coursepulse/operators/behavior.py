@@ -99,7 +99,7 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     whole_days = days.groupBy(*g).agg(
         part(EARLY, "_dsum").alias("_es"), part(EARLY, "_dcnt").alias("_ec"),
         part(LATE, "_dsum").alias("_ls"), part(LATE, "_dcnt").alias("_lc"))
-    flagged = flag_split_rows(rows, days, g, "login_date", "login_id")
+    flagged = flag_split_rows(rows, days, g, "login_date", "login_id", "_cnt")
     dur = F.col("login_duration")
     split = flagged.groupBy(*g).agg(
         F.sum(F.when(F.col("_early"), dur)).alias("_es2"),
@@ -149,7 +149,7 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame,
                     .groupBy(*g, "course_id")
                     .agg(F.sum(F.when(F.col(KIND) == EARLY, F.col("_cnt")).otherwise(0)).alias("_ek"),
                          F.sum(F.when(F.col(KIND) == LATE, F.col("_cnt")).otherwise(0)).alias("_lk")))
-    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id")
+    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id", "_cnt")
     split_counts = (flagged.groupBy(*g, "course_id")
                     .agg(F.count(F.when(F.col("_early"), F.lit(1))).alias("_ek"),
                          F.count(F.when(~F.col("_early"), F.lit(1))).alias("_lk")))

@@ -9,8 +9,14 @@ holds a large share of a table, so the split is found in two steps:
    row per calendar day of a customer, tells for each day whether it lies wholly
    in the early half, wholly in the late half, or straddles the boundary, and in
    the last case how many of its rows are early.
-2. Only the rows of the one straddling day per customer are ranked by id, with
-   the skew-safe positions of :mod:`coursepulse.operators.ranking`.
+2. Only the rows of the one straddling day per customer are ranked by id. A
+   day with at most ``HOT_DAY_ROWS`` rows is ranked by a window over that one
+   (customer, day); a larger day (an automated account) goes through the
+   range-partitioned positions of :mod:`coursepulse.operators.ranking`, which
+   spread it over many tasks.
+
+The classified days are written to the reliable checkpoint folder once, so the
+window over them runs a single time and the check for oversized days is cheap.
 """
 
 from __future__ import annotations
@@ -21,6 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.operators.ranking import POSITION, positions_within
+from coursepulse.session import checkpoint_root
+
+# Largest (customer, day) group ranked by a plain window in one task.
+HOT_DAY_ROWS = 1_000_000
 
 EARLY = "early"
 LATE = "late"
@@ -43,21 +53,35 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
     kind = (F.when(F.col("_before") + F.col(count_col) <= F.col("_half"), F.lit(EARLY))
              .when(F.col("_before") >= F.col("_half"), F.lit(LATE))
              .otherwise(F.lit(SPLIT)))
-    return with_pos.select(*daily.columns, kind.alias(KIND),
-                           (F.col("_half") - F.col("_before")).alias(EARLY_ROWS))
+    classified = with_pos.select(*daily.columns, kind.alias(KIND),
+                                 (F.col("_half") - F.col("_before")).alias(EARLY_ROWS))
+    checkpoint_root(daily.sparkSession)
+    return classified.checkpoint(eager=True)
 
 
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
-                    date_col: str, id_col: str) -> DataFrame:
+                    date_col: str, id_col: str, count_col: str,
+                    hot_day_rows: int = HOT_DAY_ROWS) -> DataFrame:
     """Rows of ``rows`` on split days with a boolean ``_early``.
 
     Within a split day the first ``_m`` rows by ``id_col`` are early. Rows sharing
     an id are identical copies, so which copy ranks first does not matter.
     """
     keys = list(group_cols) + [date_col]
-    split = days.where(F.col(KIND) == SPLIT).select(
-        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(keys)], F.col(EARLY_ROWS))
-    cond = [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(keys)]
-    on_split_days = rows.join(split, cond, "inner").drop(*[f"_s{i}" for i in range(len(keys))])
-    ranked = positions_within(on_split_days, keys, [F.col(id_col).asc_nulls_first()])
-    return ranked.withColumn("_early", F.col(POSITION) < F.col(EARLY_ROWS))
+    renamed = [f"_s{i}" for i in range(len(keys))]
+    split = days.where(F.col(KIND) == SPLIT)
+
+    def on_days(selected: DataFrame) -> DataFrame:
+        picked = selected.select(*[F.col(c).alias(n) for c, n in zip(keys, renamed)], F.col(EARLY_ROWS))
+        cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed)]
+        return rows.join(picked, cond, "inner").drop(*renamed)
+
+    ordinary = on_days(split.where(F.col(count_col) <= hot_day_rows))
+    in_day = Window.partitionBy(*keys).orderBy(F.col(id_col).asc_nulls_first())
+    flagged = ordinary.withColumn("_early", (F.row_number().over(in_day) - 1) < F.col(EARLY_ROWS))
+    hot = split.where(F.col(count_col) > hot_day_rows)
+    if hot.isEmpty():
+        return flagged
+    ranked = positions_within(on_days(hot), keys, [F.col(id_col).asc_nulls_first()])
+    spread = ranked.withColumn("_early", F.col(POSITION) < F.col(EARLY_ROWS)).drop(POSITION, "_n")
+    return flagged.unionByName(spread)
