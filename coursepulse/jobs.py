@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import (approx, behavior, integrity, measures, profiling, rfm, segments,
                                     validation)
+from coursepulse.plans import nightly
 from coursepulse.session import work_dir
+from coursepulse.sources import merge, raw_load
 from coursepulse.sources.tables import PlatformTables
+from coursepulse.streaming import aggregates, records
 
 AS_OF = rfm.DEFAULT_AS_OF
 
@@ -393,3 +396,71 @@ def approx_monetary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_login_customers(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Accounts producing an outsized share of login sessions."""
     return approx.approx_heavy_login_customers(_tables(spark, data_dir).logins, share)
+
+
+# ---------------------------------------------------------------- loading, exports, merges
+
+def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed tables and quarantine per extract; rows read, written and quarantined."""
+    return raw_load.load_raw_tables(spark, data_dir, out_dir or work_dir(spark, "load"))
+
+
+def export_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      as_of: str = AS_OF) -> DataFrame:
+    """The segmentation and its distribution as quoted CSV; rows written per table."""
+    out = out_dir or work_dir(spark, "export")
+    seg = save_segmentation(spark, data_dir, f"{out}/segmentation_table", as_of)
+    return nightly.export_results(spark, seg, segments.segment_distribution(seg), out)
+
+
+def upsert_purchases(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the purchases extract into a purchases table keyed by purchase_id."""
+    path = table_path or work_dir(spark, "purchases_table")
+    return merge.merge_by_key(spark, path, _tables(spark, data_dir).purchases, "purchase_id")
+
+
+def upsert_logins(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the logins extract into a logins table keyed by login_id."""
+    path = table_path or work_dir(spark, "logins_table")
+    return merge.merge_by_key(spark, path, _tables(spark, data_dir).logins, "login_id")
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                    as_of: str = AS_OF) -> DataFrame:
+    """Load, validation, segmentation, distribution and exports in order, restartable."""
+    return nightly.nightly_refresh(spark, data_dir, run_dir or work_dir(spark, "nightly"), as_of)
+
+
+# ---------------------------------------------------------------- streams
+
+def login_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly login activity kept current from the logins extract read as a stream."""
+    return aggregates.login_activity_stream(spark, data_dir, out_dir or work_dir(spark, "login_stream"),
+                                            file_glob="logins.parquet")
+
+
+def purchase_revenue_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly revenue, cost, profit and purchases kept current from a purchase stream."""
+    return aggregates.purchase_revenue_stream(spark, data_dir, _tables(spark, data_dir).courses,
+                                              out_dir or work_dir(spark, "revenue_stream"),
+                                              file_glob="purchases.parquet")
+
+
+def rfm_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-customer last purchase, purchase rows and spend kept current from a stream."""
+    return aggregates.rfm_state_stream(spark, data_dir, out_dir or work_dir(spark, "rfm_stream"),
+                                       file_glob="purchases.parquet")
+
+
+def dedupe_logins_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each login_id passed on once from the logins stream."""
+    return records.dedupe_logins_stream(spark, data_dir, out_dir or work_dir(spark, "dedupe_stream"),
+                                        file_glob="logins.parquet")
+
+
+def login_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arriving logins routed to the clean table or to quarantine with a reason."""
+    t = _tables(spark, data_dir)
+    return records.login_quarantine_stream(spark, data_dir, t.customers, t.purchases,
+                                           out_dir or work_dir(spark, "quarantine_stream"),
+                                           file_glob="logins.parquet")
