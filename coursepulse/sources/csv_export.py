@@ -42,11 +42,26 @@ def export_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# Stand-in for a quoted empty field while reading, so it is not taken for NULL.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a file written by :func:`export_csv` back with the given schema."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", True)
-            .csv(path))
+    """Read a file written by :func:`export_csv` back with the given schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty string.
+    """
+    raw = (spark.read.schema(schema)
+           .option("header", True).option("multiLine", True)
+           .option("quote", '"').option("escape", '"')
+           .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("enforceSchema", True)
+           .csv(path))
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)

@@ -54,7 +54,9 @@ def merge_by_key(spark: SparkSession, table_path: str, extract: DataFrame, key:
         merged = incoming
         version = 1
     else:
-        changed = incoming.select(*current.columns).exceptAll(current)
+        # Incoming rows that are new or differ from the stored row of their key.
+        same = [F.col(f"_in.{c}").eqNullSafe(F.col(f"_cur.{c}")) for c in current.columns]
+        changed = incoming.alias("_in").join(current.alias("_cur"), same, "left_anti")
         if changed.isEmpty():
             return current
         merged = current.join(incoming.select(key), key, "left_anti").unionByName(

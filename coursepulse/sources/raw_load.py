@@ -40,7 +40,7 @@ def split_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
             problems.append(F.lit(f"missing column {field.name}"))
             continue
         source = F.col(field.name)
-        converted = F.try_cast(source, field.dataType) if raw.schema[field.name].dataType != field.dataType \
+        converted = source.try_cast(field.dataType) if raw.schema[field.name].dataType != field.dataType \
             else source
         typed_cols.append(converted.alias(field.name))
         problems.append(F.when(source.isNotNull() & converted.isNull(),
