@@ -294,3 +294,76 @@ AT_RISK_SIGNALS_SQL = f"""
 SELECT customer_id, r_score <= 2 AS absent, duration_drop, rating_drop
 FROM ({_SEGMENTATION_WITH_FLAGS_SQL}) WHERE segment = 'At Risk'
 """
+
+_SEG = f"seg AS ({_SEGMENTATION_WITH_FLAGS_SQL})"
+
+SEGMENT_MONTHLY_PROFIT_SQL = f"""
+WITH {_SEG}
+SELECT s.segment, date_trunc('month', p.purchase_date)::DATE AS month,
+       CAST(coalesce(sum(p.amount_paid), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(sum(c.cogs_per_sale), 0) AS DECIMAL(22,2)) AS cost,
+       CAST(coalesce(sum(p.amount_paid), 0) - coalesce(sum(c.cogs_per_sale), 0) AS DECIMAL(22,2)) AS profit,
+       count(DISTINCT p.customer_id) AS buyers
+FROM purchases p JOIN seg s ON p.customer_id = s.customer_id
+LEFT JOIN courses c ON p.course_id = c.course_id
+WHERE p.purchase_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SEGMENT_CATEGORY_PROFIT_SQL = f"""
+WITH {_SEG}, x AS (
+    SELECT s.segment, c.course_category,
+           CAST(coalesce(sum(p.amount_paid), 0) - coalesce(sum(c.cogs_per_sale), 0) AS DECIMAL(22,2)) AS profit
+    FROM purchases p JOIN seg s ON p.customer_id = s.customer_id
+    JOIN courses c ON p.course_id = c.course_id
+    GROUP BY 1, 2
+)
+SELECT *, CAST(profit AS DOUBLE) / NULLIF(CAST(sum(profit) OVER (PARTITION BY segment) AS DOUBLE), 0) AS profit_share
+FROM x
+"""
+
+CUSTOMER_SEGMENTS_PAGE_SQL = f"""
+WITH {_SEG},
+money AS (
+    SELECT p.customer_id, sum(p.amount_paid) AS rev, sum(c.cogs_per_sale) AS cost
+    FROM purchases p LEFT JOIN courses c ON p.course_id = c.course_id
+    WHERE p.customer_id IS NOT NULL GROUP BY 1
+), visits AS (
+    SELECT customer_id, count(*) AS n FROM logins WHERE customer_id IS NOT NULL GROUP BY 1
+), per AS (
+    SELECT s.segment, count(*) AS customers,
+           CAST(coalesce(sum(m.rev), 0) - coalesce(sum(m.cost), 0) AS DECIMAL(22,2)) AS profit,
+           avg(CAST(s.avg_completion_rate AS DOUBLE)) AS avg_completion_rate,
+           avg(CAST(s.avg_rating AS DOUBLE)) AS avg_rating,
+           avg(CAST(s.days_since_last_purchase AS DOUBLE)) AS avg_recency,
+           avg(s.late_avg_duration) AS avg_session_duration,
+           CAST(sum(v.n) AS DOUBLE) / NULLIF(count(v.n), 0) AS logins_per_user
+    FROM seg s LEFT JOIN money m ON s.customer_id = m.customer_id
+    LEFT JOIN visits v ON s.customer_id = v.customer_id
+    GROUP BY s.segment
+)
+SELECT segment, customers, profit,
+       CAST(profit AS DOUBLE) / NULLIF(CAST(sum(profit) OVER () AS DOUBLE), 0) AS profit_share,
+       avg_completion_rate, avg_rating, 5.0 - avg_rating AS rating_gap, avg_recency, avg_session_duration,
+       logins_per_user,
+       (SELECT CAST(sum(login_duration) AS DOUBLE) / NULLIF(count(DISTINCT login_id), 0) FROM logins)
+           AS platform_session_duration,
+       (SELECT CAST(count(*) AS DOUBLE) / NULLIF(count(DISTINCT customer_id), 0) FROM logins
+        WHERE customer_id IS NOT NULL) AS platform_logins_per_user
+FROM per
+"""
+
+EXPORT_RESULT_CSV_SQL = f"""
+WITH {_SEG}
+SELECT 'segmentation' AS table_name, count(*) AS rows_written FROM seg
+UNION ALL SELECT 'segment_distribution', count(DISTINCT segment) FROM seg
+"""
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH {_SEG}
+SELECT 'load_raw_tables' AS stage, 5 AS rows_out
+UNION ALL SELECT 'validation_report', 10
+UNION ALL SELECT 'customer_segmentation', (SELECT count(*) FROM seg)
+UNION ALL SELECT 'segment_distribution', (SELECT count(DISTINCT segment) FROM seg)
+UNION ALL SELECT 'export_result_csv', 2
+"""

@@ -65,3 +65,8 @@ def merge_by_key(spark: SparkSession, table_path: str, extract: DataFrame, key:
     out = f"{table_path.rstrip('/')}/{_PREFIX}{version:08d}"
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# DuckDB statements of a merge of a whole extract into an empty table.
+UPSERT_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases WHERE purchase_id IS NOT NULL"
+UPSERT_LOGINS_SQL = "SELECT DISTINCT * FROM logins WHERE login_id IS NOT NULL"

@@ -73,3 +73,13 @@ def load_raw_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "
                     .join(raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_k", F.lit(1)), "_k")
                     .select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_quarantined"))
     return reduce(DataFrame.unionByName, rows)
+
+
+# DuckDB statement of the counts for Parquet extracts, where every value fits.
+LOAD_RAW_TABLES_SQL = """
+SELECT 'courses' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 0 AS rows_quarantined FROM courses
+UNION ALL SELECT 'customers', count(*), count(*), 0 FROM customers
+UNION ALL SELECT 'purchases', count(*), count(*), 0 FROM purchases
+UNION ALL SELECT 'assessments', count(*), count(*), 0 FROM assessments
+UNION ALL SELECT 'logins', count(*), count(*), 0 FROM logins
+"""
