@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.operators import (approx, behavior, integrity, measures, profiling, rfm, segments,
+from coursepulse.operators import (approx, behavior, clustering, integrity, lifetime, measures, profiling,
+                                    rfm, segments,
                                     validation)
 from coursepulse.plans import nightly
 from coursepulse.session import work_dir
@@ -464,3 +465,16 @@ def login_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return records.login_quarantine_stream(spark, data_dir, t.customers, t.purchases,
                                            out_dir or work_dir(spark, "quarantine_stream"),
                                            file_glob="logins.parquet")
+
+
+# ---------------------------------------------------------------- models
+
+def rfm_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 42) -> DataFrame:
+    """k-means clusters of customers on RFM and behaviour features."""
+    return clustering.rfm_kmeans_clusters(segmentation_frame(spark, data_dir), k, seed)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                            horizon_days: int = 90) -> DataFrame:
+    """BG/NBD fit: each buyer's probability of being alive and expected purchases."""
+    return lifetime.customer_lifetime_value(_tables(spark, data_dir).purchases, as_of, horizon_days)
