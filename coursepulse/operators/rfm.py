@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import to_date_col
-from coursepulse.operators.ranking import ntile
+from coursepulse.operators.ranking import GROUP_SIZE, POSITION, ntile, positions_within, tile_of
 
 DEFAULT_AS_OF = "2024-12-31"
 # Recency score thresholds in days: <= 30 scores 5, <= 90 4, <= 180 3, <= 365 2, else 1.
@@ -80,12 +80,33 @@ def monetary_scores(purchases: DataFrame, tiles: int = TILES, by: Sequence[str]
     return _tile_by(spend, "total_spent", "monetary_score", tiles, by)
 
 
+def frequency_and_monetary_tiles(stats: DataFrame, tiles: int, by: Sequence[str]) -> DataFrame:
+    """f_score and m_score of every customer in ``stats`` from one ordering pass.
+
+    Both orderings go through a single range-partitioned pass: each customer
+    appears once per measure, tagged with the measure, and the tag is a group of
+    the ordering. Purchase counts are written as whole decimals so that both
+    measures share one sort key column.
+    """
+    key = "_key"
+    both = (stats.select(*by, "customer_id", F.lit("f").alias("_measure"),
+                         F.col("total_purchases").cast("decimal(22,2)").alias(key))
+            .unionByName(stats.select(*by, "customer_id", F.lit("m").alias("_measure"),
+                                      F.col("total_spent").alias(key))))
+    ranked = positions_within(both, [*by, "_measure"],
+                              [F.col(key).asc_nulls_first(), F.col("customer_id").asc()])
+    tile = tile_of(F.col(POSITION), F.col(GROUP_SIZE), tiles)
+    scored = ranked.select(*by, "customer_id", "_measure", tile.alias("_tile"))
+    return (scored.groupBy(*by, "customer_id")
+            .agg(F.max(F.when(F.col("_measure") == "f", F.col("_tile"))).alias("f_score"),
+                 F.max(F.when(F.col("_measure") == "m", F.col("_tile"))).alias("m_score")))
+
+
 def rfm_scores(purchases: DataFrame, as_of=DEFAULT_AS_OF, tiles: int = TILES,
                cutoffs: Sequence[int] = RECENCY_CUTOFFS, by: Sequence[str] = ()) -> DataFrame:
     """Recency, frequency and monetary scores of every buyer and their sum (3-15)."""
     stats = _with_recency(customer_purchase_stats(purchases, by), as_of, cutoffs)
-    scored = _tile_by(stats, "total_purchases", "f_score", tiles, by)
-    scored = _tile_by(scored, "total_spent", "m_score", tiles, by)
+    scored = stats.join(frequency_and_monetary_tiles(stats, tiles, by), [*by, "customer_id"], "inner")
     return scored.select(
         *by, *RFM_COLUMNS[:-1],
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_score"))
