@@ -61,12 +61,13 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
 
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
                     date_col: str, id_col: str, count_col: str,
-                    hot_day_rows: int = HOT_DAY_ROWS) -> DataFrame:
+                    hot_day_rows: int | None = None) -> DataFrame:
     """Rows of ``rows`` on split days with a boolean ``_early``.
 
     Within a split day the first ``_m`` rows by ``id_col`` are early. Rows sharing
     an id are identical copies, so which copy ranks first does not matter.
     """
+    limit = HOT_DAY_ROWS if hot_day_rows is None else hot_day_rows
     keys = list(group_cols) + [date_col]
     renamed = [f"_s{i}" for i in range(len(keys))]
     split = days.where(F.col(KIND) == SPLIT)
@@ -76,10 +77,10 @@ def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
         cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed)]
         return rows.join(picked, cond, "inner").drop(*renamed)
 
-    ordinary = on_days(split.where(F.col(count_col) <= hot_day_rows))
+    ordinary = on_days(split.where(F.col(count_col) <= limit))
     in_day = Window.partitionBy(*keys).orderBy(F.col(id_col).asc_nulls_first())
     flagged = ordinary.withColumn("_early", (F.row_number().over(in_day) - 1) < F.col(EARLY_ROWS))
-    hot = split.where(F.col(count_col) > hot_day_rows)
+    hot = split.where(F.col(count_col) > limit)
     if hot.isEmpty():
         return flagged
     ranked = positions_within(on_days(hot), keys, [F.col(id_col).asc_nulls_first()])
