@@ -58,10 +58,14 @@ def buyer_counts(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_previous_month(df: DataFrame, month_col: str, cols: dict[str, str]) -> DataFrame:
     """Add, for each ``new: source`` pair, the source value of the calendar month
-    just before (NULL when that month has no row)."""
-    shifted = df.select(F.add_months(F.col(month_col), 1).alias(month_col),
-                        *[F.col(src).alias(new) for new, src in cols.items()])
-    return df.join(shifted, month_col, "left")
+    just before (NULL when that month has no row).
+
+    The input has one row per month, so the one-month range window runs over a
+    few dozen rows; it reads the aggregate once instead of joining it to itself.
+    """
+    index = F.year(F.col(month_col)) * 12 + F.month(F.col(month_col))
+    before = Window.orderBy(index).rangeBetween(-1, -1)
+    return df.select("*", *[F.max(F.col(src)).over(before).alias(new) for new, src in cols.items()])
 
 
 def _dated(purchases: DataFrame, label: Column, name: str) -> DataFrame:
