@@ -78,7 +78,44 @@ def engagement_ratio(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return engagement_stats(logins, by)
 
 
-def session_trend_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _login_daily(rows: DataFrame, g: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*g, "login_date").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.sum("login_duration").alias("_dsum"),
+        F.count("login_duration").alias("_dcnt"))
+
+
+def _login_rows(logins: DataFrame, g: Sequence[str]) -> DataFrame:
+    return (logins.where(F.col("customer_id").isNotNull())
+            .select(*g, "login_date", "login_id", "login_duration"))
+
+
+def _purchase_rows(purchases: DataFrame, g: Sequence[str]) -> DataFrame:
+    return (purchases.where(F.col("customer_id").isNotNull())
+            .select(*g, "course_id", "purchase_date", "purchase_id"))
+
+
+def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Classified days for both trends from one window pass and one checkpoint.
+
+    Returns (login days, purchase days), each as :func:`classify_days` would.
+    """
+    g = [*by, "customer_id"]
+    logins_daily = _login_daily(_login_rows(logins, g), g).select(
+        F.lit("login").alias("_src"), *g, F.col("login_date").alias("_day"), "_cnt", "_dsum", "_dcnt")
+    purchase_daily = (_purchase_rows(purchases, g).groupBy(*g, "purchase_date")
+                      .agg(F.count(F.lit(1)).alias("_cnt"))
+                      .select(F.lit("purchase").alias("_src"), *g, F.col("purchase_date").alias("_day"),
+                              "_cnt", F.lit(None).cast("long").alias("_dsum"),
+                              F.lit(None).cast("long").alias("_dcnt")))
+    days = classify_days(logins_daily.unionByName(purchase_daily), ["_src", *g], "_day", "_cnt")
+    login_days = days.where(F.col("_src") == "login").drop("_src").withColumnRenamed("_day", "login_date")
+    purchase_days = (days.where(F.col("_src") == "purchase").drop("_src", "_dsum", "_dcnt")
+                     .withColumnRenamed("_day", "purchase_date"))
+    return login_days, purchase_days
+
+
+def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
+                        days: DataFrame | None = None) -> DataFrame:
     """Exact sums and counts of session minutes in each half of a customer's sessions.
 
     Columns: ``early_sum, early_cnt, late_sum, late_cnt`` (counts of non-NULL
@@ -86,12 +123,9 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``late_avg_duration``.
     """
     g = [*by, "customer_id"]
-    rows = (logins.where(F.col("customer_id").isNotNull())
-            .select(*g, "login_date", "login_id", "login_duration"))
-    daily = rows.groupBy(*g, "login_date").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.sum("login_duration").alias("_dsum"),
-        F.count("login_duration").alias("_dcnt"))
-    days = classify_days(daily, g, "login_date", "_cnt")
+    rows = _login_rows(logins, g)
+    if days is None:
+        days = classify_days(_login_daily(rows, g), g, "login_date", "_cnt")
 
     def part(kind: str, col: str):
         return F.sum(F.when(F.col(KIND) == kind, F.col(col)))
@@ -125,7 +159,7 @@ def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def rating_trend_stats(purchases: DataFrame, assessments: DataFrame,
-                       by: Sequence[str] = ()) -> DataFrame:
+                       by: Sequence[str] = (), days: DataFrame | None = None) -> DataFrame:
     """Exact rating sums and counts over (assessment, purchase) pairs of each half.
 
     Purchases are halved per customer by (purchase_date, purchase_id). Every
@@ -135,11 +169,11 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame,
     materialised.
     """
     g = [*by, "customer_id"]
-    rows = (purchases.where(F.col("customer_id").isNotNull())
-            .select(*g, "course_id", "purchase_date", "purchase_id"))
+    rows = _purchase_rows(purchases, g)
     per_day_course = rows.groupBy(*g, "purchase_date", "course_id").agg(F.count(F.lit(1)).alias("_cnt"))
-    daily = per_day_course.groupBy(*g, "purchase_date").agg(F.sum("_cnt").alias("_cnt"))
-    days = classify_days(daily, g, "purchase_date", "_cnt")
+    if days is None:
+        daily = per_day_course.groupBy(*g, "purchase_date").agg(F.sum("_cnt").alias("_cnt"))
+        days = classify_days(daily, g, "purchase_date", "_cnt")
 
     keys = [*g, "purchase_date"]
     whole = days.where(F.col(KIND) != SPLIT).select(

@@ -8,7 +8,7 @@ so the summaries are counted per distinct triple first. The four parameters
 likelihood (and of its finite-difference gradient, and of the candidate steps
 of a line search) is one distributed pass over the triples, in which each task
 sums the log-likelihood of its rows for a small batch of parameter vectors.
-The driver only sees those few sums. Predictions per customer (probability of
+The Spark driver only sees those few sums. Predictions per customer (probability of
 being alive, expected purchases over a horizon) are then computed in parallel.
 """
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import to_date_col
 from coursepulse.operators.behavior import (customer_behavior, engagement_stats,
-                                            rating_trend_stats, session_trend_stats)
+                                            rating_trend_stats, session_trend_stats, trend_days)
 from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, rfm_scores
 
 SEGMENTS = ["Champion", "Collector", "At Risk", "Loyal", "New", "Hibernating"]
@@ -112,10 +112,11 @@ def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins:
     rfm = rfm_scores(purchases, as_of, by=by)
     behavior = customer_behavior(assessments, by)
     engagement = engagement_stats(logins, by)
-    sessions = session_trend_stats(logins, by).select(
+    login_days, purchase_days = trend_days(purchases, logins, by)
+    sessions = session_trend_stats(logins, by, login_days).select(
         *g, "early_avg_duration", "late_avg_duration",
         *[F.col(c).alias(f"_st_{c}") for c in ("early_sum", "early_cnt", "late_sum", "late_cnt")])
-    ratings = rating_trend_stats(purchases, assessments, by).select(
+    ratings = rating_trend_stats(purchases, assessments, by, purchase_days).select(
         *g, "early_avg_rating", "late_avg_rating",
         *[F.col(c).alias(f"_rt_{c}") for c in ("early_sum", "early_cnt", "late_sum", "late_cnt")])
     joined = (rfm.join(behavior, g, "left").join(engagement, g, "left")

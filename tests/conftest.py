@@ -8,7 +8,7 @@ from coursepulse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="coursepulse-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="coursepulse-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coursepulse-test-ckpt-"))
