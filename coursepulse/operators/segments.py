@@ -153,25 +153,20 @@ def segment_distribution(segmentation: DataFrame, by: Sequence[str] = ()) -> Dat
     return counts.select(*by, "segment", "segment_count", pct.alias("segment_percentage"))
 
 
-def sample_customers_by_segment(segmentation: DataFrame, n: int = 100, seed: int = 42,
-                                salt_buckets: int = 64) -> DataFrame:
+def sample_customers_by_segment(segmentation: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``n`` customers per segment, drawn uniformly without replacement.
 
     Each customer gets a pseudo-random key from a seeded hash of its id; the
     sample of a segment is its ``n`` smallest keys, which is a uniform draw and
     is the same for the same seed and input. A segment may hold a third of all
-    customers, so the n smallest are first taken within hash buckets of the
-    segment and the final pick runs over at most ``salt_buckets * n`` rows.
+    customers: Spark applies the ``row_number() <= n`` limit per map partition
+    before the shuffle (a partial window group limit), so each segment's final
+    ranking sees at most n rows per input partition.
     """
     key = F.xxhash64(F.lit(seed), F.col("customer_id"))
-    keyed = segmentation.select("customer_id", "segment", key.alias("_key"),
-                                F.pmod(F.hash(F.col("customer_id"), F.lit(seed)), F.lit(salt_buckets))
-                                .alias("_bucket"))
-    order = [F.col("_key"), F.col("customer_id")]
-    local = Window.partitionBy("segment", "_bucket").orderBy(*order)
-    candidates = keyed.withColumn("_rn", F.row_number().over(local)).where(F.col("_rn") <= n)
-    final = Window.partitionBy("segment").orderBy(*order)
-    return (candidates.withColumn("_rn", F.row_number().over(final))
+    keyed = segmentation.select("customer_id", "segment", key.alias("_key"))
+    order = Window.partitionBy("segment").orderBy(F.col("_key"), F.col("customer_id"))
+    return (keyed.withColumn("_rn", F.row_number().over(order))
             .where(F.col("_rn") <= n).select("customer_id", "segment"))
 
 
