@@ -478,3 +478,9 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: str = AS_
                             horizon_days: int = 90) -> DataFrame:
     """BG/NBD fit: each buyer's probability of being alive and expected purchases."""
     return lifetime.customer_lifetime_value(_tables(spark, data_dir).purchases, as_of, horizon_days)
+
+
+def course_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, buyers and how many of them studied, were assessed and finished."""
+    t = _tables(spark, data_dir)
+    return measures.course_completion_funnel(t.courses, t.purchases, t.logins, t.assessments)

@@ -579,3 +579,56 @@ SELECT x.join_quarter, x.purchase_quarter, s.cohort_size, x.buyers,
        CAST(x.buyers AS DOUBLE) / s.cohort_size AS buyer_share
 FROM x JOIN sizes s ON x.join_quarter = s.join_quarter
 """
+
+
+def course_completion_funnel(courses: DataFrame, purchases: DataFrame, logins: DataFrame,
+                             assessments: DataFrame) -> DataFrame:
+    """Per catalogue course: its buyers, how many of them logged a session, have an
+    assessment and finished the course, and each step's share of the buyers.
+
+    Every fact is first reduced to distinct (customer, course) pairs with flags,
+    so the funnel is a join of pair tables, never of rows.
+    """
+    keys = ["customer_id", "course_id"]
+
+    def pairs(df: DataFrame) -> DataFrame:
+        return df.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull())
+
+    bought = pairs(purchases).select(*keys).distinct()
+    studied = pairs(logins).select(*keys).distinct().withColumn("_login", F.lit(1))
+    assessed = (pairs(assessments).groupBy(*keys)
+                .agg(F.max(F.when(F.col("completion_date").isNotNull(), 1).otherwise(0)).alias("_done"))
+                .withColumn("_assessed", F.lit(1)))
+    steps = (bought.join(studied, keys, "left").join(assessed, keys, "left")
+             .groupBy("course_id")
+             .agg(F.count(F.lit(1)).alias("buyers"), F.count("_login").alias("learners"),
+                  F.count("_assessed").alias("assessed"),
+                  F.coalesce(F.sum("_done"), F.lit(0)).cast("long").alias("completed")))
+    out = courses.select("course_id").join(steps, "course_id", "left")
+    zero = F.lit(0).cast("long")
+    b = F.coalesce("buyers", zero)
+    return out.select(
+        "course_id", b.alias("buyers"), F.coalesce("learners", zero).alias("learners"),
+        F.coalesce("assessed", zero).alias("assessed"), F.coalesce("completed", zero).alias("completed"),
+        ratio(F.col("learners"), F.nullif(b, zero)).alias("learner_share"),
+        ratio(F.col("completed"), F.nullif(b, zero)).alias("completion_share"))
+
+
+COURSE_COMPLETION_FUNNEL_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, course_id FROM purchases WHERE customer_id IS NOT NULL AND course_id IS NOT NULL),
+l AS (SELECT DISTINCT customer_id, course_id FROM logins WHERE customer_id IS NOT NULL AND course_id IS NOT NULL),
+a AS (SELECT customer_id, course_id, max(CASE WHEN completion_date IS NOT NULL THEN 1 ELSE 0 END) AS done
+      FROM assessments WHERE customer_id IS NOT NULL AND course_id IS NOT NULL GROUP BY 1, 2),
+s AS (
+    SELECT b.course_id, count(*) AS buyers, count(l.customer_id) AS learners, count(a.customer_id) AS assessed,
+           CAST(coalesce(sum(a.done), 0) AS BIGINT) AS completed
+    FROM b LEFT JOIN l ON b.customer_id = l.customer_id AND b.course_id = l.course_id
+    LEFT JOIN a ON b.customer_id = a.customer_id AND b.course_id = a.course_id
+    GROUP BY b.course_id
+)
+SELECT c.course_id, coalesce(s.buyers, 0) AS buyers, coalesce(s.learners, 0) AS learners,
+       coalesce(s.assessed, 0) AS assessed, coalesce(s.completed, 0) AS completed,
+       CAST(s.learners AS DOUBLE) / NULLIF(coalesce(s.buyers, 0), 0) AS learner_share,
+       CAST(s.completed AS DOUBLE) / NULLIF(coalesce(s.buyers, 0), 0) AS completion_share
+FROM courses c LEFT JOIN s ON c.course_id = s.course_id
+"""
