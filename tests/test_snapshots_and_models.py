@@ -2,7 +2,9 @@
 sample's laws, k-means determinism and the BG/NBD likelihood against a direct
 per-customer computation."""
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -120,3 +122,34 @@ def test_distributed_likelihood_and_fit(spark):
     assert len(scored) == len(rows)
     assert scored.p_alive.between(0, 1).all()
     assert (scored[scored.repeat_purchases == 0].p_alive == 1.0).all()
+
+
+def test_lifetime_model_predicts_held_out_purchases(spark):
+    # Made-up purchase histories drawn from the model itself with known parameters.
+    rng = np.random.default_rng(11)
+    r, alpha, a, b = 0.9, 6.0, 0.9, 3.0
+    as_of = dt.date(2024, 12, 31)
+    horizon_weeks = 13
+    rows, holdout = [], 0
+    for i in range(3000):
+        lam, p = rng.gamma(r, 1 / alpha), rng.beta(a, b)
+        T = rng.uniform(26, 104)
+        first = as_of - dt.timedelta(days=int(round(T * 7)))
+        times, t, alive = [0.0], 0.0, True
+        while alive:
+            t += rng.exponential(1 / lam)
+            if t > T + horizon_weeks:
+                break
+            times.append(t)
+            alive = rng.random() > p
+        for k, tau in enumerate(times):
+            day = first + dt.timedelta(days=int(round(tau * 7)))
+            if day <= as_of:
+                rows.append((f"P{i}-{k}", f"U{i:05d}", "C1", day, Decimal("10.00")))
+            else:
+                holdout += 1
+    purchases = spark.createDataFrame(rows, "purchase_id string, customer_id string, course_id string, "
+                                            "purchase_date date, amount_paid decimal(12,2)")
+    scored = lifetime.customer_lifetime_value(purchases, "2024-12-31", horizon_days=91).toPandas()
+    predicted = scored.expected_purchases.sum()
+    assert abs(predicted - holdout) <= 0.15 * holdout, (predicted, holdout, scored.iloc[0].tolist())
