@@ -59,6 +59,12 @@ def engagement_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
           .groupBy(*by, "customer_id", "course_id")
           .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
                F.count(F.lit(1)).alias("_t")))
+    return engagement_from_pairs(uc, by)
+
+
+def engagement_from_pairs(uc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Engagement from per-(customer, course) sums ``_s`` (minutes), ``_k`` (timed
+    sessions) and ``_t`` (sessions), NULL customers included for the course means."""
     course = (uc.groupBy(*by, "course_id")
               .agg(F.sum("_s").alias("_cs"), F.sum("_k").alias("_ck")))
     valid_course = F.col("_cs").isNotNull() & (F.col("_cs") != 0)
@@ -94,19 +100,28 @@ def _purchase_rows(purchases: DataFrame, g: Sequence[str]) -> DataFrame:
             .select(*g, "course_id", "purchase_date", "purchase_id"))
 
 
-def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = (),
+               tag_days=None) -> tuple[DataFrame, DataFrame]:
     """Classified days for both trends from one window pass and one checkpoint.
 
     Returns (login days, purchase days), each as :func:`classify_days` would.
+    With ``tag_days`` the inputs lack the ``by`` columns: daily counts are taken
+    from them first and ``tag_days(daily, date_column)`` adds the ``by`` columns
+    to the (much smaller) daily tables.
     """
+    base = ["customer_id"] if tag_days else [*by, "customer_id"]
     g = [*by, "customer_id"]
-    logins_daily = _login_daily(_login_rows(logins, g), g).select(
+    logins_daily = _login_daily(_login_rows(logins, base), base)
+    purchase_daily = (_purchase_rows(purchases, base).groupBy(*base, "purchase_date")
+                      .agg(F.count(F.lit(1)).alias("_cnt")))
+    if tag_days:
+        logins_daily = tag_days(logins_daily, "login_date")
+        purchase_daily = tag_days(purchase_daily, "purchase_date")
+    logins_daily = logins_daily.select(
         F.lit("login").alias("_src"), *g, F.col("login_date").alias("_day"), "_cnt", "_dsum", "_dcnt")
-    purchase_daily = (_purchase_rows(purchases, g).groupBy(*g, "purchase_date")
-                      .agg(F.count(F.lit(1)).alias("_cnt"))
-                      .select(F.lit("purchase").alias("_src"), *g, F.col("purchase_date").alias("_day"),
-                              "_cnt", F.lit(None).cast("long").alias("_dsum"),
-                              F.lit(None).cast("long").alias("_dcnt")))
+    purchase_daily = purchase_daily.select(
+        F.lit("purchase").alias("_src"), *g, F.col("purchase_date").alias("_day"),
+        "_cnt", F.lit(None).cast("long").alias("_dsum"), F.lit(None).cast("long").alias("_dcnt"))
     days = classify_days(logins_daily.unionByName(purchase_daily), ["_src", *g], "_day", "_cnt")
     login_days = days.where(F.col("_src") == "login").drop("_src").withColumnRenamed("_day", "login_date")
     purchase_days = (days.where(F.col("_src") == "purchase").drop("_src", "_dsum", "_dcnt")
@@ -115,7 +130,7 @@ def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = ())
 
 
 def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
-                        days: DataFrame | None = None) -> DataFrame:
+                        days: DataFrame | None = None, untagged: bool = False) -> DataFrame:
     """Exact sums and counts of session minutes in each half of a customer's sessions.
 
     Columns: ``early_sum, early_cnt, late_sum, late_cnt`` (counts of non-NULL
@@ -123,7 +138,12 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
     ``late_avg_duration``.
     """
     g = [*by, "customer_id"]
-    rows = _login_rows(logins, g)
+    if untagged:
+        # ``logins`` lacks the ``by`` columns: ``days`` carries them, and each row is
+        # matched to every group whose straddling day it falls on.
+        rows = _login_rows(logins, ["customer_id"])
+    else:
+        rows = _login_rows(logins, g)
     if days is None:
         days = classify_days(_login_daily(rows, g), g, "login_date", "_cnt")
 
@@ -133,7 +153,8 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
     whole_days = days.groupBy(*g).agg(
         part(EARLY, "_dsum").alias("_es"), part(EARLY, "_dcnt").alias("_ec"),
         part(LATE, "_dsum").alias("_ls"), part(LATE, "_dcnt").alias("_lc"))
-    flagged = flag_split_rows(rows, days, g, "login_date", "login_id", "_cnt")
+    flagged = flag_split_rows(rows, days, g, "login_date", "login_id", "_cnt",
+                              join_keys=["customer_id", "login_date"] if untagged else None)
     dur = F.col("login_duration")
     split = flagged.groupBy(*g).agg(
         F.sum(F.when(F.col("_early"), dur)).alias("_es2"),

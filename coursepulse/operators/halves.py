@@ -61,21 +61,28 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
 
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
                     date_col: str, id_col: str, count_col: str,
-                    hot_day_rows: int | None = None) -> DataFrame:
+                    hot_day_rows: int | None = None,
+                    join_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``rows`` on split days with a boolean ``_early``.
 
     Within a split day the first ``_m`` rows by ``id_col`` are early. Rows sharing
     an id are identical copies, so which copy ranks first does not matter.
+    ``join_keys`` (default: all group columns and the date) are the columns
+    ``rows`` is matched on; group columns missing from ``rows`` come from ``days``.
     """
     limit = HOT_DAY_ROWS if hot_day_rows is None else hot_day_rows
     keys = list(group_cols) + [date_col]
     renamed = [f"_s{i}" for i in range(len(keys))]
     split = days.where(F.col(KIND) == SPLIT)
 
+    matched = list(join_keys) if join_keys is not None else keys
+
     def on_days(selected: DataFrame) -> DataFrame:
         picked = selected.select(*[F.col(c).alias(n) for c, n in zip(keys, renamed)], F.col(EARLY_ROWS))
-        cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed)]
-        return rows.join(picked, cond, "inner").drop(*renamed)
+        cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed) if c in matched]
+        joined = rows.join(picked, cond, "inner")
+        carried = [F.col(n).alias(c) for c, n in zip(keys, renamed) if c not in rows.columns]
+        return joined.select(*rows.columns, *carried, EARLY_ROWS)
 
     ordinary = on_days(split.where(F.col(count_col) <= limit))
     in_day = Window.partitionBy(*keys).orderBy(F.col(id_col).asc_nulls_first())

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import to_date_col
-from coursepulse.operators.behavior import (customer_behavior, engagement_stats,
+from coursepulse.operators.behavior import (customer_behavior, engagement_from_pairs, engagement_stats,
                                             rating_trend_stats, session_trend_stats, trend_days)
 from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, rfm_scores
 
@@ -104,19 +104,12 @@ def segment_label(rules: SegmentRules = SegmentRules()) -> Column:
              .otherwise(F.lit("Hibernating")))
 
 
-def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
-                          as_of=DEFAULT_AS_OF, by: Sequence[str] = (),
-                          rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """RFM scores with every feature, the exact trend sums and the segment."""
-    g = [*by, "customer_id"]
-    rfm = rfm_scores(purchases, as_of, by=by)
-    behavior = customer_behavior(assessments, by)
-    engagement = engagement_stats(logins, by)
-    login_days, purchase_days = trend_days(purchases, logins, by)
-    sessions = session_trend_stats(logins, by, login_days).select(
+def _assemble(rfm: DataFrame, behavior: DataFrame, engagement: DataFrame, sessions: DataFrame,
+              ratings: DataFrame, g: Sequence[str], rules: SegmentRules) -> DataFrame:
+    sessions = sessions.select(
         *g, "early_avg_duration", "late_avg_duration",
         *[F.col(c).alias(f"_st_{c}") for c in ("early_sum", "early_cnt", "late_sum", "late_cnt")])
-    ratings = rating_trend_stats(purchases, assessments, by, purchase_days).select(
+    ratings = ratings.select(
         *g, "early_avg_rating", "late_avg_rating",
         *[F.col(c).alias(f"_rt_{c}") for c in ("early_sum", "early_cnt", "late_sum", "late_cnt")])
     joined = (rfm.join(behavior, g, "left").join(engagement, g, "left")
@@ -126,6 +119,17 @@ def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins:
     return flagged.withColumn("segment", segment_label(rules))
 
 
+def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
+                          as_of=DEFAULT_AS_OF, by: Sequence[str] = (),
+                          rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """RFM scores with every feature, the exact trend sums and the segment."""
+    g = [*by, "customer_id"]
+    login_days, purchase_days = trend_days(purchases, logins, by)
+    return _assemble(rfm_scores(purchases, as_of, by=by), customer_behavior(assessments, by),
+                     engagement_stats(logins, by), session_trend_stats(logins, by, login_days),
+                     rating_trend_stats(purchases, assessments, by, purchase_days), g, rules)
+
+
 def customer_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
                           as_of=DEFAULT_AS_OF, by: Sequence[str] = (),
                           rules: SegmentRules = SegmentRules()) -> DataFrame:
@@ -170,23 +174,63 @@ def sample_customers_by_segment(segmentation: DataFrame, n: int = 100, seed: int
             .where(F.col("_rn") <= n).select("customer_id", "segment"))
 
 
-def snapshot_facts(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
-                   dates: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Tag each fact row with every snapshot date it is visible at.
+SNAPSHOT = "snapshot_date"
 
-    Purchases and logins dated on or before D (NULL dates never), assessments
-    unfinished or completed on or before D. Each row is repeated once per
-    snapshot it belongs to, at most ``len(dates)`` times.
-    """
+
+def _visible(dates: Sequence[str], visible) -> Column:
     snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
+    return F.explode(F.filter(snaps, visible)).alias(SNAPSHOT)
+
 
-    def tag(df: DataFrame, visible) -> DataFrame:
-        return df.select("*", F.explode(F.filter(snaps, visible)).alias("snapshot_date"))
+def snapshot_facts(purchases: DataFrame, assessments: DataFrame,
+                   dates: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Tag purchase and assessment rows with every snapshot date they are visible at.
 
-    p = tag(purchases, lambda d: F.col("purchase_date") <= d)
-    lg = tag(logins, lambda d: F.col("login_date") <= d)
-    a = tag(assessments, lambda d: F.col("completion_date").isNull() | (F.col("completion_date") <= d))
-    return p, a, lg
+    Purchases dated on or before D (NULL dates never), assessments unfinished or
+    completed on or before D. Each row repeats once per snapshot it belongs to.
+    """
+    p = purchases.select("*", _visible(dates, lambda d: F.col("purchase_date") <= d))
+    a = assessments.select("*", _visible(
+        dates, lambda d: F.col("completion_date").isNull() | (F.col("completion_date") <= d)))
+    return p, a
+
+
+def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
+                          dates: Sequence[str], rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """The segmentation as it stood at each date in ``dates``, all in one pass.
+
+    The snapshot at D uses purchases and logins dated on or before D and
+    assessments unfinished or completed by D, with as_of = D. Purchases and
+    assessments are tagged row by row. Logins, by far the largest table, are
+    never repeated per snapshot: engagement sums are taken per (customer, course,
+    first snapshot that sees them) and then spread over the later snapshots;
+    the session halves classify per-(customer, day) counts that are tagged after
+    counting, and the rows of straddling days are matched from the untagged
+    table.
+    """
+    by = [SNAPSHOT]
+    g = [*by, "customer_id"]
+    p, a = snapshot_facts(purchases, assessments, dates)
+    snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
+
+    def tag_days(daily: DataFrame, date_col: str) -> DataFrame:
+        return daily.select("*", F.explode(F.filter(snaps, lambda d: F.col(date_col) <= d)).alias(SNAPSHOT))
+
+    first_seen = F.try_element_at(F.filter(snaps, lambda d: F.col("login_date") <= d), F.lit(1))
+    buckets = (logins.where(F.col("course_id").isNotNull() & F.col("login_date").isNotNull())
+               .groupBy("customer_id", "course_id", first_seen.alias("_first"))
+               .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
+                    F.count(F.lit(1)).alias("_t"))
+               .where(F.col("_first").isNotNull()))
+    pairs = (buckets.select("*", F.explode(F.filter(snaps, lambda d: F.col("_first") <= d)).alias(SNAPSHOT))
+             .groupBy(SNAPSHOT, "customer_id", "course_id")
+             .agg(F.sum("_s").alias("_s"), F.sum("_k").alias("_k"), F.sum("_t").alias("_t")))
+    login_days, purchase_days = trend_days(purchases, logins, by, tag_days=tag_days)
+    sessions = session_trend_stats(logins, by, login_days, untagged=True)
+    feats = _assemble(rfm_scores(p, F.col(SNAPSHOT), by=by), customer_behavior(a, by),
+                      engagement_from_pairs(pairs, by), sessions,
+                      rating_trend_stats(p, a, by, purchase_days), g, rules)
+    return feats.select(*by, *SEGMENTATION_COLUMNS)
 
 
 def quarter_ends(start_year: int = 2022, end_year: int = 2024) -> list[str]:
@@ -197,16 +241,14 @@ def quarter_ends(start_year: int = 2022, end_year: int = 2024) -> list[str]:
 def segmentation_history(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
                          dates: Sequence[str]) -> DataFrame:
     """Segment sizes of the segmentation as of each date in ``dates``."""
-    p, a, lg = snapshot_facts(purchases, assessments, logins, dates)
-    seg = customer_segmentation(p, a, lg, as_of=F.col("snapshot_date"), by=["snapshot_date"])
+    seg = snapshot_segmentation(purchases, assessments, logins, dates)
     return seg.groupBy("snapshot_date", "segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def segment_migration(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
                       from_date: str = "2024-06-30", to_date: str = "2024-12-31") -> DataFrame:
     """Customer counts per (segment at from_date, segment at to_date); 'none' if absent."""
-    p, a, lg = snapshot_facts(purchases, assessments, logins, [from_date, to_date])
-    seg = customer_segmentation(p, a, lg, as_of=F.col("snapshot_date"), by=["snapshot_date"])
+    seg = snapshot_segmentation(purchases, assessments, logins, [from_date, to_date])
     src, dst = to_date_col(from_date), to_date_col(to_date)
     per_customer = seg.groupBy("customer_id").agg(
         F.max(F.when(F.col("snapshot_date") == src, F.col("segment"))).alias("from_segment"),

@@ -153,3 +153,13 @@ def test_lifetime_model_predicts_held_out_purchases(spark):
     scored = lifetime.customer_lifetime_value(purchases, "2024-12-31", horizon_days=91).toPandas()
     predicted = scored.expected_purchases.sum()
     assert abs(predicted - holdout) <= 0.15 * holdout, (predicted, holdout, scored.iloc[0].tolist())
+
+
+def test_snapshot_rows_equal_separate_runs_on_odd_rows(spark):
+    from oracle import compare
+    t = PlatformTables(spark, data_dir("odd"))
+    dates = ["2023-03-31", "2024-06-30"]
+    snap = segments.snapshot_segmentation(t.purchases, t.assessments, t.logins, dates)
+    for d in dates:
+        one = snap.where(F.col("snapshot_date") == F.lit(d).cast("date")).drop("snapshot_date")
+        compare(one, _segmentation_as_of(t, d).toPandas(), ["customer_id"])
