@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of tiling and halves steps once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
