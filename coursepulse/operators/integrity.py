@@ -92,8 +92,9 @@ def event_window_violations(customers: DataFrame, purchases: DataFrame, logins:
 
 def price_mismatches(purchases: DataFrame, courses: DataFrame) -> DataFrame:
     """Per course, sales recorded at an amount different from the list price."""
-    # The course catalogue is a small dimension of fixed size: broadcast it.
-    cat = F.broadcast(courses.select("course_id", "course_price"))
+    # The catalogue is small: Spark's size check (file size, then runtime size
+    # under adaptive execution) broadcasts it, and falls back to a shuffle join if not.
+    cat = courses.select("course_id", "course_price")
     return (purchases.select("course_id", "amount_paid").join(cat, "course_id", "inner")
             .where(F.col("amount_paid").isNotNull() & F.col("course_price").isNotNull()
                    & (F.col("amount_paid") != F.col("course_price")))

@@ -3,8 +3,8 @@ targets, evaluated within a grouping (overall, per month, quarter, course,
 category or segment).
 
 Money comes from ``purchases`` with each sale costed at its course's
-``cogs_per_sale`` (a left join to the small, fixed-size course catalogue, so it
-is broadcast). Every fact is aggregated to the grouping before facts are
+``cogs_per_sale`` (a left join to the small course catalogue, which Spark's
+size check broadcasts). Every fact is aggregated to the grouping before facts are
 combined, so no join multiplies rows. "New" and "returning" buyers are local to
 the period: a returning buyer has more than one purchase row within it.
 """
@@ -26,8 +26,8 @@ MONEY = "decimal(22,2)"
 def costed_purchases(purchases: DataFrame, courses: DataFrame, how: str = "left") -> DataFrame:
     """Purchases with the course's unit cost (NULL for unknown courses) and its
     name and category. ``how='inner'`` keeps only sales of catalogue courses."""
-    cat = F.broadcast(courses.select("course_id", F.col("cogs_per_sale").alias("_cost"),
-                                     "course_name", "course_category"))
+    cat = courses.select("course_id", F.col("cogs_per_sale").alias("_cost"),
+                         "course_name", "course_category")
     return purchases.join(cat, "course_id", how)
 
 

@@ -54,7 +54,7 @@ def purchase_summary(purchases: DataFrame) -> DataFrame:
 
 def course_quality(assessments: DataFrame, courses: DataFrame) -> DataFrame:
     """Mean rating and completion per course over rated assessments, 2 places half up."""
-    cat = F.broadcast(courses.select("course_id", "course_name"))
+    cat = courses.select("course_id", "course_name")
     rated = assessments.where(F.col("rating").isNotNull()).select("course_id", "rating", "completion_rate")
     return (rated.join(cat, "course_id", "inner")
             .groupBy("course_id", "course_name")
@@ -65,7 +65,7 @@ def course_quality(assessments: DataFrame, courses: DataFrame) -> DataFrame:
 
 def course_popularity(purchases: DataFrame, courses: DataFrame) -> DataFrame:
     """Purchases per (course name, category), ranked with gaps after ties."""
-    cat = F.broadcast(courses.select("course_id", "course_name", "course_category"))
+    cat = courses.select("course_id", "course_name", "course_category")
     counts = (purchases.select("course_id").join(cat, "course_id", "inner")
               .groupBy("course_name", "course_category")
               .agg(F.count(F.lit(1)).alias("course_total_purchases")))
