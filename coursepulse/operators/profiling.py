@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursepulse.functions.dates import quarter_label, to_date_col
 from coursepulse.functions.numeric import exact_mean
@@ -96,6 +97,9 @@ def describe_decimal(df: DataFrame, column: str) -> DataFrame:
     few digits has a bounded number of distinct values, so the cumulative
     counts run over a small table whatever the row count.
     """
+    field = df.schema[column].dataType
+    if not isinstance(field, T.DecimalType) or field.precision > 6:
+        raise ValueError(f"{column} must be a decimal of at most 6 digits (a bounded set of values)")
     x = F.col(column)
     vals = df.where(x.isNotNull()).select(x.alias("v"))
     moments = vals.agg(
