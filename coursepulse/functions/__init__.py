@@ -1,0 +1 @@
+"""Column-level helpers: exact means and rounding, calendar labels."""

@@ -1,0 +1 @@
+"""Multi-stage runs that chain queries and write their outputs."""

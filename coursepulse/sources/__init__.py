@@ -1,0 +1 @@
+"""Reading, loading, exporting and merging platform tables."""
