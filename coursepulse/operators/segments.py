@@ -405,3 +405,30 @@ UNION ALL SELECT 'customer_segmentation', (SELECT count(*) FROM seg)
 UNION ALL SELECT 'segment_distribution', (SELECT count(DISTINCT segment) FROM seg)
 UNION ALL SELECT 'export_result_csv', 2
 """
+
+
+def _segmentation_as_of_sql(day: str) -> str:
+    """The segmentation statement over the tables as they stood on ``day``."""
+    import re
+    body = _SEGMENTATION_WITH_FLAGS_SQL.replace("DATE '2024-12-31'", f"DATE '{day}'")
+    for table, alias in (("purchases", "_sp"), ("assessments", "_sa"), ("logins", "_sl")):
+        body = re.sub(rf"\b{table}\b", alias, body)
+    return f"""(
+WITH _sp AS (SELECT * FROM purchases WHERE purchase_date <= DATE '{day}'),
+_sa AS (SELECT * FROM assessments WHERE completion_date IS NULL OR completion_date <= DATE '{day}'),
+_sl AS (SELECT * FROM logins WHERE login_date <= DATE '{day}')
+SELECT DATE '{day}' AS snapshot_date, customer_id, segment FROM ({body})
+)"""
+
+
+SEGMENTATION_HISTORY_BY_QUARTER_SQL = "\nUNION ALL\n".join(
+    f"SELECT snapshot_date, segment, count(*) AS customers FROM {_segmentation_as_of_sql(d)} GROUP BY 1, 2"
+    for d in quarter_ends(2022, 2024))
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH f AS {_segmentation_as_of_sql('2024-06-30')}, t AS {_segmentation_as_of_sql('2024-12-31')}
+SELECT coalesce(f.segment, 'none') AS from_segment, coalesce(t.segment, 'none') AS to_segment,
+       count(*) AS customers
+FROM f FULL OUTER JOIN t ON f.customer_id = t.customer_id
+GROUP BY 1, 2
+"""
