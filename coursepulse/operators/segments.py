@@ -22,6 +22,7 @@ each snapshot an independent group, so all snapshots are computed in one pass.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,9 +30,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import to_date_col
-from coursepulse.operators.behavior import (customer_behavior, engagement_from_pairs, engagement_stats,
+from coursepulse.operators.behavior import (CUSTOMER_BEHAVIOR_SQL, ENGAGEMENT_RATIO_SQL,
+                                            customer_behavior, engagement_from_pairs, engagement_stats,
                                             rating_trend_stats, session_trend_stats, trend_days)
-from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, rfm_scores
+from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, RFM_SCORES_SQL, rfm_scores
 
 SEGMENTS = ["Champion", "Collector", "At Risk", "Loyal", "New", "Hibernating"]
 
@@ -259,8 +261,6 @@ def segment_migration(purchases: DataFrame, assessments: DataFrame, logins: Data
 
 
 def _segmentation_sql() -> str:
-    from coursepulse.operators.behavior import CUSTOMER_BEHAVIOR_SQL, ENGAGEMENT_RATIO_SQL
-    from coursepulse.operators.rfm import RFM_SCORES_SQL
     return f"""
 WITH rfm AS ({RFM_SCORES_SQL}),
 beh AS ({CUSTOMER_BEHAVIOR_SQL}),
@@ -409,7 +409,6 @@ UNION ALL SELECT 'export_result_csv', 2
 
 def _segmentation_as_of_sql(day: str) -> str:
     """The segmentation statement over the tables as they stood on ``day``."""
-    import re
     body = _SEGMENTATION_WITH_FLAGS_SQL.replace("DATE '2024-12-31'", f"DATE '{day}'")
     for table, alias in (("purchases", "_sp"), ("assessments", "_sa"), ("logins", "_sl")):
         body = re.sub(rf"\b{table}\b", alias, body)
