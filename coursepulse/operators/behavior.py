@@ -34,6 +34,22 @@ def customer_behavior(assessments: DataFrame, by: Sequence[str] = ()) -> DataFra
            .groupBy(*g)
            .agg(F.sum("completion_rate").alias("_cs"), F.count("completion_rate").alias("_cn"),
                 F.sum("rating").alias("_rs"), F.count("rating").alias("_rn")))
+    return behavior_from_sums(agg, by)
+
+
+def assessment_sums(assessments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: completion and rating sums (``_cs``, ``_rs``) and non-NULL counts."""
+    return (assessments.groupBy(*keys)
+            .agg(F.sum("completion_rate").alias("_cs"), F.count("completion_rate").alias("_cn"),
+                 F.sum("rating").alias("_rs"), F.count("rating").alias("_rn")))
+
+
+def behavior_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Customer means from per-customer (or finer) sums and counts of completion and rating."""
+    g = [*by, "customer_id"]
+    agg = (sums.where(F.col("customer_id").isNotNull()).groupBy(*g)
+           .agg(F.sum("_cs").alias("_cs"), F.sum("_cn").alias("_cn"),
+                F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn")))
     return agg.select(
         *g,
         exact_mean(F.col("_cs"), F.col("_cn"), 2, "decimal(3,2)").alias("avg_completion_rate"),
@@ -179,8 +195,9 @@ def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by, "customer_id", "early_avg_duration", "late_avg_duration")
 
 
-def rating_trend_stats(purchases: DataFrame, assessments: DataFrame,
-                       by: Sequence[str] = (), days: DataFrame | None = None) -> DataFrame:
+def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
+                       by: Sequence[str] = (), days: DataFrame | None = None,
+                       rating_sums: DataFrame | None = None) -> DataFrame:
     """Exact rating sums and counts over (assessment, purchase) pairs of each half.
 
     Purchases are halved per customer by (purchase_date, purchase_id). Every
@@ -212,10 +229,16 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame,
                      .where(F.col("course_id").isNotNull())
                      .groupBy(*g, "course_id")
                      .agg(F.sum("_ek").alias("_ek"), F.sum("_lk").alias("_lk")))
-    rated = (assessments.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull()
-                               & F.col("rating").isNotNull())
-             .groupBy(*g, "course_id")
-             .agg(F.sum("rating").alias("_rs"), F.count(F.lit(1)).alias("_rn")))
+    if rating_sums is None:
+        rated = (assessments.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull()
+                                   & F.col("rating").isNotNull())
+                 .groupBy(*g, "course_id")
+                 .agg(F.sum("rating").alias("_rs"), F.count(F.lit(1)).alias("_rn")))
+    else:
+        # Pre-summed ratings per (by, customer, course): ``_rs`` and ``_rn``.
+        rated = (rating_sums.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull()
+                                   & (F.col("_rn") > 0))
+                 .select(*g, "course_id", "_rs", "_rn"))
     pairs = course_halves.join(rated, [*g, "course_id"], "inner")
     wide = "decimal(20,0)"
     out = pairs.groupBy(*g).agg(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import to_date_col
 from coursepulse.operators.behavior import (CUSTOMER_BEHAVIOR_SQL, ENGAGEMENT_RATIO_SQL,
+                                            assessment_sums, behavior_from_sums,
                                             customer_behavior, engagement_from_pairs, engagement_stats,
                                             rating_trend_stats, session_trend_stats, trend_days)
 from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, RFM_SCORES_SQL, rfm_scores
@@ -184,17 +185,15 @@ def _visible(dates: Sequence[str], visible) -> Column:
     return F.explode(F.filter(snaps, visible)).alias(SNAPSHOT)
 
 
-def snapshot_facts(purchases: DataFrame, assessments: DataFrame,
-                   dates: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Tag purchase and assessment rows with every snapshot date they are visible at.
+def snapshot_purchases(purchases: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Tag purchase rows with every snapshot date they are visible at (dated on
+    or before it; NULL dates never). Each row repeats once per snapshot."""
+    return purchases.select("*", _visible(dates, lambda d: F.col("purchase_date") <= d))
 
-    Purchases dated on or before D (NULL dates never), assessments unfinished or
-    completed on or before D. Each row repeats once per snapshot it belongs to.
-    """
-    p = purchases.select("*", _visible(dates, lambda d: F.col("purchase_date") <= d))
-    a = assessments.select("*", _visible(
-        dates, lambda d: F.col("completion_date").isNull() | (F.col("completion_date") <= d)))
-    return p, a
+
+def _spread(df: DataFrame, snaps: Column, first: str) -> DataFrame:
+    """Repeat each row for every snapshot from its first visible one on."""
+    return df.select("*", F.explode(F.filter(snaps, lambda d: F.col(first) <= d)).alias(SNAPSHOT))
 
 
 def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
@@ -202,36 +201,51 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     """The segmentation as it stood at each date in ``dates``, all in one pass.
 
     The snapshot at D uses purchases and logins dated on or before D and
-    assessments unfinished or completed by D, with as_of = D. Purchases and
-    assessments are tagged row by row. Logins, by far the largest table, are
-    never repeated per snapshot: engagement sums are taken per (customer, course,
-    first snapshot that sees them) and then spread over the later snapshots;
-    the session halves classify per-(customer, day) counts that are tagged after
+    assessments unfinished or completed by D, with as_of = D. Purchase rows are
+    tagged with each snapshot that sees them. Assessments and logins are never
+    repeated per snapshot row by row: their sums are taken per (customer, course,
+    first snapshot that sees them) and then spread over the later snapshots; the
+    session halves classify per-(customer, day) counts that are tagged after
     counting, and the rows of straddling days are matched from the untagged
-    table.
+    logins.
     """
     by = [SNAPSHOT]
     g = [*by, "customer_id"]
-    p, a = snapshot_facts(purchases, assessments, dates)
+    p = snapshot_purchases(purchases, dates)
     snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
 
     def tag_days(daily: DataFrame, date_col: str) -> DataFrame:
-        return daily.select("*", F.explode(F.filter(snaps, lambda d: F.col(date_col) <= d)).alias(SNAPSHOT))
-
-    first_seen = F.try_element_at(F.filter(snaps, lambda d: F.col("login_date") <= d), F.lit(1))
-    buckets = (logins.where(F.col("course_id").isNotNull() & F.col("login_date").isNotNull())
-               .groupBy("customer_id", "course_id", first_seen.alias("_first"))
-               .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
-                    F.count(F.lit(1)).alias("_t"))
-               .where(F.col("_first").isNotNull()))
-    pairs = (buckets.select("*", F.explode(F.filter(snaps, lambda d: F.col("_first") <= d)).alias(SNAPSHOT))
-             .groupBy(SNAPSHOT, "customer_id", "course_id")
-             .agg(F.sum("_s").alias("_s"), F.sum("_k").alias("_k"), F.sum("_t").alias("_t")))
+        return _spread(daily.withColumn("_first", F.col(date_col)), snaps, "_first").drop("_first")
+
+    def first_snapshot(date_col: str) -> Column:
+        return F.try_element_at(F.filter(snaps, lambda d: F.col(date_col) <= d), F.lit(1))
+
+    login_first = first_snapshot("login_date")
+    login_buckets = (logins.where(F.col("course_id").isNotNull() & F.col("login_date").isNotNull())
+                     .groupBy("customer_id", "course_id", login_first.alias("_first"))
+                     .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
+                          F.count(F.lit(1)).alias("_t"))
+                     .where(F.col("_first").isNotNull()))
+    login_pairs = (_spread(login_buckets, snaps, "_first")
+                   .groupBy(SNAPSHOT, "customer_id", "course_id")
+                   .agg(F.sum("_s").alias("_s"), F.sum("_k").alias("_k"), F.sum("_t").alias("_t")))
+
+    # Unfinished assessments are visible from the first snapshot on.
+    assessed_first = F.when(F.col("completion_date").isNull(), F.element_at(snaps, 1)) \
+                      .otherwise(first_snapshot("completion_date"))
+    assessment_buckets = (assessment_sums(assessments.withColumn("_first", assessed_first),
+                                          ["customer_id", "course_id", "_first"])
+                          .where(F.col("_first").isNotNull()))
+    assessment_pairs = (_spread(assessment_buckets, snaps, "_first")
+                        .groupBy(SNAPSHOT, "customer_id", "course_id")
+                        .agg(F.sum("_cs").alias("_cs"), F.sum("_cn").alias("_cn"),
+                             F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn")))
+
     login_days, purchase_days = trend_days(purchases, logins, by, tag_days=tag_days)
     sessions = session_trend_stats(logins, by, login_days, untagged=True)
-    feats = _assemble(rfm_scores(p, F.col(SNAPSHOT), by=by), customer_behavior(a, by),
-                      engagement_from_pairs(pairs, by), sessions,
-                      rating_trend_stats(p, a, by, purchase_days), g, rules)
+    ratings = rating_trend_stats(p, None, by, purchase_days, rating_sums=assessment_pairs)
+    feats = _assemble(rfm_scores(p, F.col(SNAPSHOT), by=by), behavior_from_sums(assessment_pairs, by),
+                      engagement_from_pairs(login_pairs, by), sessions, ratings, g, rules)
     return feats.select(*by, *SEGMENTATION_COLUMNS)
 
 
