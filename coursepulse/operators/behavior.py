@@ -197,7 +197,7 @@ def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
                        by: Sequence[str] = (), days: DataFrame | None = None,
-                       rating_sums: DataFrame | None = None) -> DataFrame:
+                       rating_sums: DataFrame | None = None, tag_days=None) -> DataFrame:
     """Exact rating sums and counts over (assessment, purchase) pairs of each half.
 
     Purchases are halved per customer by (purchase_date, purchase_id). Every
@@ -205,10 +205,20 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
     course, so a course bought twice counts its rating twice. Both sides are
     reduced to (customer, course) counts and sums first; the pairs are never
     materialised.
+
+    With ``tag_days`` (and ``days`` given) the purchases lack the ``by``
+    columns: per-(customer, day, course) counts are taken first and tagged by
+    ``tag_days(counts, "purchase_date")``, and straddling-day rows are matched
+    from the untagged purchases.
     """
     g = [*by, "customer_id"]
-    rows = _purchase_rows(purchases, g)
-    per_day_course = rows.groupBy(*g, "purchase_date", "course_id").agg(F.count(F.lit(1)).alias("_cnt"))
+    if tag_days is not None:
+        rows = _purchase_rows(purchases, ["customer_id"])
+        per_day_course = tag_days(rows.groupBy("customer_id", "purchase_date", "course_id")
+                                  .agg(F.count(F.lit(1)).alias("_cnt")), "purchase_date")
+    else:
+        rows = _purchase_rows(purchases, g)
+        per_day_course = rows.groupBy(*g, "purchase_date", "course_id").agg(F.count(F.lit(1)).alias("_cnt"))
     if days is None:
         daily = per_day_course.groupBy(*g, "purchase_date").agg(F.sum("_cnt").alias("_cnt"))
         days = classify_days(daily, g, "purchase_date", "_cnt")
@@ -221,7 +231,8 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
                     .groupBy(*g, "course_id")
                     .agg(F.sum(F.when(F.col(KIND) == EARLY, F.col("_cnt")).otherwise(0)).alias("_ek"),
                          F.sum(F.when(F.col(KIND) == LATE, F.col("_cnt")).otherwise(0)).alias("_lk")))
-    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id", "_cnt")
+    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id", "_cnt",
+                              join_keys=["customer_id", "purchase_date"] if tag_days is not None else None)
     split_counts = (flagged.groupBy(*g, "course_id")
                     .agg(F.count(F.when(F.col("_early"), F.lit(1))).alias("_ek"),
                          F.count(F.when(~F.col("_early"), F.lit(1))).alias("_lk")))

@@ -102,10 +102,17 @@ def frequency_and_monetary_tiles(stats: DataFrame, tiles: int, by: Sequence[str]
                  F.max(F.when(F.col("_measure") == "m", F.col("_tile"))).alias("m_score")))
 
 
-def rfm_scores(purchases: DataFrame, as_of=DEFAULT_AS_OF, tiles: int = TILES,
-               cutoffs: Sequence[int] = RECENCY_CUTOFFS, by: Sequence[str] = ()) -> DataFrame:
-    """Recency, frequency and monetary scores of every buyer and their sum (3-15)."""
-    stats = _with_recency(customer_purchase_stats(purchases, by), as_of, cutoffs)
+def rfm_scores(purchases: DataFrame | None, as_of=DEFAULT_AS_OF, tiles: int = TILES,
+               cutoffs: Sequence[int] = RECENCY_CUTOFFS, by: Sequence[str] = (),
+               stats: DataFrame | None = None) -> DataFrame:
+    """Recency, frequency and monetary scores of every buyer and their sum (3-15).
+
+    ``stats`` may replace ``purchases`` with ready per-buyer figures, as
+    :func:`customer_purchase_stats` returns them.
+    """
+    if stats is None:
+        stats = customer_purchase_stats(purchases, by)
+    stats = _with_recency(stats, as_of, cutoffs)
     scored = stats.join(frequency_and_monetary_tiles(stats, tiles, by), [*by, "customer_id"], "inner")
     return scored.select(
         *by, *RFM_COLUMNS[:-1],

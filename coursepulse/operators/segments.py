@@ -180,17 +180,6 @@ def sample_customers_by_segment(segmentation: DataFrame, n: int = 100, seed: int
 SNAPSHOT = "snapshot_date"
 
 
-def _visible(dates: Sequence[str], visible) -> Column:
-    snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
-    return F.explode(F.filter(snaps, visible)).alias(SNAPSHOT)
-
-
-def snapshot_purchases(purchases: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Tag purchase rows with every snapshot date they are visible at (dated on
-    or before it; NULL dates never). Each row repeats once per snapshot."""
-    return purchases.select("*", _visible(dates, lambda d: F.col("purchase_date") <= d))
-
-
 def _spread(df: DataFrame, snaps: Column, first: str) -> DataFrame:
     """Repeat each row for every snapshot from its first visible one on."""
     return df.select("*", F.explode(F.filter(snaps, lambda d: F.col(first) <= d)).alias(SNAPSHOT))
@@ -201,17 +190,15 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     """The segmentation as it stood at each date in ``dates``, all in one pass.
 
     The snapshot at D uses purchases and logins dated on or before D and
-    assessments unfinished or completed by D, with as_of = D. Purchase rows are
-    tagged with each snapshot that sees them. Assessments and logins are never
-    repeated per snapshot row by row: their sums are taken per (customer, course,
-    first snapshot that sees them) and then spread over the later snapshots; the
-    session halves classify per-(customer, day) counts that are tagged after
-    counting, and the rows of straddling days are matched from the untagged
-    logins.
+    assessments unfinished or completed by D, with as_of = D. No fact row is
+    repeated per snapshot: per-buyer purchase figures and login and assessment
+    sums are taken per (customer[, course], first snapshot that sees them) and
+    then spread over the later snapshots; both trends classify per-(customer,
+    day) counts that are tagged after counting, and the rows of straddling days
+    are matched from the untagged tables.
     """
     by = [SNAPSHOT]
     g = [*by, "customer_id"]
-    p = snapshot_purchases(purchases, dates)
     snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
 
     def tag_days(daily: DataFrame, date_col: str) -> DataFrame:
@@ -241,10 +228,23 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
                         .agg(F.sum("_cs").alias("_cs"), F.sum("_cn").alias("_cn"),
                              F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn")))
 
+    bought_first = first_snapshot("purchase_date")
+    buyer_buckets = (purchases.where(F.col("customer_id").isNotNull())
+                     .groupBy("customer_id", bought_first.alias("_first"))
+                     .agg(F.max("purchase_date").alias("_last"), F.count(F.lit(1)).alias("_n"),
+                          F.sum("amount_paid").alias("_spent"))
+                     .where(F.col("_first").isNotNull()))
+    buyer_stats = (_spread(buyer_buckets, snaps, "_first").groupBy(SNAPSHOT, "customer_id")
+                   .agg(F.max("_last").alias("last_purchase_date"),
+                        F.sum("_n").alias("total_purchases"),
+                        F.sum("_spent").cast("decimal(22,2)").alias("total_spent")))
+
     login_days, purchase_days = trend_days(purchases, logins, by, tag_days=tag_days)
     sessions = session_trend_stats(logins, by, login_days, untagged=True)
-    ratings = rating_trend_stats(p, None, by, purchase_days, rating_sums=assessment_pairs)
-    feats = _assemble(rfm_scores(p, F.col(SNAPSHOT), by=by), behavior_from_sums(assessment_pairs, by),
+    ratings = rating_trend_stats(purchases, None, by, purchase_days, rating_sums=assessment_pairs,
+                                 tag_days=tag_days)
+    rfm = rfm_scores(None, F.col(SNAPSHOT), by=by, stats=buyer_stats)
+    feats = _assemble(rfm, behavior_from_sums(assessment_pairs, by),
                       engagement_from_pairs(login_pairs, by), sessions, ratings, g, rules)
     return feats.select(*by, *SEGMENTATION_COLUMNS)
 
