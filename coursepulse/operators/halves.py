@@ -62,13 +62,16 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
                     date_col: str, id_col: str, count_col: str,
                     hot_day_rows: int | None = None,
-                    join_keys: Sequence[str] | None = None) -> DataFrame:
+                    join_keys: Sequence[str] | None = None,
+                    has_hot_days: bool | None = None) -> DataFrame:
     """Rows of ``rows`` on split days with a boolean ``_early``.
 
     Within a split day the first ``_m`` rows by ``id_col`` are early. Rows sharing
     an id are identical copies, so which copy ranks first does not matter.
     ``join_keys`` (default: all group columns and the date) are the columns
     ``rows`` is matched on; group columns missing from ``rows`` come from ``days``.
+    ``has_hot_days``, when the caller already knows it, saves the check for
+    split days above the row limit.
     """
     limit = HOT_DAY_ROWS if hot_day_rows is None else hot_day_rows
     keys = list(group_cols) + [date_col]
@@ -88,7 +91,9 @@ def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
     in_day = Window.partitionBy(*keys).orderBy(F.col(id_col).asc_nulls_first())
     flagged = ordinary.withColumn("_early", (F.row_number().over(in_day) - 1) < F.col(EARLY_ROWS))
     hot = split.where(F.col(count_col) > limit)
-    if hot.isEmpty():
+    if has_hot_days is None:
+        has_hot_days = not hot.isEmpty()
+    if not has_hot_days:
         return flagged
     ranked = positions_within(on_days(hot), keys, [F.col(id_col).asc_nulls_first()])
     spread = ranked.withColumn("_early", F.col(POSITION) < F.col(EARLY_ROWS)).drop(POSITION, "_n")

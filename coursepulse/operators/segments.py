@@ -127,10 +127,12 @@ def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins:
                           rules: SegmentRules = SegmentRules()) -> DataFrame:
     """RFM scores with every feature, the exact trend sums and the segment."""
     g = [*by, "customer_id"]
-    login_days, purchase_days = trend_days(purchases, logins, by)
+    days = trend_days(purchases, logins, by)
     return _assemble(rfm_scores(purchases, as_of, by=by), customer_behavior(assessments, by),
-                     engagement_stats(logins, by), session_trend_stats(logins, by, login_days),
-                     rating_trend_stats(purchases, assessments, by, purchase_days), g, rules)
+                     engagement_stats(logins, by),
+                     session_trend_stats(logins, by, days.logins, has_hot_days=days.hot_logins),
+                     rating_trend_stats(purchases, assessments, by, days.purchases,
+                                        has_hot_days=days.hot_purchases), g, rules)
 
 
 def customer_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
@@ -239,10 +241,10 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
                         F.sum("_n").alias("total_purchases"),
                         F.sum("_spent").cast("decimal(22,2)").alias("total_spent")))
 
-    login_days, purchase_days = trend_days(purchases, logins, by, tag_days=tag_days)
-    sessions = session_trend_stats(logins, by, login_days, untagged=True)
-    ratings = rating_trend_stats(purchases, None, by, purchase_days, rating_sums=assessment_pairs,
-                                 tag_days=tag_days)
+    days = trend_days(purchases, logins, by, tag_days=tag_days)
+    sessions = session_trend_stats(logins, by, days.logins, untagged=True, has_hot_days=days.hot_logins)
+    ratings = rating_trend_stats(purchases, None, by, days.purchases, rating_sums=assessment_pairs,
+                                 tag_days=tag_days, has_hot_days=days.hot_purchases)
     rfm = rfm_scores(None, F.col(SNAPSHOT), by=by, stats=buyer_stats)
     feats = _assemble(rfm, behavior_from_sums(assessment_pairs, by),
                       engagement_from_pairs(login_pairs, by), sessions, ratings, g, rules)

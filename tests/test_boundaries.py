@@ -145,3 +145,17 @@ def test_hot_split_days_match_window_path(spark, monkeypatch):
     def key(r):
         return r.customer_id
     assert sorted(plain, key=key) == sorted(spread, key=key)
+
+
+def test_segmentation_hot_day_path_matches(spark, monkeypatch):
+    import os
+    from coursepulse.sources.tables import PlatformTables
+    t = PlatformTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plain = segments.customer_segmentation(t.purchases, t.assessments, t.logins).collect()
+    # Every straddling day of both trends now counts as oversized.
+    monkeypatch.setattr(halves, "HOT_DAY_ROWS", 0)
+    spread = segments.customer_segmentation(t.purchases, t.assessments, t.logins).collect()
+
+    def key(r):
+        return r.customer_id
+    assert sorted(plain, key=key) == sorted(spread, key=key)
