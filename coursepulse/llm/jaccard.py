@@ -33,6 +33,7 @@ SLICE_BITS = 14
 BROADCAST_IDS = 500_000
 #: Cost of scanning one inverted list, in enumerated subsets.
 LIST_COST = 16
+PARITY_WORDS = 8
 
 
 def drops(size: int, percent: int) -> int:
@@ -119,13 +120,26 @@ def _light_keys(own: np.ndarray, percent: int) -> list[int]:
             for left in combinations(values, k)]
 
 
+def parities(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """512 bits per set, each whether an odd number of its members fall on it.
+
+    Two sets differ in at least as many members as their parities differ in bits.
+    """
+    word, bit = (grams >> np.uint64(6)) & np.uint64(7), np.uint64(1) << (grams & np.uint64(63))
+    out = np.zeros((len(edges) - 1, PARITY_WORDS), dtype=np.uint64)
+    for w in range(PARITY_WORDS):
+        passed = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(word == w, bit, np.uint64(0)))])
+        out[:, w] = passed[edges[1:]] ^ passed[edges[:-1]]
+    return out
+
+
 def _signatures(shared, words: int, percent: int):
-    """Size, fingerprint and keys of each document's set; ``lists`` of them are inverted-list keys."""
+    """Size, fingerprint, parities and keys of each set; ``lists`` of the keys are inverted-list keys."""
     def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, light = shared.value, boundary(percent)
         least_heavy = -(-light * percent // 100)  # may link to a heavy set
         for batch in source:
-            size, prints, lists, keys = [], [], [], []
+            size, prints, parity, lists, keys = [], [], [], [], []
             for _, _, data, offsets in blocks(batch.column("text")):
                 grams, edges = shingle_sets(data, offsets, words)
                 counts = frequency[grams >> np.uint64(64 - SKETCH_BITS)]
@@ -133,6 +147,7 @@ def _signatures(shared, words: int, percent: int):
                 sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([grams, mixed], axis=1, dtype=np.uint64)], 1)
                 both = (sums[:, edges[1:]] - sums[:, edges[:-1]]).T
                 prints += [p.tobytes() for p in both]
+                parity += parities(grams, edges).view(np.int64).tolist()
                 for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                     own, found = grams[a:b], []
                     if b - a >= least_heavy:
@@ -145,7 +160,7 @@ def _signatures(shared, words: int, percent: int):
                     keys.append(found)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n": pa.array(size, pa.int64()), "print": pa.array(prints, pa.binary()),
-                "lists": pa.array(lists, pa.int32()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                "parity": pa.array(parity, pa.list_(pa.int64())), "lists": pa.array(lists, pa.int32()), "keys": pa.array(keys, pa.list_(pa.int64()))})
     return sign
 
 
@@ -205,6 +220,15 @@ def _compare(percent: int):
     return compare
 
 
+def _plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose parities alone show that the sets differ too much."""
+    sides = {side: signed.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"p_{side}"))
+             for side in ("a", "b")}
+    differing = sum((F.bit_count(F.col("p_a")[w].bitwiseXOR(F.col("p_b")[w])) for w in range(PARITY_WORDS)), F.lit(0))
+    return pairs.join(sides["a"], "a").join(sides["b"], "b").where(
+        F.lit(100 + percent) * differing <= F.lit(100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold; only sets in a pair are built."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -228,8 +252,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     path = work_dir(spark, "jaccard")
     shared = spark.sparkContext.broadcast(rarity(docs, words))
-    docs.mapInArrow(_signatures(shared, words, percent), "doc_id long, n long, print binary, lists int, keys array<long>"
-                    ).write.parquet(f"{path}/signatures")
+    docs.mapInArrow(
+        _signatures(shared, words, percent),
+        "doc_id long, n long, print binary, parity array<long>, lists int, keys array<long>").write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
     classes = signed.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("class"))
 
@@ -242,8 +267,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
          .write.parquet(f"{path}/lists"))
     lists = spark.read.parquet(f"{path}/lists")
 
-    central = lists.where(_possible(percent, F.col("n"), F.col("at"), F.col("c_n"), F.col("c_at"))).select(
-        F.col("doc_id").alias("a"), F.col("c_doc_id").alias("b")).distinct().checkpoint()
+    central = _plausible(lists.where(_possible(percent, F.col("n"), F.col("at"), F.col("c_n"), F.col("c_at"))).select(
+        F.col("doc_id").alias("a"), F.col("c_doc_id").alias("b")).distinct(), signed, percent).checkpoint()
     links = _verified(docs, central, words, percent).checkpoint()
     known = connected_components(links)
 
@@ -259,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     & _possible(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
     across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     compared = central.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    across = across.join(compared, ["a", "b"], "left_anti").checkpoint()
+    across = _plausible(across.join(compared, ["a", "b"], "left_anti"), signed, percent).checkpoint()
     known = connected_components(links.union(_verified(docs, across, words, percent)))
 
     rows = signed.select("doc_id", "n", "print").join(classes, ["n", "print"], "left").withColumn(
