@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coursepulse.llm.differencing import batches as batch_edges
 from coursepulse.llm.differencing import pack
 from coursepulse.llm.tokens import word_encoder
+from coursepulse.session import default_parallelism
 
 TOKENIZER = "word_bpe_49k.json"
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -101,6 +102,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     piece = _PIECE + (", ids array<int>" if with_ids else "")
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _pieces(tokenizer, capacity, end_id, with_ids), piece)
-    return (pieces.repartition("doc_id", "start")
+    return (pieces.repartition(default_parallelism(docs.sparkSession), "doc_id", "start")
                   .sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_id", "start", "ids_crc32")
                   .mapInArrow(_sequences(capacity), piece + ", sequence_id long, offset long"))

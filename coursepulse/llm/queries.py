@@ -107,7 +107,8 @@ def _joined(spans: str) -> Column:
 def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data, by fixed patterns and by the sequence model."""
     found = private_data.find_private_data(_table(spark, data_dir, "documents"), private_data.train())
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
     return found.select(
         "doc_id", *counts, F.sha2(_joined("base").cast("binary"), 256).alias("base_sha256"),

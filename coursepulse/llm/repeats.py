@@ -175,7 +175,11 @@ def matched_earlier(data: np.ndarray, starts: np.ndarray, order: np.ndarray, len
 
 def _match(length: int):
     def settle(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
+        key = rows["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+        rows = rows.filter(pa.array(np.bincount(key)[key] > 1)).combine_chunks()  # the others match nothing
+        if not len(rows):
+            return pa.record_batch({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.int32()),
+                                    "n": pa.array([], pa.int32())})
         doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy().astype(np.int64)
         said = [s.as_py() for s in rows["said"]]
         size = np.fromiter(map(len, said), np.int64, len(said))
