@@ -15,8 +15,8 @@ from coursepulse.operators import (approx, behavior, clustering, integrity, life
                                     validation)
 from coursepulse.plans import nightly
 from coursepulse.session import work_dir
-from coursepulse.sources import merge, raw_load
-from coursepulse.sources.tables import PlatformTables
+from coursepulse.sources import csv_export, merge, raw_load
+from coursepulse.sources.tables import PlatformTables, table_path
 from coursepulse.streaming import aggregates, records
 
 AS_OF = rfm.DEFAULT_AS_OF
@@ -364,6 +364,14 @@ def segment_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.segment_monthly_profit(segmentation_frame(spark, data_dir), t.purchases, t.courses)
 
 
+def segment_transition_profit(spark: SparkSession, data_dir: str, from_date: str = "2024-06-30",
+                              to_date: str = "2024-12-31") -> DataFrame:
+    """Profit of customers grouped by their move between segments from one date to a later one."""
+    t = _tables(spark, data_dir)
+    moves = segments.segment_moves(t.purchases, t.assessments, t.logins, from_date, to_date)
+    return measures.segment_transition_profit(moves, t.purchases, t.courses, to_date)
+
+
 def segment_category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per segment and course category with the category's share."""
     t = _tables(spark, data_dir)
@@ -414,6 +422,11 @@ def export_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return nightly.export_results(spark, seg, segments.segment_distribution(seg), out)
 
 
+def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five tables as CSV files for databases and dashboards; records and bytes written per table."""
+    return csv_export.export_tables(spark, _all_tables(spark, data_dir), out_dir or work_dir(spark, "tables_csv"))
+
+
 def upsert_purchases(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the purchases extract into a purchases table keyed by purchase_id."""
     path = table_path or work_dir(spark, "purchases_table")
@@ -436,35 +449,34 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = No
 
 def login_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly login activity kept current from the logins extract read as a stream."""
-    return aggregates.login_activity_stream(spark, data_dir, out_dir or work_dir(spark, "login_stream"),
-                                            file_glob="logins.parquet")
+    return aggregates.login_activity_stream(spark, table_path(data_dir, "logins"),
+                                            out_dir or work_dir(spark, "login_stream"))
 
 
 def purchase_revenue_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue, cost, profit and purchases kept current from a purchase stream."""
-    return aggregates.purchase_revenue_stream(spark, data_dir, _tables(spark, data_dir).courses,
-                                              out_dir or work_dir(spark, "revenue_stream"),
-                                              file_glob="purchases.parquet")
+    return aggregates.purchase_revenue_stream(spark, table_path(data_dir, "purchases"),
+                                              _tables(spark, data_dir).courses,
+                                              out_dir or work_dir(spark, "revenue_stream"))
 
 
 def rfm_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-customer last purchase, purchase rows and spend kept current from a stream."""
-    return aggregates.rfm_state_stream(spark, data_dir, out_dir or work_dir(spark, "rfm_stream"),
-                                       file_glob="purchases.parquet")
+    return aggregates.rfm_state_stream(spark, table_path(data_dir, "purchases"),
+                                       out_dir or work_dir(spark, "rfm_stream"))
 
 
 def dedupe_logins_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each login_id passed on once from the logins stream."""
-    return records.dedupe_logins_stream(spark, data_dir, out_dir or work_dir(spark, "dedupe_stream"),
-                                        file_glob="logins.parquet")
+    return records.dedupe_logins_stream(spark, table_path(data_dir, "logins"),
+                                        out_dir or work_dir(spark, "dedupe_stream"))
 
 
 def login_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arriving logins routed to the clean table or to quarantine with a reason."""
     t = _tables(spark, data_dir)
-    return records.login_quarantine_stream(spark, data_dir, t.customers, t.purchases,
-                                           out_dir or work_dir(spark, "quarantine_stream"),
-                                           file_glob="logins.parquet")
+    return records.login_quarantine_stream(spark, table_path(data_dir, "logins"), t.customers, t.purchases,
+                                           out_dir or work_dir(spark, "quarantine_stream"))
 
 
 # ---------------------------------------------------------------- models

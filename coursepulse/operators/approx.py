@@ -23,10 +23,12 @@ from coursepulse.functions.dates import month_start
 SPEND_PERCENTILES = (("p10", 0.10), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p90", 0.90),
                      ("p99", 0.99))
 QUANTILE_ACCURACY = 10_000
+BELOW_ALL_SPEND = "-99999999999999999999.99"
 
 
 def approx_distinct_buyers_by_month(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    dated = purchases.where(F.col("purchase_date").isNotNull())
+    """Purchases and sketched distinct buyers per month; rows without a date or buyer are left out."""
+    dated = purchases.where(F.col("purchase_date").isNotNull() & F.col("customer_id").isNotNull())
     return (dated.groupBy(month_start(F.col("purchase_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.approx_count_distinct("customer_id", rsd).alias("approx_buyers")))
@@ -59,7 +61,9 @@ def approx_monetary_scores(purchases: DataFrame, tiles: int = 5,
     """
     spend = customer_spend(purchases)
     probs = [j / tiles for j in range(1, tiles)]
-    cuts = spend.agg(F.percentile_approx("total_spent", probs, accuracy).alias("_c")).withColumn("_k", F.lit(1))
+    # Customers without an amount come first in the exact order, so they count below every real spend.
+    ranked = F.coalesce("total_spent", F.lit(BELOW_ALL_SPEND).cast("decimal(22,2)"))
+    cuts = spend.agg(F.percentile_approx(ranked, probs, accuracy).alias("_c")).withColumn("_k", F.lit(1))
     cut = [F.col("_c")[i] for i in range(tiles - 1)]
     # One row of cut points: broadcast to every task.
     with_cuts = spend.withColumn("_k", F.lit(1)).join(F.broadcast(cuts), "_k")
@@ -141,7 +145,7 @@ def approx_heavy_login_customers(logins: DataFrame, share: float = 0.005,
 EXACT_DISTINCT_BUYERS_BY_MONTH_SQL = """
 SELECT date_trunc('month', purchase_date)::DATE AS month, count(*) AS purchases,
        count(DISTINCT customer_id) AS exact_buyers
-FROM purchases WHERE purchase_date IS NOT NULL GROUP BY 1
+FROM purchases WHERE purchase_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1
 """
 
 EXACT_LOGIN_COUNTS_SQL = """

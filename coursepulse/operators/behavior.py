@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numeric import exact_mean, ratio, round2_half_up
-from coursepulse.operators import halves
 from coursepulse.operators.halves import (EARLY, KIND, LATE, SPLIT, classify_days,
                                           flag_split_rows)
 
@@ -119,11 +118,9 @@ def _purchase_rows(purchases: DataFrame, g: Sequence[str]) -> DataFrame:
 
 
 class TrendDays(NamedTuple):
-    """Classified days of both trends and whether either has an oversized split day."""
+    """Classified days of both trends."""
     logins: DataFrame
     purchases: DataFrame
-    hot_logins: bool
-    hot_purchases: bool
 
 
 def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = (),
@@ -131,8 +128,7 @@ def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = (),
     """Classified days for both trends from one window pass and one checkpoint.
 
     Returns the login days and purchase days, each as :func:`classify_days`
-    would, and (from one small query) which of them has a split day above the
-    row limit of :func:`flag_split_rows`.
+    would.
     With ``tag_days`` the inputs lack the ``by`` columns: daily counts are taken
     from them first and ``tag_days(daily, date_column)`` adds the ``by`` columns
     to the (much smaller) daily tables.
@@ -154,15 +150,11 @@ def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = (),
     login_days = days.where(F.col("_src") == "login").drop("_src").withColumnRenamed("_day", "login_date")
     purchase_days = (days.where(F.col("_src") == "purchase").drop("_src", "_dsum", "_dcnt")
                      .withColumnRenamed("_day", "purchase_date"))
-    # At most two rows: the sources with an oversized split day.
-    hot = {r[0] for r in days.where((F.col(KIND) == SPLIT) & (F.col("_cnt") > halves.HOT_DAY_ROWS))
-           .select("_src").distinct().collect()}
-    return TrendDays(login_days, purchase_days, "login" in hot, "purchase" in hot)
+    return TrendDays(login_days, purchase_days)
 
 
 def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
-                        days: DataFrame | None = None, untagged: bool = False,
-                        has_hot_days: bool | None = None) -> DataFrame:
+                        days: DataFrame | None = None, untagged: bool = False) -> DataFrame:
     """Exact sums and counts of session minutes in each half of a customer's sessions.
 
     Columns: ``early_sum, early_cnt, late_sum, late_cnt`` (counts of non-NULL
@@ -185,9 +177,8 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
     whole_days = days.groupBy(*g).agg(
         part(EARLY, "_dsum").alias("_es"), part(EARLY, "_dcnt").alias("_ec"),
         part(LATE, "_dsum").alias("_ls"), part(LATE, "_dcnt").alias("_lc"))
-    flagged = flag_split_rows(rows, days, g, "login_date", "login_id", "_cnt",
-                              join_keys=["customer_id", "login_date"] if untagged else None,
-                              has_hot_days=has_hot_days)
+    flagged = flag_split_rows(rows, days, g, "login_date", "login_id",
+                              join_keys=["customer_id", "login_date"] if untagged else None)
     dur = F.col("login_duration")
     split = flagged.groupBy(*g).agg(
         F.sum(F.when(F.col("_early"), dur)).alias("_es2"),
@@ -214,8 +205,7 @@ def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
                        by: Sequence[str] = (), days: DataFrame | None = None,
-                       rating_sums: DataFrame | None = None, tag_days=None,
-                       has_hot_days: bool | None = None) -> DataFrame:
+                       rating_sums: DataFrame | None = None, tag_days=None) -> DataFrame:
     """Exact rating sums and counts over (assessment, purchase) pairs of each half.
 
     Purchases are halved per customer by (purchase_date, purchase_id). Every
@@ -249,9 +239,8 @@ def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
                     .groupBy(*g, "course_id")
                     .agg(F.sum(F.when(F.col(KIND) == EARLY, F.col("_cnt")).otherwise(0)).alias("_ek"),
                          F.sum(F.when(F.col(KIND) == LATE, F.col("_cnt")).otherwise(0)).alias("_lk")))
-    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id", "_cnt",
-                              join_keys=["customer_id", "purchase_date"] if tag_days is not None else None,
-                              has_hot_days=has_hot_days)
+    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id",
+                              join_keys=["customer_id", "purchase_date"] if tag_days is not None else None)
     split_counts = (flagged.groupBy(*g, "course_id")
                     .agg(F.count(F.when(F.col("_early"), F.lit(1))).alias("_ek"),
                          F.count(F.when(~F.col("_early"), F.lit(1))).alias("_lk")))

@@ -9,14 +9,12 @@ holds a large share of a table, so the split is found in two steps:
    row per calendar day of a customer, tells for each day whether it lies wholly
    in the early half, wholly in the late half, or straddles the boundary, and in
    the last case how many of its rows are early.
-2. Only the rows of the one straddling day per customer are ranked by id. A
-   day with at most ``HOT_DAY_ROWS`` rows is ranked by a window over that one
-   (customer, day); a larger day (an automated account) goes through the
-   range-partitioned positions of :mod:`coursepulse.operators.ranking`, which
-   spread it over many tasks.
+2. Only the rows of the one straddling day per customer are ranked by id, through
+   the range-partitioned positions of :mod:`coursepulse.operators.ranking`. They
+   spread even a single day of an automated account over many tasks.
 
 The classified days are written to the reliable checkpoint folder once, so the
-window over them runs a single time and the check for oversized days is cheap.
+window over them runs a single time.
 """
 
 from __future__ import annotations
@@ -26,12 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.operators.ranking import POSITION, positions_within
+from coursepulse.operators.ranking import GROUP_SIZE, POSITION, positions_within
 from coursepulse.session import checkpoint_root
 
-# Largest (customer, day) group ranked by a plain window in one task.
-HOT_DAY_ROWS = 1_000_000
-
 EARLY = "early"
 LATE = "late"
 SPLIT = "split"
@@ -60,41 +55,22 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
 
 
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
-                    date_col: str, id_col: str, count_col: str,
-                    hot_day_rows: int | None = None,
-                    join_keys: Sequence[str] | None = None,
-                    has_hot_days: bool | None = None) -> DataFrame:
+                    date_col: str, id_col: str,
+                    join_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``rows`` on split days with a boolean ``_early``.
 
     Within a split day the first ``_m`` rows by ``id_col`` are early. Rows sharing
     an id are identical copies, so which copy ranks first does not matter.
     ``join_keys`` (default: all group columns and the date) are the columns
     ``rows`` is matched on; group columns missing from ``rows`` come from ``days``.
-    ``has_hot_days``, when the caller already knows it, saves the check for
-    split days above the row limit.
     """
-    limit = HOT_DAY_ROWS if hot_day_rows is None else hot_day_rows
     keys = list(group_cols) + [date_col]
     renamed = [f"_s{i}" for i in range(len(keys))]
-    split = days.where(F.col(KIND) == SPLIT)
-
     matched = list(join_keys) if join_keys is not None else keys
-
-    def on_days(selected: DataFrame) -> DataFrame:
-        picked = selected.select(*[F.col(c).alias(n) for c, n in zip(keys, renamed)], F.col(EARLY_ROWS))
-        cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed) if c in matched]
-        joined = rows.join(picked, cond, "inner")
-        carried = [F.col(n).alias(c) for c, n in zip(keys, renamed) if c not in rows.columns]
-        return joined.select(*rows.columns, *carried, EARLY_ROWS)
-
-    ordinary = on_days(split.where(F.col(count_col) <= limit))
-    in_day = Window.partitionBy(*keys).orderBy(F.col(id_col).asc_nulls_first())
-    flagged = ordinary.withColumn("_early", (F.row_number().over(in_day) - 1) < F.col(EARLY_ROWS))
-    hot = split.where(F.col(count_col) > limit)
-    if has_hot_days is None:
-        has_hot_days = not hot.isEmpty()
-    if not has_hot_days:
-        return flagged
-    ranked = positions_within(on_days(hot), keys, [F.col(id_col).asc_nulls_first()])
-    spread = ranked.withColumn("_early", F.col(POSITION) < F.col(EARLY_ROWS)).drop(POSITION, "_n")
-    return flagged.unionByName(spread)
+    split = days.where(F.col(KIND) == SPLIT).select(
+        *[F.col(c).alias(n) for c, n in zip(keys, renamed)], EARLY_ROWS)
+    cond = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, renamed) if c in matched]
+    carried = [F.col(n).alias(c) for c, n in zip(keys, renamed) if c not in rows.columns]
+    on_days = rows.join(split, cond, "inner").select(*rows.columns, *carried, EARLY_ROWS)
+    ranked = positions_within(on_days, keys, [F.col(id_col).asc_nulls_first()])
+    return ranked.withColumn("_early", F.col(POSITION) < F.col(EARLY_ROWS)).drop(POSITION, GROUP_SIZE)

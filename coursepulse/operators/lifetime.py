@@ -142,17 +142,20 @@ def fit_bgnbd(triples: DataFrame, max_iter: int = 40, tol: float = 1e-8) -> np.n
         theta = cands[best]
         if gain <= tol * max(1.0, abs(current)):
             break
+    else:
+        raise RuntimeError(f"the lifetime model did not converge in {max_iter} iterations")
     return np.exp(theta)
 
 
-def _hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, terms: int = 500) -> np.ndarray:
+def _hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The series for 0 <= z < 1, summed until no term changes any value."""
     total = np.ones_like(z)
     term = np.ones_like(z)
-    for n in range(terms):
+    n = 0
+    while np.any(np.abs(term) >= 1e-12 * np.abs(total)):
         term = term * (a + n) * (b + n) / ((c + n) * (n + 1)) * z
         total = total + term
-        if np.all(np.abs(term) < 1e-12 * np.abs(total)):
-            break
+        n += 1
     return total
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.dates import month_start, quarter_label
+from coursepulse.functions.dates import month_start, quarter_label, to_date_col
 from coursepulse.functions.numeric import ratio
 
 GROWTH = 1.1
@@ -97,12 +97,10 @@ def kpis_by_month(purchases: DataFrame, courses: DataFrame) -> DataFrame:
     money = costed_purchases(dated, courses).groupBy("month").agg(*money_aggs())
     buyers = buyer_counts(dated, ["month"])
     monthly = money.select("month", "revenue", "cost", *profit_cols(), "purchases").join(buyers, "month", "left")
+    monthly = monthly.fillna(0, ["buyers", "returning_customers", "new_customers"])
     monthly = with_previous_month(monthly, "month", {"prev_new_customers": "new_customers"})
     return monthly.select("month", "revenue", "cost", "profit", "profit_margin", "purchases",
-                          F.coalesce("buyers", F.lit(0)).alias("buyers"),
-                          F.coalesce("returning_customers", F.lit(0)).alias("returning_customers"),
-                          F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
-                          "repeat_purchase_rate", "prev_new_customers")
+                          "buyers", "returning_customers", "new_customers", "repeat_purchase_rate", "prev_new_customers")
 
 
 def monthly_trend_vs_target(purchases: DataFrame, courses: DataFrame, growth: float = GROWTH) -> DataFrame:
@@ -322,6 +320,24 @@ def segment_monthly_profit(segmentation: DataFrame, purchases: DataFrame, course
                       (F.col("revenue") - F.col("cost")).cast(MONEY).alias("profit"), "buyers")
 
 
+def segment_transition_profit(moves: DataFrame, purchases: DataFrame, courses: DataFrame, to_date: str) -> DataFrame:
+    """Customers and profit per pair of ``from_segment`` and ``to_segment`` in ``moves``.
+
+    Profit is that of all the customers' purchases up to ``to_date``; amounts and
+    costs that are not known add nothing.
+    """
+    bought = purchases.where(F.col("customer_id").isNotNull() & (F.col("purchase_date") <= to_date_col(to_date)))
+    # Units sold per customer and course first, so that the catalogue meets fewer rows.
+    per = bought.groupBy("customer_id", "course_id").agg(
+        F.sum("amount_paid").alias("_rev"), F.count(F.lit(1)).alias("_sold"))
+    cost = courses.select("course_id", F.col("cogs_per_sale").alias("_unit_cost"))
+    per = per.join(cost, "course_id", "left").groupBy("customer_id").agg(
+        F.sum("_rev").alias("_rev"), F.sum(F.col("_unit_cost") * F.col("_sold")).alias("_cost_sum"))
+    profit = F.coalesce(F.sum("_rev"), F.lit(0)) - F.coalesce(F.sum("_cost_sum"), F.lit(0))
+    return moves.join(per, "customer_id", "left").groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"), profit.cast(MONEY).alias("profit"))
+
+
 def segment_category_profit(segmentation: DataFrame, purchases: DataFrame, courses: DataFrame) -> DataFrame:
     sold = costed_purchases(purchases.where(F.col("customer_id").isNotNull()), courses, "inner")
     per = (sold.groupBy("customer_id", "course_category")

@@ -130,9 +130,8 @@ def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins:
     days = trend_days(purchases, logins, by)
     return _assemble(rfm_scores(purchases, as_of, by=by), customer_behavior(assessments, by),
                      engagement_stats(logins, by),
-                     session_trend_stats(logins, by, days.logins, has_hot_days=days.hot_logins),
-                     rating_trend_stats(purchases, assessments, by, days.purchases,
-                                        has_hot_days=days.hot_purchases), g, rules)
+                     session_trend_stats(logins, by, days.logins),
+                     rating_trend_stats(purchases, assessments, by, days.purchases), g, rules)
 
 
 def customer_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
@@ -242,9 +241,9 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
                         F.sum("_spent").cast("decimal(22,2)").alias("total_spent")))
 
     days = trend_days(purchases, logins, by, tag_days=tag_days)
-    sessions = session_trend_stats(logins, by, days.logins, untagged=True, has_hot_days=days.hot_logins)
+    sessions = session_trend_stats(logins, by, days.logins, untagged=True)
     ratings = rating_trend_stats(purchases, None, by, days.purchases, rating_sums=assessment_pairs,
-                                 tag_days=tag_days, has_hot_days=days.hot_purchases)
+                                 tag_days=tag_days)
     rfm = rfm_scores(None, F.col(SNAPSHOT), by=by, stats=buyer_stats)
     feats = _assemble(rfm, behavior_from_sums(assessment_pairs, by),
                       engagement_from_pairs(login_pairs, by), sessions, ratings, g, rules)
@@ -263,17 +262,22 @@ def segmentation_history(purchases: DataFrame, assessments: DataFrame, logins: D
     return seg.groupBy("snapshot_date", "segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def segment_migration(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
-                      from_date: str = "2024-06-30", to_date: str = "2024-12-31") -> DataFrame:
-    """Customer counts per (segment at from_date, segment at to_date); 'none' if absent."""
+def segment_moves(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
+                  from_date: str = "2024-06-30", to_date: str = "2024-12-31") -> DataFrame:
+    """Every customer's segment at from_date and at to_date; 'none' if absent."""
     seg = snapshot_segmentation(purchases, assessments, logins, [from_date, to_date])
     src, dst = to_date_col(from_date), to_date_col(to_date)
     per_customer = seg.groupBy("customer_id").agg(
         F.max(F.when(F.col("snapshot_date") == src, F.col("segment"))).alias("from_segment"),
         F.max(F.when(F.col("snapshot_date") == dst, F.col("segment"))).alias("to_segment"))
-    return (per_customer.select(F.coalesce("from_segment", F.lit("none")).alias("from_segment"),
-                                F.coalesce("to_segment", F.lit("none")).alias("to_segment"))
-            .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+    return per_customer.fillna("none", ["from_segment", "to_segment"])
+
+
+def segment_migration(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
+                      from_date: str = "2024-06-30", to_date: str = "2024-12-31") -> DataFrame:
+    """Customer counts per (segment at from_date, segment at to_date)."""
+    moves = segment_moves(purchases, assessments, logins, from_date, to_date)
+    return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def _segmentation_sql() -> str:

@@ -1,38 +1,58 @@
 """Load raw extracts into typed tables, setting aside rows that do not fit.
 
-Each extract is read as delivered and every column is converted to its
-declared type with ``try_cast``. A row is quarantined only when some non-NULL
-value cannot be held in its declared type (or a declared column is missing);
-every other row is written unchanged: NULLs, copies, out-of-range values and
-odd spellings are kept for the validation checks to report. Quarantined rows
-keep their raw text as JSON. Outputs are replaced on every run, never appended.
+Each extract is read as delivered and every column is converted to its declared
+type. A row is quarantined only when some non-NULL value cannot be held in its
+declared type unchanged (49.999 with two places, 2023 as a date), when its number
+of CSV fields differs from the header's, or when a declared column is missing.
+Every other row is written as it is: NULLs, copies, out-of-range values and odd
+spellings are kept for the validation checks to report. Quarantined rows keep
+their raw text: the line of a CSV file, or else JSON. Outputs are replaced on
+every run, never appended.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursepulse import schemas
+from coursepulse.sources.csv_export import READ_OPTIONS, unmarked
+
+_MALFORMED = "_malformed_record"
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        # Every field as text; the declared types are applied below.
-        return (spark.read.option("header", True).option("inferSchema", False)
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("multiLine", True).csv(path))
+        # Every field as text; the declared types are applied below. Records with more or
+        # fewer fields than the header keep their raw line.
+        names = spark.read.options(**READ_OPTIONS).option("inferSchema", False).csv(path).columns
+        fields = T.StructType([T.StructField(c, T.StringType()) for c in [*names, _MALFORMED]])
+        raw = (spark.read.schema(fields).options(**READ_OPTIONS)
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _MALFORMED).csv(path))
+        return raw.select(*[unmarked(c) for c in names], _MALFORMED)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _unchanged(source: Column, converted: Column, kind: T.DataType) -> Column:
+    """Whether a text still says the same after conversion to ``kind``."""
+    if isinstance(kind, T.DecimalType):
+        exact = source.try_cast(T.DecimalType(38, 18))
+        return exact.isNotNull() & (exact == converted)
+    if isinstance(kind, T.DateType):
+        return F.date_format(converted, "yyyy-MM-dd") == F.trim(source)
+    return converted.isNotNull()
+
+
 def split_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined rows with raw_text and reason) of one extract."""
     schema = schemas.TABLES[name]
-    present = set(raw.columns)
+    columns = [c for c in raw.columns if c != _MALFORMED]
+    present = set(columns)
     typed_cols, problems = [], []
     for field in schema.fields:
         if field.name not in present:
@@ -43,10 +63,17 @@ def split_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         converted = source.try_cast(field.dataType) if raw.schema[field.name].dataType != field.dataType \
             else source
         typed_cols.append(converted.alias(field.name))
-        problems.append(F.when(source.isNotNull() & converted.isNull(),
+        kept = converted.isNotNull()
+        if isinstance(raw.schema[field.name].dataType, T.StringType):
+            kept = F.coalesce(_unchanged(source, converted, field.dataType), F.lit(False))
+        problems.append(F.when(source.isNotNull() & ~kept,
                                F.lit(f"{field.name} does not fit {field.dataType.simpleString()}")))
+    raw_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
+    if _MALFORMED in raw.columns:
+        problems = [F.when(F.col(_MALFORMED).isNotNull(), F.lit("the number of fields differs from the header's")),
+                    *[F.when(F.col(_MALFORMED).isNull(), p) for p in problems]]
+        raw_text = F.coalesce(F.col(_MALFORMED), raw_text)
     reason = F.concat_ws("; ", *problems)
-    raw_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns]))
     checked = raw.select(*typed_cols, reason.alias("_reason"), raw_text.alias("raw_text"))
     good = checked.where(F.col("_reason") == "").select(*[f.name for f in schema.fields])
     bad = checked.where(F.col("_reason") != "").select(
@@ -54,10 +81,23 @@ def split_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def _summary(df: DataFrame, prefix: str, content: bool = False) -> DataFrame:
+    measures = [F.count(F.lit(1)).alias(prefix)]
+    if content:
+        nulls = [F.count_if(F.col(c).isNull()) for c in df.columns]
+        texts = [F.coalesce(F.sum(F.length(c)), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+        measures += [reduce(Column.__add__, nulls).alias("null_values"), reduce(Column.__add__, texts).alias("text_length")]
+    return df.agg(*measures).withColumn("_k", F.lit(1))
+
+
 def load_raw_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "parquet",
-                    names=tuple(schemas.TABLES)) -> DataFrame:
+                    names=tuple(schemas.TABLES), content: bool = False) -> DataFrame:
     """Load every extract of ``in_dir`` (``<table>.parquet`` or ``<table>.csv``) into
-    ``out_dir/typed/<table>`` and ``out_dir/quarantine/<table>``; return per-table counts."""
+    ``out_dir/typed/<table>`` and ``out_dir/quarantine/<table>``; return per-table counts.
+
+    ``content`` adds the NULLs and the total text length of the written rows, which
+    a sender can compare with its own. Rows read are those written and quarantined.
+    """
     rows = []
     for name in names:
         raw = read_raw(spark, f"{in_dir.rstrip('/')}/{name}.{fmt}", fmt)
@@ -66,12 +106,12 @@ def load_raw_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "
         quarantine_path = f"{out_dir}/quarantine/{name}"
         good.write.mode("overwrite").parquet(typed_path)
         bad.write.mode("overwrite").parquet(quarantine_path)
-        rows.append(spark.read.parquet(typed_path).agg(F.count(F.lit(1)).alias("rows_written"))
-                    .withColumn("_k", F.lit(1))
-                    .join(spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-                          .withColumn("_k", F.lit(1)), "_k")
-                    .join(raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_k", F.lit(1)), "_k")
-                    .select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_quarantined"))
+        written = _summary(spark.read.parquet(typed_path), "rows_written", content)
+        held = _summary(spark.read.parquet(quarantine_path), "rows_quarantined")
+        extra = ["null_values", "text_length"] if content else []
+        rows.append(written.join(held, "_k").select(
+            F.lit(name).alias("table_name"), (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_read"),
+            "rows_written", "rows_quarantined", *extra))
     return reduce(DataFrame.unionByName, rows)
 
 

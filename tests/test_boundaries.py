@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coursepulse.operators import behavior, halves, measures, profiling, rfm, segments
+from coursepulse import schemas
+from coursepulse.operators import approx, behavior, halves, measures, profiling, rfm, segments
 
 D = dt.date
 
@@ -53,11 +54,7 @@ def test_half_rounds_up_and_unrated_rows(spark):
     assert quality["C1"].avg_completion_rate == Decimal("1.00") and "C2" not in quality
 
 
-@pytest.mark.parametrize("hot_rows", [None, 0])
-def test_session_halves(spark, monkeypatch, hot_rows):
-    if hot_rows is not None:
-        # Send every straddling day through the range-partitioned path.
-        monkeypatch.setattr(halves, "HOT_DAY_ROWS", hot_rows)
+def test_session_halves(spark):
     rows = [("L1", "U1", "C1", D(2024, 1, 1), 40),
             ("L2", "U2", "C1", D(2024, 1, 1), 60), ("L3", "U2", "C1", D(2024, 1, 2), 30),
             ("L4", "U2", "C1", D(2024, 1, 3), 10),
@@ -135,27 +132,35 @@ def test_rank_gaps_and_month_gaps(spark):
     assert quarters["2024-Q1"].returning_customers == 1 and quarters["2024-Q1"].new_customers == 0
 
 
-def test_hot_split_days_match_window_path(spark, monkeypatch):
-    import os
-    from coursepulse.sources.tables import PlatformTables
-    t = PlatformTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    plain = behavior.session_trend_stats(t.logins).collect()
-    monkeypatch.setattr(halves, "HOT_DAY_ROWS", 1)
-    spread = behavior.session_trend_stats(t.logins).collect()
-    def key(r):
-        return r.customer_id
-    assert sorted(plain, key=key) == sorted(spread, key=key)
-
-
-def test_segmentation_hot_day_path_matches(spark, monkeypatch):
-    import os
-    from coursepulse.sources.tables import PlatformTables
-    t = PlatformTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    plain = segments.customer_segmentation(t.purchases, t.assessments, t.logins).collect()
-    # Every straddling day of both trends now counts as oversized.
-    monkeypatch.setattr(halves, "HOT_DAY_ROWS", 0)
-    spread = segments.customer_segmentation(t.purchases, t.assessments, t.logins).collect()
-
-    def key(r):
-        return r.customer_id
-    assert sorted(plain, key=key) == sorted(spread, key=key)
+def test_one_busy_day_spreads_over_tasks(spark):
+    """A day held by one account is ranked in several partitions and still halved exactly."""
+    rows = [(f"L{i:05d}", "U1", "C1", D(2024, 1, 1), i % 7) for i in range(8000)]
+    logins = _logins(spark, rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    days = halves.classify_days(behavior._login_daily(logins, ["customer_id"]), ["customer_id"], "login_date", "_cnt")
+    flagged = halves.flag_split_rows(logins, days, ["customer_id"], "login_date", "login_id")
+    assert flagged.where("_early").agg(F.max("login_id")).first()[0] == "L03999"
+    assert flagged.where("_early").count() == 4000
+    tasks = flagged.select(F.spark_partition_id()).distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+
+
+def test_month_without_known_buyers_counts_as_zero_new_customers(spark):
+    rows = [("P1", None, "C1", D(2024, 1, 5), Decimal("9.00")), ("P2", "U1", "C1", D(2024, 2, 5), Decimal("9.00"))]
+    purchases = spark.createDataFrame(rows, schemas.TABLES["purchases"])
+    courses = spark.createDataFrame([], schemas.TABLES["courses"])
+    months = {r.month: r for r in measures.kpis_by_month(purchases, courses).collect()}
+    assert months[D(2024, 1, 1)].prev_new_customers is None
+    assert (months[D(2024, 2, 1)].prev_new_customers, months[D(2024, 2, 1)].new_customers) == (0, 1)
+    buyers = approx.approx_distinct_buyers_by_month(purchases).collect()
+    assert [(r.month, r.purchases, r.approx_buyers) for r in buyers] == [(D(2024, 2, 1), 1, 1)]
+
+
+def test_monetary_scores_count_customers_without_amount(spark):
+    """With a tenth of the customers lacking any amount, few scores leave the exact tiles."""
+    rows = [(f"P{i}", f"U{i:04d}", "C1", D(2024, 1, 5), None if i % 10 == 0 else Decimal(i)) for i in range(3000)]
+    purchases = spark.createDataFrame(rows, schemas.TABLES["purchases"])
+    got = {r.customer_id: r.monetary_score for r in approx.approx_monetary_scores(purchases).collect()}
+    exact = {r.customer_id: r.monetary_score for r in rfm.monetary_scores(purchases).collect()}
+    assert sum(got[c] != exact[c] for c in exact) <= 0.02 * len(exact)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coursepulse import jobs
 from coursepulse.operators import lifetime, segments
 from coursepulse.sources.tables import PlatformTables
-from oracle import data_dir
+from oracle import data_dir, run_duckdb
 
 
 def _segmentation_as_of(t, d):
@@ -163,3 +163,14 @@ def test_snapshot_rows_equal_separate_runs_on_odd_rows(spark):
     for d in dates:
         one = snap.where(F.col("snapshot_date") == F.lit(d).cast("date")).drop("snapshot_date")
         compare(one, _segmentation_as_of(t, d).toPandas(), ["customer_id"])
+
+
+def test_transition_profit_adds_up(spark):
+    folder = data_dir("odd")
+    got = {(r.from_segment, r.to_segment): r for r in jobs.segment_transition_profit(spark, folder).collect()}
+    moves = {(r.from_segment, r.to_segment): r.customers for r in jobs.segment_migration(spark, folder).collect()}
+    assert {k: r.customers for k, r in got.items()} == moves
+    total = run_duckdb("""
+        SELECT sum(amount_paid) - sum(cogs_per_sale) AS profit FROM purchases LEFT JOIN courses USING (course_id)
+        WHERE customer_id IS NOT NULL AND purchase_date <= DATE '2024-12-31'""", folder).profit[0]
+    assert abs(float(sum(r.profit for r in got.values())) - float(total)) < 0.005

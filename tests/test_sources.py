@@ -66,6 +66,44 @@ def test_csv_round_trip_keeps_nulls_decimals_and_spaces(spark):
     assert '"Say ""hi""","0.00",,,' in text
 
 
+def test_csv_round_trip_of_awkward_text(spark):
+    # Made-up values: separators, quotes, line breaks, spaces, empty text and NULL in one column.
+    values = ["a,b", 'say "x"', "two\nlines", "cr\r\nlf", " spaced ", "", None, '"', "plain", "é,", "n/a"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "name string, n int")
+    for quote_all in (True, False):
+        path = tempfile.mkdtemp(prefix="csv-") + "/out"
+        export_csv(df, path, quote_all)
+        back = read_exported_csv(spark, path, df.schema)
+        assert {r.n: r.name for r in back.collect()} == dict(enumerate(values))
+
+
+def test_csv_load_holds_back_what_would_change(spark):
+    src = tempfile.mkdtemp(prefix="raw-exact-")
+    # Made-up rows: a rounded amount, a partial date, too many fields, too few, and an intact quoted one.
+    lines = ["purchase_id,customer_id,course_id,purchase_date,amount_paid", "P1,U1,C1,2023-01-05,49.999",
+             "P2,U1,C1,2023,10.00", "P3,U1,C1,2023-01-05,10.00,7,8", "P4,U1",
+             'P5,"U ""5"", x",C1,2023-01-05,1.5']
+    with open(f"{src}/purchases.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = tempfile.mkdtemp(prefix="load-exact-")
+    row = load_raw_tables(spark, src, out, fmt="csv", names=["purchases"], content=True).collect()[0]
+    assert (row.rows_read, row.rows_written, row.rows_quarantined, row.null_values) == (5, 1, 4, 0)
+    kept = spark.read.parquet(f"{out}/typed/purchases").collect()
+    assert [(r.customer_id, r.amount_paid) for r in kept] == [('U "5", x', Decimal("1.50"))]
+    held = {r.raw_text for r in spark.read.parquet(f"{out}/quarantine/purchases").collect()}
+    assert {lines[3], lines[4]} <= held
+
+
+def test_exported_tables_read_back(spark):
+    folder, out = data_dir("odd"), tempfile.mkdtemp(prefix="tables-")
+    counts = {r.table_name: r for r in jobs.export_tables_csv(spark, folder, out).collect()}
+    for name, schema in schemas.TABLES.items():
+        table = read_table(spark, folder, name)
+        back = read_exported_csv(spark, f"{out}/{name}.csv", schema)
+        assert counts[name].rows_written == table.count() == back.count()
+        assert back.exceptAll(table).count() == 0
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     folder = data_dir("odd")
     extract = read_table(spark, folder, "purchases")

@@ -86,3 +86,14 @@ def test_quarantine_stream(spark):
     folder = data_dir("odd")
     got = jobs.login_quarantine_stream(spark, folder, tempfile.mkdtemp(prefix="q-"))
     compare(got, run_duckdb(records.LOGIN_QUARANTINE_SQL, folder), ["login_id"])
+
+
+def test_streams_read_tables_of_several_files(spark):
+    """Tables stored as folders of part files give the streams the same records."""
+    folder, parts = data_dir("odd"), tempfile.mkdtemp(prefix="parts-")
+    for name in schemas.TABLES:
+        read_table(spark, folder, name).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    got = jobs.login_activity_stream(spark, parts, tempfile.mkdtemp(prefix="la-"))
+    compare(got, run_duckdb(measures.MONTHLY_LOGIN_ACTIVITY_SQL, folder), ["month"])
+    once = jobs.dedupe_logins_stream(spark, parts, tempfile.mkdtemp(prefix="dd-"))
+    assert once.count() == read_table(spark, folder, "logins").select("login_id").distinct().count()
