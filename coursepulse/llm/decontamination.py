@@ -135,6 +135,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
         F.lit(None).cast("array<array<bigint>>").alias("hit"), F.lit(None).cast("array<bigint>").alias("items"))
     for part in range(parts):
         own = windows.where(F.pmod(F.xxhash64("hash"), F.lit(parts)) == part).collect()
-        found = found.mapInArrow(_scan(spark.sparkContext.broadcast(_Windows(own)), length), kind)
-    return found.drop("text").mapInArrow(
-        _summary, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
+        scan = _scan(spark.sparkContext.broadcast(_Windows(own)), length)
+        if part < parts - 1:
+            found = found.mapInArrow(scan, kind)
+    # The last scan also sums up, which spares every task a second Python process.
+    return found.mapInArrow(
+        lambda source: _summary(scan(source)),
+        "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")

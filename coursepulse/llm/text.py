@@ -51,6 +51,14 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
+                  max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that what is made from their texts stays small at any time."""
+    for batch in batches:
+        for row, end, _, _ in blocks(batch.column(column), max_bytes):
+            yield batch.slice(row, end - row)
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True bytes; a run never crosses from one text into the next."""
     before = np.zeros(len(inside) + 1, dtype=bool)

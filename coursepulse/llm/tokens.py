@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from coursepulse.llm.text import blocks
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 #: Two white-space characters of any kind in a row, or one at either end of the text.
 IRREGULAR_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|^[\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$|[\x0b\x1c-\x1f\x{85}\x{a0}]"
 
@@ -65,7 +65,7 @@ class WordEncoder:
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids, each text's followed by ``end_id``, and the offsets of the texts in them."""
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for row, end, data, offsets in blocks(column, 4 << 20):
+        for row, end, data, offsets in blocks(column, 2 << 20):
             part, counts = self._encode_block(column.slice(row, end - row), data, offsets, end_id)
             ids.append(part)
             lengths.append(counts)
