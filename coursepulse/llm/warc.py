@@ -178,15 +178,18 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     full payload, for a revisit as its record states them.
     """
     main = F.col("type").isin("response", "revisit")
-    response = F.struct(
+    # The payload is gathered by itself, so that only readers who select it shuffle it.
+    summary = F.struct(
         F.col("type"),
         F.when(F.col("type") == "response", F.length("payload")).otherwise(
             F.col("fields")["content-length"].cast("long")).cast("long").alias("payload_bytes"),
         F.when(F.col("type") == "response", F.sha1("payload")).otherwise(
             F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
-        F.col("uri"), F.col("payload"))
+        F.col("uri"))
     return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
-        _first(main, response).alias("response"),
+        _first(main, summary).alias("summary"),
+        _first(main, F.col("payload")).alias("payload"),
         _first(F.col("type") == "request", F.struct("record_id", "uri")).alias("request"),
         _first(F.col("type") == "metadata", F.struct("record_id", "fields")).alias("metadata"),
-    ).where(F.col("response").isNotNull())
+    ).where(F.col("summary").isNotNull()).select(
+        "capture_id", F.struct("summary.*", "payload").alias("response"), "request", "metadata")
