@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import month_start
@@ -101,24 +101,19 @@ def _misra_gries(counts: dict, k: int) -> dict:
 
 
 def heavy_hitter_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of ``column`` with at most k counters, plus
-    one row (``is_total``) holding the number of rows the task read."""
+    """Per task, a Misra-Gries summary of ``column`` with at most k counters."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             col = batch[column].dropna()
             for key, c in col.value_counts().items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _misra_gries(counts, k)
-        keys = list(counts.keys()) + [None]
-        yield pd.DataFrame({"key": pd.Series(keys, dtype=object),
-                            "count": pd.Series(list(counts.values()) + [rows], dtype="int64"),
-                            "is_total": [False] * len(counts) + [True]})
+        yield pd.DataFrame({"key": pd.Series(list(counts.keys()), dtype=object),
+                            "count": pd.Series(list(counts.values()), dtype="int64")})
 
-    return values.select(column).mapInPandas(summarize, "key string, count long, is_total boolean")
+    return values.select(column).mapInPandas(summarize, "key string, count long")
 
 
 def approx_heavy_login_customers(logins: DataFrame, share: float = 0.005,
@@ -127,16 +122,13 @@ def approx_heavy_login_customers(logins: DataFrame, share: float = 0.005,
 
     Counters per task: k = ceil(1 / error). Estimates are low by at most
     error x N, so every customer at or above share x N is reported, and none
-    below (share - error) x N. The row total N comes from the same pass.
+    below (share - error) x N. The row total N is a count that reads no column.
     """
     k = math.ceil(1 / error)
     merged = (heavy_hitter_summaries(logins, "customer_id", k)
-              .groupBy("is_total", "key").agg(F.sum("count").alias("sessions")))
-    # The merged summaries hold at most (tasks x k) rows: the total is a window over them.
-    total = F.sum(F.when(F.col("is_total"), F.col("sessions"))).over(Window.partitionBy())
-    with_total = merged.select("*", total.alias("_n"))
-    return (with_total.where(~F.col("is_total")
-                             & (F.col("sessions") >= (F.lit(share) - F.lit(error)) * F.col("_n")))
+              .groupBy("key").agg(F.sum("count").alias("sessions")))
+    total = logins.agg(F.count(F.lit(1))).scalar()
+    return (merged.where(F.col("sessions") >= (F.lit(share) - F.lit(error)) * total)
             .select(F.col("key").alias("customer_id"), F.col("sessions").cast("long")))
 
 

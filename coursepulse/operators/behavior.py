@@ -69,14 +69,17 @@ def engagement_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The mean of ratios over a customer's sessions equals, course by course,
     (the customer's minutes in the course) x (course session count) / (course
-    minutes), so logins are summed per (customer, course) once and the course
-    means come from the same small table.
+    minutes). Logins are summed per (customer, course) once; the course figures
+    are summed straight per course, which shuffles a few rows per task.
     """
-    uc = (logins.where(F.col("course_id").isNotNull())
+    of_course = logins.where(F.col("course_id").isNotNull())
+    uc = (of_course.where(F.col("customer_id").isNotNull())
           .groupBy(*by, "customer_id", "course_id")
           .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
                F.count(F.lit(1)).alias("_t")))
-    return engagement_from_pairs(uc, by)
+    course = of_course.groupBy(*by, "course_id").agg(
+        F.sum("login_duration").alias("_cs"), F.count("login_duration").alias("_ck"))
+    return _engagement(uc, course, by)
 
 
 def engagement_from_pairs(uc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,8 +87,12 @@ def engagement_from_pairs(uc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sessions) and ``_t`` (sessions), NULL customers included for the course means."""
     course = (uc.groupBy(*by, "course_id")
               .agg(F.sum("_s").alias("_cs"), F.sum("_k").alias("_ck")))
+    return _engagement(uc.where(F.col("customer_id").isNotNull()), course, by)
+
+
+def _engagement(uc: DataFrame, course: DataFrame, by: Sequence[str]) -> DataFrame:
     valid_course = F.col("_cs").isNotNull() & (F.col("_cs") != 0)
-    per_course = uc.where(F.col("customer_id").isNotNull()).join(course, [*by, "course_id"], "inner")
+    per_course = uc.join(course, [*by, "course_id"], "inner")
     term = F.when(valid_course, F.col("_s").cast("double") * F.col("_ck") / F.col("_cs"))
     counted = F.when(valid_course, F.col("_k")).otherwise(F.lit(0))
     agg = per_course.groupBy(*by, "customer_id").agg(

@@ -366,9 +366,7 @@ def customer_segments_page(segmentation: DataFrame, purchases: DataFrame, course
         F.avg("late_avg_duration").alias("avg_session_duration"),
         ratio(F.sum("_logins"), F.nullif(F.count("_logins"), F.lit(0))).alias("logins_per_user"))
     minutes = logins.agg(F.sum("login_duration").alias("_m"), F.count_distinct("login_id").alias("_ids"))
-    people = (logins.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_people")))
+    people = visits.agg(F.sum("_logins").alias("_rows"), F.count(F.lit(1)).alias("_people"))
     platform = _one_row(minutes).join(_one_row(people), "_k", "inner").select(
         "_k", ratio(F.col("_m"), F.nullif(F.col("_ids"), F.lit(0))).alias("platform_session_duration"),
         ratio(F.col("_rows"), F.nullif(F.col("_people"), F.lit(0))).alias("platform_logins_per_user"))

@@ -1,9 +1,9 @@
 """The nightly refresh: load, validate, segment, summarise and export, restartably.
 
-Stages run in order and each writes its output before the next starts. A stage
-is complete once its output folder holds Spark's ``_SUCCESS`` marker; a
-restarted run skips completed stages and rewrites (never appends to) the output
-of a stage that stopped half way. Later stages read the typed tables written by
+Stages run in order and each writes its output before the next starts, then notes
+what it was made from: the input files and, from the segmentation on, the as-of
+date. A restarted run skips stages whose note still holds and rewrites (never
+appends to) all others, so changed inputs or another date never return old results. Later stages read the typed tables written by
 the load stage, so every stage of one run sees the same inputs. Validation
 findings are kept with the run and do not stop later stages.
 """
@@ -20,15 +20,31 @@ from coursepulse.operators import segments, validation
 from coursepulse.operators.rfm import DEFAULT_AS_OF
 from coursepulse.sources.csv_export import export_csv, read_exported_csv
 from coursepulse.sources.raw_load import load_raw_tables
+from coursepulse.sources.tables import table_path
 
 STAGES = ["load_raw_tables", "validation_report", "customer_segmentation",
           "segment_distribution", "export_result_csv"]
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _input_state(spark: SparkSession, in_dir: str) -> str:
+    """A short text that changes when an input file is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(in_dir, name) for name in schemas.TABLES])
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    count, total = files.agg(F.count("file"), F.sum("file")).first()
+    return f"{in_dir} {count} {total}"
+
+
+def _done(spark: SparkSession, note_path: str, made_from: str) -> bool:
+    """Whether the stage's note exists, is whole and names the same inputs."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{note_path}/_SUCCESS")
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return False
+    return [row.value for row in spark.read.text(note_path).collect()] == [made_from]
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    spark.range(1).select(F.lit(text).alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
 def _typed(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
@@ -76,15 +92,21 @@ def nightly_refresh(spark: SparkSession, in_dir: str, run_dir: str, as_of: str =
     steps: dict[str, Callable[[], DataFrame]] = {
         "load_raw_tables": load, "validation_report": report, "customer_segmentation": segmentation,
         "segment_distribution": distribution, "export_result_csv": exports}
+    inputs = _input_state(spark, in_dir)
+    finished = []
     for stage in STAGES:
-        out = f"{run_dir}/{stage}"
-        if not _done(spark, out):
-            steps[stage]().write.mode("overwrite").parquet(out)
+        note = f"{run_dir}/made_from/{stage}"
+        made_from = inputs if stage in ("load_raw_tables", "validation_report") else f"{inputs} {as_of}"
+        if not _done(spark, note, made_from):
+            _write_note(spark, note, "unfinished")  # an older note must not vouch for a half-written output
+            steps[stage]().write.mode("overwrite").parquet(f"{run_dir}/{stage}")
+            _write_note(spark, note, made_from)
+        finished.append(stage)
         if stage == stop_after:
             break
     rows = [spark.read.parquet(f"{run_dir}/{s}").agg(F.count(F.lit(1)).alias("rows_out"))
             .select(F.lit(s).alias("stage"), F.lit(i).alias("_order"), "rows_out")
-            for i, s in enumerate(STAGES) if _done(spark, f"{run_dir}/{s}")]
+            for i, s in enumerate(finished)]
     summary = rows[0]
     for r in rows[1:]:
         summary = summary.unionByName(r)

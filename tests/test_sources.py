@@ -146,6 +146,17 @@ def test_nightly_refresh_restart_matches_uninterrupted(spark):
     assert counts["customer_segmentation"] == seg_a.count()
 
 
+def test_nightly_refresh_recomputes_for_another_date(spark):
+    folder, run = data_dir("sf0.001"), tempfile.mkdtemp(prefix="nightly-date-")
+    nightly.nightly_refresh(spark, folder, run, stop_after="customer_segmentation")
+    loaded = spark.read.parquet(f"{run}/load_raw_tables").inputFiles()
+    nightly.nightly_refresh(spark, folder, run, as_of="2023-06-30", stop_after="customer_segmentation")
+    got = spark.read.parquet(f"{run}/customer_segmentation")
+    expected = jobs.segmentation_frame(spark, folder, "2023-06-30")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{run}/load_raw_tables").inputFiles() == loaded  # same inputs: kept
+
+
 def test_export_result_csv_counts(spark):
     folder = data_dir("sf0.001")
     got = {r.table_name: r.rows_written for r in jobs.export_result_csv(spark, folder).collect()}
