@@ -33,7 +33,7 @@ SLICE_BITS = 14
 BROADCAST_IDS = 500_000
 #: Cost of scanning one inverted list, in enumerated subsets.
 LIST_COST = 16
-PARITY_WORDS = 8
+PARITY_BITS = 512
 
 
 def drops(size: int, percent: int) -> int:
@@ -120,17 +120,28 @@ def _light_keys(own: np.ndarray, percent: int) -> list[int]:
             for left in combinations(values, k)]
 
 
-def parities(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """512 bits per set, each whether an odd number of its members fall on it.
+def most_different(n: Column | int, other: Column | int, percent: int) -> Column | float:
+    """The most members in which two linked sets of these sizes can differ."""
+    return (n + other) * (100 - percent) / (100 + percent)
+
+
+def parity(own: np.ndarray, percent: int) -> bytes:
+    """A bit for every value of the lowest hash bits, set if an odd number of members has it.
 
     Two sets differ in at least as many members as their parities differ in bits.
+    Unrelated sets differ in about half of the bits, so there are four times as many
+    bits as linked sets can have differences, or a power of two above that.
     """
-    word, bit = (grams >> np.uint64(6)) & np.uint64(7), np.uint64(1) << (grams & np.uint64(63))
-    out = np.zeros((len(edges) - 1, PARITY_WORDS), dtype=np.uint64)
-    for w in range(PARITY_WORDS):
-        passed = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(word == w, bit, np.uint64(0)))])
-        out[:, w] = passed[edges[1:]] ^ passed[edges[:-1]]
-    return out
+    bits = max(PARITY_BITS, 1 << int(4 * most_different(len(own), len(own), percent)).bit_length())
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many bits two parities differ, the longer one folded to the length of the shorter."""
+    length = min(len(x), len(y))
+    folded = [np.bitwise_xor.reduce(side.reshape(-1, length), axis=0) for side in (x, y)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
 
 
 def _signatures(shared, words: int, percent: int):
@@ -139,7 +150,7 @@ def _signatures(shared, words: int, percent: int):
         frequency, light = shared.value, boundary(percent)
         least_heavy = -(-light * percent // 100)  # may link to a heavy set
         for batch in source:
-            size, prints, parity, lists, keys = [], [], [], [], []
+            size, prints, odd, lists, keys = [], [], [], [], []
             for _, _, data, offsets in blocks(batch.column("text")):
                 grams, edges = shingle_sets(data, offsets, words)
                 counts = frequency[grams >> np.uint64(64 - SKETCH_BITS)]
@@ -147,7 +158,6 @@ def _signatures(shared, words: int, percent: int):
                 sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([grams, mixed], axis=1, dtype=np.uint64)], 1)
                 both = (sums[:, edges[1:]] - sums[:, edges[:-1]]).T
                 prints += [p.tobytes() for p in both]
-                parity += parities(grams, edges).view(np.int64).tolist()
                 for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                     own, found = grams[a:b], []
                     if b - a >= least_heavy:
@@ -157,10 +167,11 @@ def _signatures(shared, words: int, percent: int):
                     if 0 < b - a < light:
                         found = found + [k - (k >> 63 << 64) for k in _light_keys(own, percent)]
                     size.append(b - a)
+                    odd.append(parity(own, percent))
                     keys.append(found)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n": pa.array(size, pa.int64()), "print": pa.array(prints, pa.binary()),
-                "parity": pa.array(parity, pa.list_(pa.int64())), "lists": pa.array(lists, pa.int32()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                "parity": pa.array(odd, pa.binary()), "lists": pa.array(lists, pa.int32()), "keys": pa.array(keys, pa.list_(pa.int64()))})
     return sign
 
 
@@ -220,13 +231,21 @@ def _compare(percent: int):
     return compare
 
 
+def _alike(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in source:
+        sides = zip(batch.column("p_a"), batch.column("p_b"), batch.column("most").to_pylist())
+        keep = [differing_bits(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) <= most
+                for x, y, most in sides]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Leave out pairs whose parities alone show that the sets differ too much."""
     sides = {side: signed.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"p_{side}"))
              for side in ("a", "b")}
-    differing = sum((F.bit_count(F.col("p_a")[w].bitwiseXOR(F.col("p_b")[w])) for w in range(PARITY_WORDS)), F.lit(0))
-    return pairs.join(sides["a"], "a").join(sides["b"], "b").where(
-        F.lit(100 + percent) * differing <= F.lit(100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+    most = most_different(F.col("n_a"), F.col("n_b"), percent) + F.lit(1e-6)
+    return pairs.join(sides["a"], "a").join(sides["b"], "b").select("a", "b", "p_a", "p_b", most.alias("most")).mapInArrow(
+        _alike, "a long, b long").distinct()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -254,7 +273,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = spark.sparkContext.broadcast(rarity(docs, words))
     docs.mapInArrow(
         _signatures(shared, words, percent),
-        "doc_id long, n long, print binary, parity array<long>, lists int, keys array<long>").write.parquet(f"{path}/signatures")
+        "doc_id long, n long, print binary, parity binary, lists int, keys array<long>").write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
     classes = signed.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("class"))
 
