@@ -8,6 +8,8 @@ given, and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import (approx, behavior, clustering, integrity, lifetime, measures, profiling,
@@ -312,6 +314,14 @@ def kpis_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.kpis_by_course(t.purchases, t.courses, t.assessments)
 
 
+def measures_by_grouping(spark: SparkSession, data_dir: str,
+                         by: Sequence[str] = ("segment", "course_category")) -> DataFrame:
+    """All money, buyer, rating and completion measures by any mix of month, quarter, course, category and segment."""
+    t = _tables(spark, data_dir)
+    segmentation = segmentation_frame(spark, data_dir) if "segment" in by else None
+    return measures.measures_by(by, t.purchases, t.courses, t.assessments, segmentation)
+
+
 def new_vs_returning_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, one-time versus repeat buyers and their shares."""
     return measures.new_vs_returning_by_quarter(_tables(spark, data_dir).purchases)

@@ -12,15 +12,18 @@ the period: a returning buyer has more than one purchase row within it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.dates import month_start, quarter_label, to_date_col
-from coursepulse.functions.numeric import ratio
+from coursepulse.functions.numeric import exact_mean, ratio
 
 GROWTH = 1.1
 MONEY = "decimal(22,2)"
+#: Columns that ``measures_by`` can group by, alone or combined.
+GROUPINGS = ("month", "quarter", "course_id", "course_category", "segment")
 
 
 def costed_purchases(purchases: DataFrame, courses: DataFrame, how: str = "left") -> DataFrame:
@@ -300,6 +303,50 @@ def cohort_repeat_by_join_quarter(customers: DataFrame, purchases: DataFrame) ->
                       ratio(F.col("buyers"), F.col("cohort_size")).alias("buyer_share"))
 
 
+# -------------------------------------------------------------- any grouping
+
+def _grouped_rows(rows: DataFrame, date: str, by: Sequence[str], segmentation: DataFrame | None) -> DataFrame:
+    """``rows`` with the grouping columns asked for, without rows that lack one of them."""
+    if "month" in by:
+        rows = rows.withColumn("month", month_start(F.col(date)))
+    if "quarter" in by:
+        rows = rows.withColumn("quarter", quarter_label(F.col(date)))
+    if "segment" in by:
+        rows = rows.join(segmentation.select("customer_id", "segment"), "customer_id")
+    return rows.dropna(subset=list(by)) if by else rows
+
+
+def measures_by(by: Sequence[str], purchases: DataFrame, courses: DataFrame, assessments: DataFrame,
+                segmentation: DataFrame | None = None) -> DataFrame:
+    """Money, buyer, rating and completion measures by any mix of ``GROUPINGS``, or overall.
+
+    Purchases count in the period of their date, assessments in that of their
+    completion. Rows without a value for a grouping are left out. The completion
+    rate is the mean over customers of their means within the group, rounded to
+    two places; the miscompletion rate is what it lacks to 1. ``segmentation`` is
+    needed only to group by segment.
+    """
+    if unknown := set(by) - set(GROUPINGS):
+        raise ValueError(f"cannot group by {sorted(unknown)}; choose from {GROUPINGS}")
+    sold = _grouped_rows(costed_purchases(purchases, courses), "purchase_date", by, segmentation)
+    money = sold.groupBy(*by).agg(*money_aggs()).select("*", *profit_cols())
+    if "course_category" in by:
+        assessments = assessments.join(courses.select("course_id", "course_category"), "course_id")
+    learners = _grouped_rows(assessments, "completion_date", by, segmentation).groupBy(*by, "customer_id").agg(
+        F.sum("rating").alias("_rating"), F.count("rating").alias("_ratings"),
+        exact_mean(F.sum("completion_rate"), F.count("completion_rate"), 2, "decimal(3,2)").alias("_completion"))
+    completion = F.avg(F.when(F.col("customer_id").isNotNull(), F.col("_completion").cast("double")))
+    learning = learners.groupBy(*by).agg(
+        ratio(F.sum("_rating"), F.sum("_ratings")).alias("average_rating"),
+        completion.alias("avg_completion_rate"), (1 - completion).alias("avg_miscompletion_rate"))
+
+    # Each part has one row per group, so the largest value of a column is its only one.
+    parts = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [money, buyer_counts(sold, by), learning])
+    amounts = ["revenue", "cost", "profit", "purchases", "buyers", "returning_customers", "new_customers"]
+    rest = ["profit_margin", "repeat_purchase_rate", "average_rating", "avg_completion_rate", "avg_miscompletion_rate"]
+    return parts.groupBy(*by).agg(*[F.max(c).alias(c) for c in amounts + rest]).fillna(0, amounts)
+
+
 # --------------------------------------------------------------- per segment
 
 def _customer_money(purchases: DataFrame, courses: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

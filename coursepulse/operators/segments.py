@@ -380,6 +380,37 @@ SELECT *, CAST(profit AS DOUBLE) / NULLIF(CAST(sum(profit) OVER (PARTITION BY se
 FROM x
 """
 
+MEASURES_BY_SEGMENT_AND_CATEGORY_SQL = f"""
+WITH {_SEG}, sold AS (
+    SELECT s.segment, c.course_category, p.customer_id, p.amount_paid, c.cogs_per_sale
+    FROM purchases p JOIN seg s ON p.customer_id = s.customer_id JOIN courses c ON p.course_id = c.course_id
+    WHERE c.course_category IS NOT NULL
+), money AS (
+    SELECT segment, course_category, CAST(coalesce(sum(amount_paid), 0) AS DECIMAL(22,2)) AS revenue,
+           CAST(coalesce(sum(cogs_per_sale), 0) AS DECIMAL(22,2)) AS cost, count(*) AS purchases
+    FROM sold GROUP BY 1, 2
+), buyers AS (
+    SELECT segment, course_category, count(*) AS buyers, count(*) FILTER (WHERE n > 1) AS returning_customers,
+           count(*) FILTER (WHERE n = 1) AS new_customers
+    FROM (SELECT segment, course_category, customer_id, count(*) AS n FROM sold GROUP BY 1, 2, 3) GROUP BY 1, 2
+), learners AS (
+    SELECT s.segment, c.course_category, a.customer_id, sum(a.rating) AS r, count(a.rating) AS n,
+           floor(CAST(sum(a.completion_rate) AS DOUBLE) / count(a.completion_rate) * 100 + 0.5 + 1e-9) / 100 AS done
+    FROM assessments a JOIN seg s ON a.customer_id = s.customer_id JOIN courses c ON a.course_id = c.course_id
+    WHERE c.course_category IS NOT NULL GROUP BY 1, 2, 3
+), learning AS (
+    SELECT segment, course_category, CAST(sum(r) AS DOUBLE) / NULLIF(sum(n), 0) AS average_rating, avg(done) AS done
+    FROM learners GROUP BY 1, 2
+)
+SELECT segment, course_category, coalesce(revenue, 0) AS revenue, coalesce(cost, 0) AS cost,
+       coalesce(revenue - cost, 0) AS profit, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers,
+       coalesce(returning_customers, 0) AS returning_customers, coalesce(new_customers, 0) AS new_customers,
+       CAST(revenue - cost AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS profit_margin,
+       NULLIF(returning_customers, 0) / buyers AS repeat_purchase_rate,
+       average_rating, done AS avg_completion_rate, 1 - done AS avg_miscompletion_rate
+FROM money FULL JOIN buyers USING (segment, course_category) FULL JOIN learning USING (segment, course_category)
+"""
+
 CUSTOMER_SEGMENTS_PAGE_SQL = f"""
 WITH {_SEG},
 money AS (

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coursepulse import schemas
+from coursepulse import jobs, schemas
 from coursepulse.operators import approx, behavior, halves, measures, profiling, rfm, segments
+from oracle import data_dir
 
 D = dt.date
 
@@ -164,3 +165,17 @@ def test_monetary_scores_count_customers_without_amount(spark):
     got = {r.customer_id: r.monetary_score for r in approx.approx_monetary_scores(purchases).collect()}
     exact = {r.customer_id: r.monetary_score for r in rfm.monetary_scores(purchases).collect()}
     assert sum(got[c] != exact[c] for c in exact) <= 0.02 * len(exact)
+
+
+def test_measures_by_other_groupings_agree(spark):
+    folder = data_dir("sf0.001")
+    total = jobs.measures_by_grouping(spark, folder, by=()).first()
+    kpis = jobs.executive_kpis(spark, folder).first()
+    assert (total.revenue, total.profit, total.purchases) == (kpis.total_revenue, kpis.total_profit, kpis.total_purchases)
+    assert total.avg_completion_rate + total.avg_miscompletion_rate == pytest.approx(1)
+    grouped = {r.month: r for r in jobs.measures_by_grouping(spark, folder, by=("month",)).collect()}
+    for row in jobs.kpis_by_month(spark, folder).collect():
+        for name in ("revenue", "profit", "buyers", "new_customers", "repeat_purchase_rate"):
+            assert grouped[row.month][name] == row[name]
+    with pytest.raises(ValueError, match="cannot group"):
+        jobs.measures_by_grouping(spark, folder, by=("city",))
