@@ -10,6 +10,8 @@ are repeated. Only runs that share an anchor but differ around it, as at the
 edges of a copied passage, are compared byte by byte. Their suffixes are put in
 order, and the previous and next smaller position in that order tell whether a
 string has an earlier match (the longest-previous-factor array, cut at ``length``).
+That order is made in memory. Where a passage is so frequent that its surroundings
+do not fit, every string around it is grouped by all its bytes instead.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from coursepulse.session import work_dir
 LENGTH = 100
 GRAM = 32
 CHUNK_BYTES = 2 << 20
+CROWD_BYTES = 4 << 20  # putting surroundings in order takes about a hundred times their size
 _PLACE = np.uint64(31)  # bits for a position beside the hash that picks the anchor
 
 
@@ -222,6 +225,21 @@ def _match(length: int):
     return match
 
 
+def split_crowded(around: DataFrame, length: int, crowd_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """(surroundings whose key has at most ``crowd_bytes`` of them, the single strings of all others)."""
+    crowded = around.groupBy("key").agg(F.sum(F.length("said")).alias("size")).where(F.col("size") > crowd_bytes)
+    strings = around.join(crowded, "key", "left_semi").select("doc_id", "at", F.posexplode(F.expr(
+        f"transform(sequence(0, length(said) - {length}), i -> substring(said, i + 1, {length}))")).alias("shift", "said"))
+    return (around.join(crowded, "key", "left_anti").select(around.columns),
+            strings.select("doc_id", (F.col("at") + F.col("shift")).alias("at"), "said"))
+
+
+def later_strings(strings: DataFrame) -> DataFrame:
+    """All places of equal strings but the first, however many there are of one."""
+    first = strings.groupBy("said").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("first.*")
+    return strings.join(first, ["doc_id", "at"], "left_anti").select("doc_id", "at", F.lit(1).alias("n"))
+
+
 def _remove(length: int):
     def remove(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -245,7 +263,8 @@ def _remove(length: int):
     return remove
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
+                   crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """doc_id, n_bytes, ``removed`` spans [start, end) and the ``kept`` bytes of every document.
 
     A byte goes when a string of ``length`` bytes around it also starts earlier: in
@@ -264,11 +283,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     found = spark.read.parquet(path)
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    unsure = found.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
-    around = texts.join(unsure, "doc_id").mapInArrow(
-        _surroundings(length, gram), "key binary, doc_id long, at int, said binary")
+    unsure = found.where("NOT whole")
+
+    def surroundings(runs: DataFrame) -> DataFrame:
+        runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
+        return texts.join(runs, "doc_id").mapInArrow(
+            _surroundings(length, gram), "key binary, doc_id long, at int, said binary")
+
+    # A key holds its anchor, so only an anchor with many runs can have a crowded key.
+    busy = unsure.groupBy("anchor").agg(F.sum(F.col("n") + 2 * length).alias("size")).where(F.col("size") > crowd_bytes)
+    if busy.isEmpty():
+        around, later = surroundings(unsure), None
+    else:
+        path = work_dir(spark, "repeats-busy")
+        surroundings(unsure.join(busy, "anchor", "left_semi")).write.parquet(path)
+        around, strings = split_crowded(spark.read.parquet(path), length, crowd_bytes)
+        around = around.union(surroundings(unsure.join(busy, "anchor", "left_anti")))
+        later = later_strings(strings)
     matched = around.repartition("key").sortWithinPartitions("key").mapInArrow(
         _match(length), "doc_id long, at int, n int")
+    if later is not None:
+        matched = matched.union(later)
     repeated = found.where("whole").select("doc_id", "at", F.col("n").cast("int")).union(matched)
     repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
     return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(

@@ -237,6 +237,28 @@ def test_repeats_keep_the_first_place(docs, texts, length, gram):
         assert len(found[i][1]) == sum(k in gone and k - 1 not in gone for k in range(len(data)))
 
 
+def test_repeats_around_a_frequent_passage(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=140))
+    ends = ["".join(rng.choices("abcdefgh ", k=90)) for _ in range(40)]
+    rows = [(i, rng.choice(ends) + passage + rng.choice(ends)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = collected(repeats.remove_repeats(docs, crowd_bytes=5_000), "kept")
+    seen = set()
+    for i, text in rows:
+        starts = range(len(text) - 99)
+        gone = {k + j for k in starts if text[k:k + 100] in seen for j in range(100)}
+        seen.update(text[k:k + 100] for k in starts)
+        assert found[i].decode() == "".join(c for k, c in enumerate(text) if k not in gone), i
+
+    around = spark.createDataFrame(
+        [(b"often", i, 7, text[:110].encode()) for i, text in rows] + [(b"rare", 1, 0, b"x" * 100)],
+        "key binary, doc_id long, at int, said binary")
+    few, strings = repeats.split_crowded(around, 100, 5_000)
+    assert [bytes(r.key) for r in few.collect()] == [b"rare"]  # nothing larger is ever held in memory
+    assert strings.count() == 400 * 11
+
+
 def test_contamination_marks_words_of_benchmark_windows(spark):
     item = "Zero one, two three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame(
