@@ -20,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursepulse.llm.copies import split_repeated_ids
 from coursepulse.llm.text import blocks, byte_sums, mix, powers, span_hashes
 from coursepulse.session import work_dir
 
@@ -30,6 +31,7 @@ LENGTH = 100
 GRAM = 32
 CHUNK_BYTES = 2 << 20
 CROWD_BYTES = 4 << 20  # putting surroundings in order takes about a hundred times their size
+_COPY = 32  # a position is the place in its text, and above these bits the row's number among those with its id
 _PLACE = np.uint64(31)  # bits for a position beside the hash that picks the anchor
 
 
@@ -65,14 +67,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
 def _runs(length: int, gram: int):
     def find(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            ids = batch.column("doc_id")
+            ids, base = batch.column("doc_id"), batch.column("copy").to_numpy() << _COPY
             for row, _, data, offsets in blocks(batch.column("text")):
                 anchor, run, begin, count, place = anchors(data, offsets, length, gram)
                 text = np.searchsorted(offsets, begin, "right") - 1
                 yield pa.record_batch({
                     "anchor": pa.array(anchor.view(np.int64)), "run": pa.array(run.view(np.int64)),
                     "doc_id": ids.take(pa.array(row + text)),
-                    "at": pa.array((begin - offsets[text]).astype(np.int32)), "n": pa.array(count.astype(np.int16)),
+                    "at": pa.array(base[row + text] + begin - offsets[text]), "n": pa.array(count.astype(np.int16)),
                     "lead": pa.array((place - begin).astype(np.int16))})
     return find
 
@@ -121,18 +123,19 @@ def _surroundings(length: int, gram: int):
             for i, runs in enumerate(batch.column("runs").to_pylist()):
                 text = texts[i].as_buffer().to_pybytes()
                 for run in runs:
-                    at, end, place = run["at"], run["at"] + run["n"], run["at"] + run["lead"]
+                    at = run["at"] % (1 << _COPY)
+                    end, place = at + run["n"], at + run["lead"]
                     turn = min(max(place - side + 1, at), end)  # strings from here on have more behind the anchor
                     for a, b, key in ((at, turn, text[place - side:place + gram]),
                                       (turn, end, text[place:place + length - side])):
                         if a < b:
                             out["key"].append(key)
                             out["doc_id"].append(ids[i])
-                            out["at"].append(a)
+                            out["at"].append(run["at"] - at + a)
                             out["said"].append(text[a:b + length - 1])
             yield pa.record_batch({
                 "key": pa.array(out["key"], pa.binary()), "doc_id": pa.array(out["doc_id"], pa.int64()),
-                "at": pa.array(out["at"], pa.int32()), "said": pa.array(out["said"], pa.binary())})
+                "at": pa.array(out["at"], pa.int64()), "said": pa.array(out["said"], pa.binary())})
     return cut
 
 
@@ -181,9 +184,9 @@ def _match(length: int):
         key = rows["key"].combine_chunks().dictionary_encode().indices.to_numpy()
         rows = rows.filter(pa.array(np.bincount(key)[key] > 1)).combine_chunks()  # the others match nothing
         if not len(rows):
-            return pa.record_batch({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.int32()),
+            return pa.record_batch({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.int64()),
                                     "n": pa.array([], pa.int32())})
-        doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy().astype(np.int64)
+        doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
         said = [s.as_py() for s in rows["said"]]
         size = np.fromiter(map(len, said), np.int64, len(said))
         data, begin = np.frombuffer(b"".join(said), np.uint8), np.cumsum(size) - size
@@ -198,7 +201,7 @@ def _match(length: int):
         first = np.flatnonzero(new)
         head = found[first]
         return pa.record_batch({
-            "doc_id": pa.array(doc[row[head]]), "at": pa.array((at[row[head]] + shift[head]).astype(np.int32)),
+            "doc_id": pa.array(doc[row[head]]), "at": pa.array(at[row[head]] + shift[head]),
             "n": pa.array(np.diff(np.append(first, len(found))).astype(np.int32))})
 
     def match(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +251,8 @@ def _remove(length: int):
                 text = text.as_buffer()
                 spans: list[list[int]] = []
                 for run in sorted(runs or (), key=lambda r: r["at"]):
-                    begin, end = run["at"], run["at"] + run["n"] + length - 1
+                    begin = run["at"] % (1 << _COPY)
+                    end = begin + run["n"] + length - 1
                     if spans and begin <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], end)
                     else:
@@ -269,26 +273,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
 
     A byte goes when a string of ``length`` bytes around it also starts earlier: in
     a document with a smaller id, or further ahead in the same one. Strings are
-    judged on the input and never cross documents. A null text is empty. Ids must
-    be unique and not null: two rows with one id would both count as the earlier.
+    judged on the input and never cross documents. A null text is empty. Rows that
+    share an id count in the order of their texts, so of equal rows one keeps what
+    the others lose. Ids must not be null.
     Other columns are ignored. ``kept`` may split a multi-byte character.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs, again = split_repeated_ids(docs)
+    docs = docs.withColumn("copy", F.lit(0).cast("long"))
+    if again is not None:
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+        docs = docs.union(again.withColumn("copy", number.cast("long")))
     path = work_dir(spark, "repeats")
-    runs = "anchor long, run long, doc_id long, at int, n smallint, lead smallint"
+    runs = "anchor long, run long, doc_id long, at long, n smallint, lead smallint"
     (docs.mapInArrow(_runs(length, gram), runs)
          .repartition("anchor").sortWithinPartitions("anchor", "run", "doc_id", "at")
          .mapInArrow(_judge, runs + ", whole boolean").write.parquet(path))
     found = spark.read.parquet(path)
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", "copy", F.col("text").cast("binary").alias("text"))
+    copy = F.shiftright("at", _COPY).alias("copy")
     unsure = found.where("NOT whole")
 
     def surroundings(runs: DataFrame) -> DataFrame:
-        runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
-        return texts.join(runs, "doc_id").mapInArrow(
-            _surroundings(length, gram), "key binary, doc_id long, at int, said binary")
+        runs = runs.groupBy("doc_id", copy).agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
+        return texts.join(runs, ["doc_id", "copy"]).mapInArrow(
+            _surroundings(length, gram), "key binary, doc_id long, at long, said binary")
 
     # A key holds its anchor, so only an anchor with many runs can have a crowded key.
     busy = unsure.groupBy("anchor").agg(F.sum(F.col("n") + 2 * length).alias("size")).where(F.col("size") > crowd_bytes)
@@ -301,10 +312,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
         around = around.union(surroundings(unsure.join(busy, "anchor", "left_anti")))
         later = later_strings(strings)
     matched = around.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _match(length), "doc_id long, at int, n int")
+        _match(length), "doc_id long, at long, n int")
     if later is not None:
         matched = matched.union(later)
     repeated = found.where("whole").select("doc_id", "at", F.col("n").cast("int")).union(matched)
-    repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    repeated = repeated.groupBy("doc_id", copy).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    return texts.join(repeated, ["doc_id", "copy"], "left").select("doc_id", "text", "runs").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, removed array<array<bigint>>, kept binary")

@@ -259,6 +259,16 @@ def test_repeats_around_a_frequent_passage(spark):
     assert strings.count() == 400 * 11
 
 
+def test_repeats_of_rows_with_one_id(spark):
+    rng = random.Random(9)
+    one, two = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    rows = [(4, one), (4, one), (4, "x" + two), (7, two), (7, two[:150]), (9, "short"), (9, "short")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id, r.n_bytes, r.kept.decode()) for r in found)
+    assert kept == [(4, 300, ""), (4, 300, one), (4, 301, "x" + two), (7, 150, ""), (7, 300, ""),
+                    (9, 5, "short"), (9, 5, "short")]
+
+
 def test_contamination_marks_words_of_benchmark_windows(spark):
     item = "Zero one, two three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame(
