@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,13 +180,14 @@ def matched_earlier(data: np.ndarray, starts: np.ndarray, order: np.ndarray, len
     return out
 
 
-def _match(length: int):
+def _match(length: int, crowd_bytes: int):
+    """Repeated strings of all keys, settled in memory. Rows of a key with more than ``crowd_bytes`` pass as they are."""
     def settle(rows: pa.Table) -> pa.RecordBatch:
         key = rows["key"].combine_chunks().dictionary_encode().indices.to_numpy()
         rows = rows.filter(pa.array(np.bincount(key)[key] > 1)).combine_chunks()  # the others match nothing
         if not len(rows):
             return pa.record_batch({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.int64()),
-                                    "n": pa.array([], pa.int32())})
+                                    "n": pa.array([], pa.int32()), "said": pa.array([], pa.binary())})
         doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
         said = [s.as_py() for s in rows["said"]]
         size = np.fromiter(map(len, said), np.int64, len(said))
@@ -202,45 +204,57 @@ def _match(length: int):
         head = found[first]
         return pa.record_batch({
             "doc_id": pa.array(doc[row[head]]), "at": pa.array(at[row[head]] + shift[head]),
-            "n": pa.array(np.diff(np.append(first, len(found))).astype(np.int32))})
+            "n": pa.array(np.diff(np.append(first, len(found))).astype(np.int32)),
+            "said": pa.nulls(len(first), pa.binary())})
+
+    def unsettled(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": part.column("doc_id"), "at": part.column("at"),
+                                "n": pa.array(np.ones(part.num_rows, np.int32)), "said": part.column("said")})
 
     def match(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = [], 0  # rows of keys that have ended
+        own, own_size, latest, crowded = [], 0, None, False  # rows of the latest key
         for batch in source:
-            while batch.num_rows:
-                key = batch.column("key")
-                ready = size > CHUNK_BYTES
-                if ready:  # settle what is held once its last key ends
-                    last = held[-1].column("key")[-1]
-                    end = next((i for i, k in enumerate(key) if k != last), batch.num_rows)
-                    part, batch = batch.slice(0, end), batch.slice(end)
-                else:
-                    end = min(batch.num_rows, 10_000)
-                    part, batch = batch.slice(0, end), batch.slice(end)
-                if part.num_rows:
-                    held.append(part)
-                    size += sum(len(s.as_buffer()) for s in part.column("said"))
-                if ready and batch.num_rows:
-                    yield settle(pa.Table.from_batches(held))
-                    held, size = [], 0
-        if held:
-            yield settle(pa.Table.from_batches(held))
+            if not batch.num_rows:
+                continue
+            key = batch.column("key").dictionary_encode().indices.to_numpy()
+            new = np.flatnonzero(key[1:] != key[:-1]) + 1
+            # The first and the last key may go on in other batches, those between them are complete.
+            cuts = sorted({0, *new[:1].tolist(), *new[-1:].tolist(), batch.num_rows})
+            for begin, end in zip(cuts, cuts[1:]):
+                part = batch.slice(begin, end - begin)
+                if part.column("key")[0] != latest:
+                    held, size = held + own, size + own_size
+                    own, own_size, crowded = [], 0, False
+                    if size > CHUNK_BYTES:
+                        yield settle(pa.Table.from_batches(held))
+                        held, size = [], 0
+                latest = part.column("key")[-1]
+                if crowded:
+                    yield unsettled(part)
+                    continue
+                own.append(part)
+                own_size += pc.sum(pc.binary_length(part.column("said"))).as_py()
+                if own_size > crowd_bytes and key[begin] == key[end - 1]:
+                    yield from map(unsettled, own)
+                    own, own_size, crowded = [], 0, True
+        if held or own:
+            yield settle(pa.Table.from_batches(held + own))
     return match
 
 
-def split_crowded(around: DataFrame, length: int, crowd_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """(surroundings whose key has at most ``crowd_bytes`` of them, the single strings of all others)."""
-    crowded = around.groupBy("key").agg(F.sum(F.length("said")).alias("size")).where(F.col("size") > crowd_bytes)
-    strings = around.join(crowded, "key", "left_semi").select("doc_id", "at", F.posexplode(F.expr(
-        f"transform(sequence(0, length(said) - {length}), i -> substring(said, i + 1, {length}))")).alias("shift", "said"))
-    return (around.join(crowded, "key", "left_anti").select(around.columns),
-            strings.select("doc_id", (F.col("at") + F.col("shift")).alias("at"), "said"))
-
+def _later_strings(matched: DataFrame, length: int) -> DataFrame:
+    """Settled rows as they are, and of all others the single strings that also stand earlier.
 
-def later_strings(strings: DataFrame) -> DataFrame:
-    """All places of equal strings but the first, however many there are of one."""
-    first = strings.groupBy("said").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("first.*")
-    return strings.join(first, ["doc_id", "at"], "left_anti").select("doc_id", "at", F.lit(1).alias("n"))
+    Equal strings meet by all their bytes and are numbered as they stream by, however many there are.
+    """
+    strings = F.expr(f"""CASE WHEN said IS NULL THEN array(CAST(concat_ws(' ', doc_id, at) AS BINARY))
+        ELSE transform(sequence(0, length(said) - {length}), i -> substring(said, i + 1, {length})) END""")
+    single = matched.select("doc_id", "at", "n", F.col("said").isNull().alias("settled"),
+                            F.posexplode(strings).alias("shift", "string"))
+    single = single.withColumn("at", F.col("at") + F.col("shift"))
+    number = F.row_number().over(Window.partitionBy("settled", "string").orderBy("doc_id", "at"))
+    return single.withColumn("number", number).where("settled OR number > 1").select("doc_id", "at", "n")
 
 
 def _remove(length: int):
@@ -294,27 +308,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
 
     texts = docs.select("doc_id", "copy", F.col("text").cast("binary").alias("text"))
     copy = F.shiftright("at", _COPY).alias("copy")
-    unsure = found.where("NOT whole")
-
-    def surroundings(runs: DataFrame) -> DataFrame:
-        runs = runs.groupBy("doc_id", copy).agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
-        return texts.join(runs, ["doc_id", "copy"]).mapInArrow(
-            _surroundings(length, gram), "key binary, doc_id long, at long, said binary")
-
-    # A key holds its anchor, so only an anchor with many runs can have a crowded key.
-    busy = unsure.groupBy("anchor").agg(F.sum(F.col("n") + 2 * length).alias("size")).where(F.col("size") > crowd_bytes)
-    if busy.isEmpty():
-        around, later = surroundings(unsure), None
-    else:
-        path = work_dir(spark, "repeats-busy")
-        surroundings(unsure.join(busy, "anchor", "left_semi")).write.parquet(path)
-        around, strings = split_crowded(spark.read.parquet(path), length, crowd_bytes)
-        around = around.union(surroundings(unsure.join(busy, "anchor", "left_anti")))
-        later = later_strings(strings)
+    unsure = found.where("NOT whole").groupBy("doc_id", copy).agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
+    around = texts.join(unsure, ["doc_id", "copy"]).mapInArrow(
+        _surroundings(length, gram), "key binary, doc_id long, at long, said binary")
     matched = around.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _match(length), "doc_id long, at long, n int")
-    if later is not None:
-        matched = matched.union(later)
+        _match(length, crowd_bytes), "doc_id long, at long, n int, said binary")
+    matched = _later_strings(matched, length)
     repeated = found.where("whole").select("doc_id", "at", F.col("n").cast("int")).union(matched)
     repeated = repeated.groupBy("doc_id", copy).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
     return texts.join(repeated, ["doc_id", "copy"], "left").select("doc_id", "text", "runs").mapInArrow(

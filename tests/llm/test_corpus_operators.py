@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,12 +252,12 @@ def test_repeats_around_a_frequent_passage(spark):
         seen.update(text[k:k + 100] for k in starts)
         assert found[i].decode() == "".join(c for k, c in enumerate(text) if k not in gone), i
 
-    around = spark.createDataFrame(
-        [(b"often", i, 7, text[:110].encode()) for i, text in rows] + [(b"rare", 1, 0, b"x" * 100)],
-        "key binary, doc_id long, at int, said binary")
-    few, strings = repeats.split_crowded(around, 100, 5_000)
-    assert [bytes(r.key) for r in few.collect()] == [b"rare"]  # nothing larger is ever held in memory
-    assert strings.count() == 400 * 11
+    said = [text[:110].encode() for _, text in rows]
+    batches = [pa.record_batch({"key": pa.array([key] * len(part), pa.binary()), "doc_id": pa.array(range(len(part))),
+                                "at": pa.array([7] * len(part)), "said": pa.array(part, pa.binary())})
+               for key, part in ((b"a", said[:20]), (b"b", said[:200]), (b"b", said[200:]), (b"c", said[:20]))]
+    passed = pa.Table.from_batches(repeats._match(100, 5_000)(iter(batches)))
+    assert passed["said"].drop_null().to_pylist() == said  # the frequent key is not held in memory
 
 
 def test_repeats_of_rows_with_one_id(spark):
