@@ -70,7 +70,7 @@ def word_shape(word: str) -> list[str]:
     """Features of a word: how many digits of how long a word, and the marks that give data away."""
     if not TELLING.search(word):
         return ["plain"]
-    core = word.strip(_EDGES)[:200]
+    core = word.strip(_EDGES)
     digits, letters = sum(c.isdigit() for c in core), sum(c.isalpha() for c in core)
     size = next(n for n in (1, 2, 3, 5, 8, 13, 19, 10**9) if digits <= n)
     shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core)))
@@ -81,7 +81,8 @@ def word_shape(word: str) -> list[str]:
         names.append(f"checksum={luhn(core)}")
     if re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,3}){3}", core):
         names.append("dotted")
-    if re.fullmatch(r"[^@]+@[^@]+\.[^@]+", core):
+    name, _, host = core.partition("@")
+    if name and "@" not in host and "." in host[1:-1]:
         names.append("mailbox")
     if core.startswith("+"):
         names.append("plus")

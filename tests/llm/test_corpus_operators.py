@@ -198,6 +198,14 @@ def test_personal_data_patterns_and_model(spark):
     assert masked == {1: 'key = "<secret>", bye', 2: rows[1][1], 3: None, 4: "", 5: "mail me: é@x <email>!"}
 
 
+def test_shape_of_a_long_word():
+    # Made-up words that only begin like a secret, or like an address.
+    assert "hex" in private_data.word_shape("0a" * 150)
+    assert "hex" not in private_data.word_shape("0a" * 150 + "/and-more")
+    assert "mailbox" not in private_data.word_shape("a@" + "x." * 100_000 + "@1")
+    assert "mailbox" in private_data.word_shape("a1@" + "x." * 200 + "org")
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 60)])
 def test_near_duplicates_lose_no_link(docs, texts, words, percent):
     sets, parent = {}, {i: i for i, _ in texts}
