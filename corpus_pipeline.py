@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import decontamination, jaccard, packing, private_data, quality_model
+from coursepulse.llm.copies import split_repeated_ids
 from coursepulse.llm.queries import QUALITY_THRESHOLD
 from coursepulse.session import work_dir
 from coursepulse.sources.tables import table_path
@@ -25,7 +26,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates, and one of equal rows."""
+    docs, again = split_repeated_ids(docs)
+    if again is not None:
+        docs = docs.union(again.dropDuplicates(["doc_id", "text"]))
     groups = jaccard.near_duplicates(docs)
     copies = groups.where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

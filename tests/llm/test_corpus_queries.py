@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from coursepulse.llm import queries
 
 
@@ -17,3 +18,10 @@ def test_one_row_each(spark, query, table):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = query(spark, folder).collect()
     assert len(rows) == spark.read.parquet(f"{folder}/{table}.parquet").count()
+
+
+def test_pipeline_keeps_one_of_equal_rows(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (1, text), (2, text), (3, "something else entirely"), (3, "something else entirely")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 3]
