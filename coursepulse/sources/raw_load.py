@@ -96,7 +96,8 @@ def load_raw_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "
     ``out_dir/typed/<table>`` and ``out_dir/quarantine/<table>``; return per-table counts.
 
     ``content`` adds the NULLs and the total text length of the written rows, which
-    a sender can compare with its own. Rows read are those written and quarantined.
+    a sender can compare with its own. Rows read are counted in the extract itself, so
+    a row that is neither written nor quarantined shows.
     """
     rows = []
     for name in names:
@@ -109,9 +110,8 @@ def load_raw_tables(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "
         written = _summary(spark.read.parquet(typed_path), "rows_written", content)
         held = _summary(spark.read.parquet(quarantine_path), "rows_quarantined")
         extra = ["null_values", "text_length"] if content else []
-        rows.append(written.join(held, "_k").select(
-            F.lit(name).alias("table_name"), (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_read"),
-            "rows_written", "rows_quarantined", *extra))
+        rows.append(_summary(raw, "rows_read").join(written, "_k").join(held, "_k").select(
+            F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_quarantined", *extra))
     return reduce(DataFrame.unionByName, rows)
 
 

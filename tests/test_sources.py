@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from coursepulse import jobs, schemas
 from coursepulse.plans import nightly
-from coursepulse.sources import merge
+from coursepulse.session import work_dir
+from coursepulse.sources import merge, raw_load
 from coursepulse.sources.csv_export import export_csv, read_exported_csv
-from coursepulse.sources.raw_load import load_raw_tables
+from coursepulse.sources.raw_load import load_raw_tables, split_typed
 from coursepulse.sources.tables import read_table
 from oracle import compare, data_dir, run_duckdb
 
@@ -163,3 +164,13 @@ def test_export_result_csv_counts(spark):
     assert got["segmentation"] == jobs.segmentation_frame(spark, folder).count()
     assert got["segment_distribution"] == jobs.segmentation_frame(spark, folder) \
         .select("segment").distinct().count()
+
+
+def test_load_shows_lost_rows(spark, sf001, monkeypatch):
+    def lossy(raw, name):
+        good, bad = split_typed(raw, name)
+        return good.limit(3), bad
+
+    monkeypatch.setattr(raw_load, "split_typed", lossy)
+    row = load_raw_tables(spark, sf001, work_dir(spark, "test-lost"), names=["courses"]).collect()[0]
+    assert row.rows_written == 3 and row.rows_read == spark.read.parquet(f"{sf001}/courses.parquet").count() > 3
