@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm import (
     decontamination,
+    filter_audit,
     jaccard,
     language,
+    near_vectors,
     packing,
     private_data,
     quality_model,
     quality_rules,
     repeats,
+    spelling,
     token_files,
     warc,
 )
@@ -113,3 +116,19 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(_joined("base").cast("binary"), 256).alias("base_sha256"),
         _joined("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents, by language and order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words of the documents with the more frequent word that they are misspelt from."""
+    return spelling.spelling_variants(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more; the first of each group is kept."""
+    found = near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
