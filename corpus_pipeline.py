@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and works on all that the stage before it
 kept. ``run`` writes every stage's result as Parquet and reads it back as the next
 one's input, so a lost executor repeats tasks of one stage only.
+
+Stages drop rows, not ids: rows that share a doc_id or lack one are judged by their own
+text. Null and empty texts resemble nothing and hold nothing; whether they stay is up to
+the quality model alone. All but the last stage keep every column of the documents.
 """
 
 from __future__ import annotations
@@ -11,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import decontamination, jaccard, packing, private_data, quality_model
-from coursepulse.llm.copies import split_repeated_ids
 from coursepulse.llm.queries import QUALITY_THRESHOLD
 from coursepulse.session import work_dir
 from coursepulse.sources.tables import table_path
 
+ROW = "_row_number"
+#: Runs of letters, digits and non-ASCII characters, which are the words of a benchmark item.
+BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, learnt from the labelled ones, rejects."""
@@ -25,21 +32,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as stored, with a number of its own for each row."""
+    path = work_dir(docs.sparkSession, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates, and one of equal rows."""
-    docs, again = split_repeated_ids(docs)
-    if again is not None:
-        docs = docs.union(again.dropDuplicates(["doc_id", "text"]))
-    groups = jaccard.near_duplicates(docs)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest doc_id of every group of near duplicates, and all rows without any."""
+    rows = _numbered(docs)
+    groups = jaccard.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("_group"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(ROW))
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("_group").agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words or more of a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    hit = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that repeat ten words in a row of a benchmark item.
+
+    An item of fewer words counts only where such items make up half of a document.
+    """
+    rows = _numbered(docs)
+    texts = rows.select(F.col(ROW).alias("doc_id"), "text")
+    items = spark.read.parquet(table_path(data_dir, "benchmark")).withColumn(
+        "_words", F.regexp_count(F.col("text").cast("string"), F.lit(BENCHMARK_WORD)))
+    hit = decontamination.contamination(texts, items.where("_words >= 10")).where("contaminated").select("doc_id")
+    short = items.where("_words BETWEEN 1 AND 9")
+    if not short.isEmpty():
+        found = decontamination.contamination(texts, short)
+        hit = hit.union(found.where("contaminated AND 2 * n_hit >= n_words").select("doc_id"))
+    return rows.join(hit.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
