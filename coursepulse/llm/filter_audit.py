@@ -1,8 +1,8 @@
 """What each quality filter removes, alone and after the others, in every order of the filters.
 
 Word counts come from a sparse document-term matrix. Each task counts the words of
-a block of texts against a dictionary of its own; the words of all blocks then get
-one number each, and the blocks' columns are renumbered by it. A document's words
+a block of texts against a dictionary of its own; the words of all blocks then meet
+to get one number each, and the blocks' columns are renumbered by it. A document's words
 are the sum of its row, its different words the row's nonzero entries. A document's
 failed filters become the bits of one number, and all orders of the filters are
 judged on the counts of these numbers.
@@ -16,13 +16,13 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.text import NON_BLANK, blocks, runs
-from coursepulse.operators.ranking import POSITION, positions_within
-from coursepulse.session import work_dir
+from coursepulse.session import default_parallelism, work_dir
 
 BLOCK_BYTES = 8 << 20
 #: Conditions under which a document fails, in the order of their bits.
@@ -62,27 +62,46 @@ def _count_words(kept: Sequence[str]):
     return count
 
 
+def _number(partitions: int):
+    """Number the words of a partition, which are in order, so that no other partition uses the same numbers."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        mine, last, rank = context.partitionId() if context else 0, None, -1
+        for batch in batches:
+            words = batch.column("word")
+            if len(words):
+                first = np.array([words[0].as_py() != last])
+                rest = pc.not_equal(words.slice(1), words.slice(0, len(words) - 1)).to_numpy(zero_copy_only=False)
+                ranks = rank + np.cumsum(np.concatenate([first, rest]))
+                last, rank = words[-1].as_py(), int(ranks[-1])
+                yield pa.record_batch({"block": batch.column("block"), "at": batch.column("at"),
+                                       "number": pa.array(ranks * partitions + mine, pa.int64())})
+    return number
+
+
 def term_matrix(docs: DataFrame) -> DataFrame:
     """The sparse document-term matrix of ``docs`` in blocks of rows, stored in the shared folder.
 
     One row per block: ``row_ends`` (where each document's entries end), ``columns``
-    (the global number of each entry's word), ``counts``, and a list per column of
-    ``docs`` other than ``text``. Words are runs without ASCII blanks, in their own
-    case; a null text has none. Numbers follow the words' alphabetical order. A
-    block holds whole texts of 8 MB together, or a single longer one.
+    (the global number of each entry's word), ``counts``, ``words`` with their
+    ``numbers``, and a list per column of ``docs`` other than ``text``. Words are runs
+    without ASCII blanks, in their own case; a null text has none. A block holds whole
+    texts of 8 MB together, or a single longer one.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "term-matrix")
     kept = [name for name in docs.columns if name != "text"]
     lists = "".join(f", {name} array<{docs.schema[name].dataType.simpleString()}>" for name in kept)
-    docs.select(*kept, "text").mapInArrow(_count_words(kept), _BLOCK + lists).write.parquet(f"{path}/counted")
-    counted = spark.read.parquet(f"{path}/counted")
-    used = counted.select("block", F.posexplode("words").alias("at", "word"))
-    numbered = positions_within(used.select("word").distinct(), [], [F.col("word").asc()])
-    numbers = used.join(numbered, "word").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", POSITION)))[POSITION].alias("numbers"))
-    matrix = counted.drop("words").join(numbers, "block", "left")
-    matrix = matrix.withColumn("columns", F.transform("columns", lambda at: F.get("numbers", at))).drop("numbers")
-    matrix.write.parquet(f"{path}/matrix")
+    docs.select(*kept, "text").mapInArrow(_count_words(kept), _BLOCK + lists).write.option(
+        "compression", "zstd").parquet(f"{path}/counted")
+    counted, partitions = spark.read.parquet(f"{path}/counted"), 4 * default_parallelism(spark)
+    numbered = (counted.select("block", F.posexplode("words").alias("at", "word"))
+                       .repartition(partitions, "word").sortWithinPartitions("word")
+                       .mapInArrow(_number(partitions), "block long, at int, number long"))
+    numbers = numbered.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("at", "number")))["number"].alias("numbers"))
+    matrix = counted.join(numbers, "block", "left").withColumn(
+        "columns", F.transform("columns", lambda at: F.get("numbers", at)))
+    matrix.write.option("compression", "zstd").parquet(f"{path}/matrix")
     return spark.read.parquet(f"{path}/matrix")
 
 
@@ -103,7 +122,7 @@ def _row_totals(kept: Sequence[str]):
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """One row per document of a ``term_matrix``: its own columns, ``n_words`` and ``n_distinct``."""
-    kept = [name for name in matrix.columns if name not in ("block", "row_ends", "columns", "counts")]
+    kept = [name for name in matrix.columns if name not in ("block", "row_ends", "columns", "counts", "words", "numbers")]
     types = "".join(f"{name} {matrix.schema[name].dataType.elementType.simpleString()}, " for name in kept)
     return matrix.select("row_ends", "counts", *kept).mapInArrow(
         _row_totals(kept), types + "n_words long, n_distinct long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coursepulse.llm.differencing import batches as batch_edges
 from coursepulse.llm.differencing import pack
 from coursepulse.llm.text import small_batches
-from coursepulse.llm.tokens import word_encoder
+from coursepulse.llm.tokens import WordEncoder
 from coursepulse.session import default_parallelism
 
 TOKENIZER = "word_bpe_49k.json"
@@ -36,7 +36,7 @@ def cuts(length: int, capacity: int) -> list[int]:
 
 def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
+        encoder = WordEncoder(path)
         for batch in small_batches(source):
             ids, offsets = encoder.encode(batch.column("text"), end_id)
             raw = memoryview(np.ascontiguousarray(ids, dtype="<u4")).cast("B")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from coursepulse.llm.text import small_batches
-from coursepulse.llm.tokens import word_encoder
+from coursepulse.llm.tokens import WordEncoder
 
 TOKENIZER = "byte_bpe_50k.json"
 ORC_OPTIONS = {
@@ -33,7 +33,7 @@ ORC_OPTIONS = {
 
 def _encoder(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = word_encoder(path), 0
+        encoder, before = WordEncoder(path), 0
         for batch in small_batches(batches):
             ids, offsets = encoder.encode(batch.column("text"), end_id)
             tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))

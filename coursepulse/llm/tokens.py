@@ -2,15 +2,16 @@
 
 The supported tokenizers split a text into words before they merge characters,
 so words can be encoded apart from each other. A block of texts is cut where
-every such split cuts: before a blank, after a line break, and between an ASCII
-letter and ASCII punctuation. Texts with two blanks in a row, whose split
-depends on what surrounds the blanks, are encoded whole instead.
+every such split cuts: before and after blanks, of which the last one of several,
+if it is a space, stays with the word that follows, and between an ASCII letter and
+ASCII punctuation. Texts with rarer blanks or with the string of a special token
+are encoded whole instead.
 """
 
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ import pyarrow.compute as pc
 
 from coursepulse.llm.text import blocks
 
-CACHE_WORDS = 300_000
-#: Two white-space characters of any kind in a row, or one at either end of the text.
-IRREGULAR_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|^[\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$|[\x0b\x1c-\x1f\x{85}\x{a0}]"
+#: Words that an encoder knows before it forgets the rarer half of them, and the longest that it remembers.
+CACHE_WORDS = 400_000
+LONGEST_WORD = 64
+#: White space other than space, tab, line feed, form feed and carriage return.
+RARE_BLANKS = r"[\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -28,39 +31,48 @@ _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_BREAK = _BLANK.copy()
-_BREAK[0x20] = False
 
 
 class WordEncoder:
-    """Encodes texts to ids; special tokens' strings in a text are ordinary text."""
+    """Encodes texts to the ids that the library gives for them without added special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([RARE_BLANKS, *special])
         self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, dtype=np.uint32)
-        self.ends = np.zeros(CACHE_WORDS + 1, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.ends = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
+
+    def _forget_rare_words(self) -> None:
+        """Keep the half of the words that was used most."""
+        order = np.argsort(-self.uses, kind="stable")[:CACHE_WORDS // 2]
+        words = np.array(list(self.known), dtype=object)[order]
+        sizes = self.ends[order + 1] - self.ends[order]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.repeat(self.ends[order] - ends[:-1], sizes) + np.arange(ends[-1])]
+        self.ends, self.uses = ends, self.uses[order] // 2
+        self.known = dict(zip(words.tolist(), range(len(words))))
+
+    def _forget_last(self, words: list[str]) -> None:
+        """Forget the words learnt last, such as whole texts, which seldom come again."""
+        for word in words:
+            del self.known[word]
+        self.ends, self.uses = self.ends[:len(self.known) + 1], self.uses[:len(self.known)]
+        self.ids = self.ids[:self.ends[-1]].copy()
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        count, at = len(self.known), int(self.ends[len(self.known)])
-        lists = [e.ids for e in encoded]
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        total = int(lengths.sum())
-        if count + len(words) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(len(self.ends) + len(words), np.int64)])
-        if at + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + total, np.uint32)])
-        self.ids[at:at + total] = np.fromiter((i for ids in lists for i in ids), np.uint32, total)
-        self.ends[count + 1:count + 1 + len(words)] = at + np.cumsum(lengths)
-        self.known.update(zip(words, range(count, count + len(words)), strict=True))
+        new = np.fromiter((i for ids in lists for i in ids), np.uint32, int(lengths.sum()))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids, each text's followed by ``end_id``, and the offsets of the texts in them."""
@@ -72,12 +84,15 @@ class WordEncoder:
         return np.concatenate(ids), np.cumsum(np.concatenate(lengths))
 
     def _encode_block(self, column, data, offsets, end_id):
-        whole = pc.fill_null(pc.match_substring_regex(column, IRREGULAR_BLANKS), False)
-        whole = whole.to_numpy(zero_copy_only=False)
-        before, here = data[:-1], data[1:]
+        whole = pc.fill_null(pc.match_substring_regex(column, self.whole), False).to_numpy(zero_copy_only=False)
         cut = np.zeros(len(data) + 1, dtype=bool)
         if len(data):
-            cut[1:-1] = _BLANK[here] | _BREAK[before] | (_LETTER[before] & _PUNCTUATION[here])
+            blank, before, here = _BLANK[data], data[:-1], data[1:]
+            first = blank[1:] & ~blank[:-1]
+            last = blank[:-1] & ~blank[1:]  # the next byte starts a word
+            last[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+            cut[1:-1] = first | (_LETTER[before] & _PUNCTUATION[here]) | (last & (before != 0x20))
+            cut[:-2] |= last
         for text in np.flatnonzero(whole):
             cut[offsets[text]:offsets[text + 1]] = False
         cut[offsets] = True
@@ -88,11 +103,15 @@ class WordEncoder:
         pieces = pieces.dictionary_encode()
         words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(words) > CACHE_WORDS:
-            self._forget()
-        if new := [w for w in words if w not in self.known]:
-            self._learn(new)
+            self._forget_rare_words()
+        new = [w for w in words if w not in self.known]
+        long = [w for w in new if len(w) > LONGEST_WORD]
+        if new:
+            self._learn([w for w in new if len(w) <= LONGEST_WORD] + long)
         slots = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        slots = slots[pieces.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
+        indices = pieces.indices.to_numpy()
+        self.uses[slots] += np.bincount(indices, minlength=len(words))
+        slots = slots[indices] if len(words) else np.zeros(0, np.int64)
         begins, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         before_piece = np.concatenate([[0], np.cumsum(sizes)])
         text_starts = before_piece[text_of_edge]
@@ -102,10 +121,6 @@ class WordEncoder:
         keep = np.ones(len(out), dtype=bool)
         keep[text_starts[1:] + np.arange(len(counts))] = False
         out[keep] = self.ids[source]
+        if long:
+            self._forget_last(long)
         return out, counts + 1
-
-
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per process and tokenizer file, so its words stay known between batches."""
-    return WordEncoder(path)

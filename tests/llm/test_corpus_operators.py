@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm import (
     boosting, components, decontamination, differencing, jaccard, language, packing, private_data, quality_model,
-    quality_rules, repeats, token_files, warc)
+    quality_rules, repeats, token_files, tokens, warc)
 from coursepulse.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,7 +89,6 @@ def plain_ids(file, text, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -304,3 +303,16 @@ def test_empty_tables(spark):
     path = work_dir(spark, "test-empty")
     token_files.write_token_files(none, path)
     assert token_files.token_index(spark, path).where(F.col("doc_id").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("file", [token_files.TOKENIZER, packing.TOKENIZER])
+@pytest.mark.parametrize("cache_words", [tokens.CACHE_WORDS, 100])
+def test_token_ids_equal_the_plain_call(monkeypatch, file, cache_words):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", cache_words)  # a small cache forgets words all the time
+    rng = random.Random(7)
+    parts = ["word", "Don't", "é", "12", "!?", "  ", "\n", "\n\n", "\t", " ", " ", "\r\n", "\x0b", "<|endoftext|>",
+             "<|startoftext|>", "'LL", "CamelCase", "日本", "x" * 90]
+    texts = ["".join(rng.choices(parts[:12] if i % 2 else parts, k=rng.randint(0, 14))) for i in range(800)]
+    ids, offsets = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file)).encode(pa.array([None, *texts]), 3)
+    for text, a, b in zip([None, *texts], offsets[:-1], offsets[1:]):
+        assert ids[a:b].tolist() == plain_ids(file, text, 3), repr(text)

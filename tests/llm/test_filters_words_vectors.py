@@ -74,10 +74,14 @@ def test_filters_without_documents_and_with_repeated_rows(spark):
 def test_matrix_rows_hold_the_counts_of_their_words(spark):
     texts = ["b a b", None, "c a", "z " * 5]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    for block in filter_audit.term_matrix(docs).collect():
+    blocks = filter_audit.term_matrix(docs).collect()
+    numbers = {(word, number) for block in blocks for word, number in zip(block.words, block.numbers or [])}
+    assert sorted(word for word, _ in numbers) == ["a", "b", "c", "z"] and len({number for _, number in numbers}) == 4
+    numbers = dict(numbers)
+    for block in blocks:
         for doc, begin, end in zip(block.doc_id, [0, *block.row_ends], block.row_ends):
             row = dict(zip(block.columns[begin:end], block.counts[begin:end]))
-            assert row == {"abcz".index(w): n for w, n in Counter((texts[doc] or "").split()).items()}
+            assert row == {numbers[w]: n for w, n in Counter((texts[doc] or "").split()).items()}
 
 
 def plain_variants(rows, min_count=5, ratio=5, typo_rate=199):
