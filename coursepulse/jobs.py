@@ -12,9 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.operators import (approx, behavior, clustering, integrity, lifetime, measures, profiling,
-                                    rfm, segments,
-                                    validation)
+from coursepulse.operators import (approx, behavior, clustering, cube, engagement, forecast, integrity, lifetime,
+                                    measures, profiling, recommend, repair, rfm, segments, validation)
 from coursepulse.plans import nightly
 from coursepulse.session import work_dir
 from coursepulse.sources import csv_export, merge, raw_load
@@ -322,6 +321,13 @@ def measures_by_grouping(spark: SparkSession, data_dir: str,
     return measures.measures_by(by, t.purchases, t.courses, t.assessments, segmentation)
 
 
+def dashboard_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money, buyer, rating and miscompletion measures for every mix of period, product and segment."""
+    t = _tables(spark, data_dir)
+    segmentation = save_segmentation(spark, data_dir, work_dir(spark, "segmentation"))
+    return cube.dashboard_measures_cube(t.purchases, t.courses, t.assessments, segmentation)
+
+
 def new_vs_returning_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, one-time versus repeat buyers and their shares."""
     return measures.new_vs_returning_by_quarter(_tables(spark, data_dir).purchases)
@@ -395,6 +401,12 @@ def customer_segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
                                            t.courses, t.logins)
 
 
+def engagement_after_purchase(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of purchases still studied in each week after the sale, per purchase quarter."""
+    t = _tables(spark, data_dir)
+    return engagement.engagement_after_purchase(t.purchases, t.logins, as_of)
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,6 +461,16 @@ def upsert_logins(spark: SparkSession, data_dir: str, table_path: str | None = N
     return merge.merge_by_key(spark, path, _tables(spark, data_dir).logins, "login_id")
 
 
+def repair_record_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fact tables with misspelt customer and course ids repaired; every id without a match and its repair."""
+    tables, out = _all_tables(spark, data_dir), out_dir or work_dir(spark, "repaired")
+    repair.unmatched_ids(tables).write.mode("overwrite").parquet(f"{out}/unmatched_ids.parquet")
+    report = spark.read.parquet(f"{out}/unmatched_ids.parquet")
+    for name in repair.FACTS:
+        repair.repair_ids(tables[name], name, report).write.mode("overwrite").parquet(table_path(out, name))
+    return report
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                     as_of: str = AS_OF) -> DataFrame:
     """Load, validation, segmentation, distribution and exports in order, restartable."""
@@ -502,6 +524,18 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: str = AS_
     return lifetime.customer_lifetime_value(_tables(spark, data_dir).purchases, as_of, horizon_days)
 
 
+def repurchase_forecast(spark: SparkSession, data_dir: str, snapshot: str = "2024-06-30", horizon: int = 180) -> DataFrame:
+    """Chance that each customer buys again within the horizon, and whether it did."""
+    t = _tables(spark, data_dir)
+    return forecast.repurchase_forecast(t.purchases, t.logins, t.assessments, snapshot, horizon)
+
+
+def course_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k courses per customer that best match the ones bought."""
+    t = _tables(spark, data_dir)
+    return recommend.course_recommendations(t.purchases, t.courses, k)
+
+
 def course_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course, buyers and how many of them studied, were assessed and finished."""
     t = _tables(spark, data_dir)
