@@ -2,7 +2,7 @@
 
 Word counts come from a sparse document-term matrix. Each task counts the words of
 a block of texts against a dictionary of its own; the words of all blocks then meet
-to get one number each, and the blocks' columns are renumbered by it. A document's words
+to get one number each, which every block keeps for its columns. A document's words
 are the sum of its row, its different words the row's nonzero entries. A document's
 failed filters become the bits of one number, and all orders of the filters are
 judged on the counts of these numbers.
@@ -30,11 +30,18 @@ FILTERS = {
     "A": "n_words < 200",
     "B": "100 * n_distinct < 50 * n_words",
     "C": "100 * n_capitals > 3 * n_chars",
-    "D": "has_symbol",
+    "D": "n_symbols > 0",
     "E": "is_copy",
 }
 _BLOCK = "block long, words array<string>, row_ends array<long>, counts array<int>, columns array<int>"
 
+#: Bytes counted in every text. A character has one byte that does not continue another.
+BYTE_CLASSES = {
+    "n_chars": (np.arange(256) & 0xC0) != 0x80,
+    "n_capitals": np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
+    "n_symbols": np.isin(np.arange(256), list(b"#$%&*|")),
+}
+
 
 def _count_words(kept: Sequence[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,10 +61,12 @@ def _count_words(kept: Sequence[str]):
                 row_ends = np.searchsorted(cells, np.arange(1, end - row + 1) * size)
                 lists = [words.dictionary.cast(pa.string()), pa.array(row_ends, pa.int64()),
                          pa.array(counts.astype(np.int32)), pa.array((cells % size).astype(np.int32))]
+                for members in BYTE_CLASSES.values():
+                    lists.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(members[data])])[offsets])))
                 lists += [batch.column(name).slice(row, end - row) for name in kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]],
-                    names=["block", "words", "row_ends", "counts", "columns", *kept])
+                    names=["block", "words", "row_ends", "counts", "columns", *BYTE_CLASSES, *kept])
                 block += 1
     return count
 
@@ -79,30 +88,30 @@ def _number(partitions: int):
     return number
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
-    """The sparse document-term matrix of ``docs`` in blocks of rows, stored in the shared folder.
+def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sparse document-term matrix of ``docs``, stored in the shared folder: (blocks, numbers).
 
-    One row per block: ``row_ends`` (where each document's entries end), ``columns``
-    (the global number of each entry's word), ``counts``, ``words`` with their
-    ``numbers``, and a list per column of ``docs`` other than ``text``. Words are runs
-    without ASCII blanks, in their own case; a null text has none. A block holds whole
-    texts of 8 MB together, or a single longer one.
+    A block holds whole texts of 8 MB together, or a single longer one: ``row_ends``
+    (where each document's entries end), ``columns`` (the place of each entry's word
+    among the block's ``words``) and ``counts``, with lists of the texts' characters by
+    class and of every other column of ``docs``. ``numbers`` has a row per block with
+    the global number of each of its words, which leaves the large blocks where they
+    are. Words are runs without ASCII blanks, in their own case; a null text has none.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "term-matrix")
     kept = [name for name in docs.columns if name != "text"]
-    lists = "".join(f", {name} array<{docs.schema[name].dataType.simpleString()}>" for name in kept)
+    lists = "".join(f", {name} array<long>" for name in BYTE_CLASSES)
+    lists += "".join(f", {name} array<{docs.schema[name].dataType.simpleString()}>" for name in kept)
     docs.select(*kept, "text").mapInArrow(_count_words(kept), _BLOCK + lists).write.option(
-        "compression", "zstd").parquet(f"{path}/counted")
-    counted, partitions = spark.read.parquet(f"{path}/counted"), 4 * default_parallelism(spark)
-    numbered = (counted.select("block", F.posexplode("words").alias("at", "word"))
-                       .repartition(partitions, "word").sortWithinPartitions("word")
-                       .mapInArrow(_number(partitions), "block long, at int, number long"))
-    numbers = numbered.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "number")))["number"].alias("numbers"))
-    matrix = counted.join(numbers, "block", "left").withColumn(
-        "columns", F.transform("columns", lambda at: F.get("numbers", at)))
-    matrix.write.option("compression", "zstd").parquet(f"{path}/matrix")
-    return spark.read.parquet(f"{path}/matrix")
+        "compression", "zstd").parquet(f"{path}/blocks")
+    blocks, partitions = spark.read.parquet(f"{path}/blocks"), 4 * default_parallelism(spark)
+    numbered = (blocks.select("block", F.posexplode("words").alias("at", "word"))
+                      .repartition(partitions, "word").sortWithinPartitions("word")
+                      .mapInArrow(_number(partitions), "block long, at int, number long"))
+    numbered.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("at", "number")))["number"].alias("numbers"),
+    ).write.option("compression", "zstd").parquet(f"{path}/numbers")
+    return blocks, spark.read.parquet(f"{path}/numbers")
 
 
 def _row_totals(kept: Sequence[str]):
@@ -121,8 +130,8 @@ def _row_totals(kept: Sequence[str]):
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
-    """One row per document of a ``term_matrix``: its own columns, ``n_words`` and ``n_distinct``."""
-    kept = [name for name in matrix.columns if name not in ("block", "row_ends", "columns", "counts", "words", "numbers")]
+    """One row per document of the blocks of a ``term_matrix``: its lists' values, ``n_words`` and ``n_distinct``."""
+    kept = [name for name in matrix.columns if name not in ("block", "words", "row_ends", "columns", "counts")]
     types = "".join(f"{name} {matrix.schema[name].dataType.elementType.simpleString()}, " for name in kept)
     return matrix.select("row_ends", "counts", *kept).mapInArrow(
         _row_totals(kept), types + "n_words long, n_distinct long")
@@ -137,16 +146,15 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
                        text.alias("text")).select(
-        "*", F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").cast("long").alias("n_chars"),
-        (F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))).cast("long").alias("n_capitals"),
-        F.col("text").rlike("[#$%&*|]").alias("has_symbol"))
+        "*", F.unhex(F.sha2("text", 256)).alias("digest"))
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
 
     def bits(letters: str):
         return sum(F.when(F.expr(FILTERS[f]), 1 << list(FILTERS).index(f)).otherwise(0) for f in letters)
 
-    judged = row_totals(term_matrix(docs)).select("doc_id", "part", "digest", bits("ABCD").alias("failed"))
+    matrix, _ = term_matrix(docs)
+    judged = row_totals(matrix).select("doc_id", "part", "digest", bits("ABCD").alias("failed"))
     groups = judged.join(marks, "doc_id", "left").fillna(0, ["good", "toxic"]).groupBy(
         "digest", "part", "failed", "good", "toxic").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"))
     # The document with the smallest id is the original of its text; a null id comes last.

@@ -41,8 +41,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = "|".join([RARE_BLANKS, *special])
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.whole = "|".join([RARE_BLANKS, *[re.escape(token.content) for token in special.values()]])
+        self.mark_id = max(special)
+        self.mark = special[self.mark_id].content
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
@@ -66,11 +68,20 @@ class WordEncoder:
         self.ids = self.ids[:self.ends[-1]].copy()
 
     def _learn(self, words: list[str]) -> None:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter((i for ids in lists for i in ids), np.uint32, int(lengths.sum()))
+        """Encode many words in one call, told apart by a special token after each."""
+        joined = [self.mark.join([*words[i:i + 500], ""]) for i in range(0, len(words), 500)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in found]) if found else np.zeros(0, np.uint32)
+        marks = ids == self.mark_id
+        self._remember(words, ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+
+    def _learn_whole(self, texts: list[str]) -> None:
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._remember(texts, np.array([i for ids in lists for i in ids], np.uint32), np.array([len(x) for x in lists], np.int64))
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, new])
+        self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
@@ -102,12 +113,13 @@ class WordEncoder:
             len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
         pieces = pieces.dictionary_encode()
         words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) + len(words) > CACHE_WORDS:
-            self._forget_rare_words()
         new = [w for w in words if w not in self.known]
-        long = [w for w in new if len(w) > LONGEST_WORD]
-        if new:
-            self._learn([w for w in new if len(w) <= LONGEST_WORD] + long)
+        if len(self.known) + len(new) > CACHE_WORDS:
+            self._forget_rare_words()
+            new = [w for w in words if w not in self.known]
+        long = [w for w in new if len(w) > LONGEST_WORD or self.mark in w]
+        self._learn([w for w in new if len(w) <= LONGEST_WORD and self.mark not in w])
+        self._learn_whole(long)
         slots = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         indices = pieces.indices.to_numpy()
         self.uses[slots] += np.bincount(indices, minlength=len(words))
