@@ -94,9 +94,9 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A block holds whole texts of 8 MB together, or a single longer one: ``row_ends``
     (where each document's entries end), ``columns`` (the place of each entry's word
     among the block's ``words``) and ``counts``, with lists of the texts' characters by
-    class and of every other column of ``docs``. ``numbers`` has a row per block with
-    the global number of each of its words, which leaves the large blocks where they
-    are. Words are runs without ASCII blanks, in their own case; a null text has none.
+    class and of every other column of ``docs``. ``numbers`` (block, at, number) gives
+    the words of every block their global number, which leaves the large blocks where
+    they are. Words are runs without ASCII blanks, in their own case; a null text has none.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "term-matrix")
     kept = [name for name in docs.columns if name != "text"]
@@ -105,12 +105,10 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs.select(*kept, "text").mapInArrow(_count_words(kept), _BLOCK + lists).write.option(
         "compression", "zstd").parquet(f"{path}/blocks")
     blocks, partitions = spark.read.parquet(f"{path}/blocks"), 4 * default_parallelism(spark)
-    numbered = (blocks.select("block", F.posexplode("words").alias("at", "word"))
-                      .repartition(partitions, "word").sortWithinPartitions("word")
-                      .mapInArrow(_number(partitions), "block long, at int, number long"))
-    numbered.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "number")))["number"].alias("numbers"),
-    ).write.option("compression", "zstd").parquet(f"{path}/numbers")
+    (blocks.select("block", F.posexplode("words").alias("at", "word"))
+           .repartition(partitions, "word").sortWithinPartitions("word")
+           .mapInArrow(_number(partitions), "block long, at int, number long")
+           .write.option("compression", "zstd").parquet(f"{path}/numbers"))
     return blocks, spark.read.parquet(f"{path}/numbers")
 
 

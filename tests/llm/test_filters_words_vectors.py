@@ -75,14 +75,14 @@ def test_matrix_rows_hold_the_counts_of_their_words(spark):
     texts = ["b a b", None, "c a", "z " * 5]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     matrix, numbers = filter_audit.term_matrix(docs)
-    numbers = {r.block: r.numbers for r in numbers.collect()}
+    numbers = {(r.block, r["at"]): r.number for r in numbers.collect()}
     blocks = matrix.collect()
-    known = {(word, number) for block in blocks for word, number in zip(block.words, numbers.get(block.block, []))}
+    known = {(word, numbers[block.block, at]) for block in blocks for at, word in enumerate(block.words)}
     assert sorted(word for word, _ in known) == ["a", "b", "c", "z"] and len({number for _, number in known}) == 4
     known = dict(known)
     for block in blocks:
         for doc, begin, end in zip(block.doc_id, [0, *block.row_ends], block.row_ends):
-            row = {numbers[block.block][c]: n for c, n in zip(block.columns[begin:end], block.counts[begin:end])}
+            row = {numbers[block.block, c]: n for c, n in zip(block.columns[begin:end], block.counts[begin:end])}
             assert row == {known[w]: n for w, n in Counter((texts[doc] or "").split()).items()}
 
 
