@@ -130,6 +130,25 @@ def test_merge_updates_existing_keys(spark):
     assert got == {"P1": 1, "P2": 20, "P3": 3}
 
 
+def test_small_merge_leaves_other_buckets_alone(spark):
+    path = tempfile.mkdtemp(prefix="merge-s-") + "/t"
+    merge.merge_by_key(spark, path, spark.range(1000).selectExpr("id", "id AS v"), "id", buckets=16)
+    before = merge.current_folders(spark, path)
+    assert len(before) == 16
+    got = merge.merge_by_key(spark, path, spark.createDataFrame([(7, -7), (7000, 1), (None, 3)], "id long, v long"), "id")
+    after = merge.current_folders(spark, path)
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    assert {r.id: r.v for r in got.collect()} == {**{i: i for i in range(1000)}, 7: -7, 7000: 1}
+
+
+def test_merge_of_an_empty_extract(spark):
+    path = tempfile.mkdtemp(prefix="merge-e-") + "/t"
+    rows = spark.createDataFrame([("P1", 1)], "purchase_id string, v int")
+    assert merge.merge_by_key(spark, path, rows.limit(0), "purchase_id").count() == 0
+    assert merge.merge_by_key(spark, path, rows, "purchase_id").count() == 1
+    assert merge.merge_by_key(spark, path, rows.limit(0), "purchase_id").count() == 1
+
+
 def test_nightly_refresh_restart_matches_uninterrupted(spark):
     folder = data_dir("sf0.001")
     whole = tempfile.mkdtemp(prefix="nightly-a-")

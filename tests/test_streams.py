@@ -68,6 +68,22 @@ def test_purchase_revenue_and_rfm_state_streams(spark):
     compare(state, expected, ["customer_id"])
 
 
+def test_rfm_state_keeps_one_row_per_customer_after_a_restart(spark):
+    folder = data_dir("odd")
+    flat = _flat_files(_split_source(spark, folder, "purchases", 5))
+    files = sorted(os.listdir(flat))
+    staged, out = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="rfm-restart-")
+    for part in (files[:4], files[4:]):
+        for f in part:
+            os.link(os.path.join(flat, f), os.path.join(staged, f))
+        got = aggregates.rfm_state_stream(spark, staged, out, files_per_batch=1)
+        stored = got.count()
+        assert stored == got.select("customer_id").distinct().count()
+    compare(got, run_duckdb(aggregates.RFM_STATE_STREAM_SQL, folder), ["customer_id"])
+    rows = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/rfm_state_state").count()
+    assert rows <= 4 * stored  # the current rows, and what the last batch of each run replaced
+
+
 def test_dedupe_stream_restart_keeps_each_id_once(spark):
     folder = data_dir("odd")
     flat = _flat_files(_split_source(spark, folder, "logins", 2))
