@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm import sequence_model
-from coursepulse.llm.text import blocks
+from coursepulse.llm.text import NON_BLANK, blocks, runs
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
-#: Words without any of these are plain: they carry no data of a kind looked for here.
+#: Every fixed pattern needs one of these.
 TELLING = re.compile(r"[0-9@]")
 _TELLING_BYTES = np.zeros(256, dtype=bool)
 _TELLING_BYTES[[*range(0x30, 0x3A), 0x40]] = True
-CONTEXT = 2
+#: Letters that a word needs before their mix of cases can tell a random one, and judged words remembered.
+RANDOM_LETTERS = 16
+KNOWN_WORDS = 200_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]")
@@ -66,15 +68,27 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _random_cases(word: str) -> bool:
+    """Whether upper and lower case alternate as in a random string, not as in a sentence or a compound name."""
+    letters = re.sub(r"[^A-Za-z]", "", word)
+    upper = len(re.findall(r"[A-Z]", letters))
+    changes = len(re.findall(r"(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]", letters))
+    return (len(letters) >= RANDOM_LETTERS and 3 * len(letters) <= 10 * upper <= 7 * len(letters)
+            and 10 * changes >= 3 * len(letters))
+
+
 def word_shape(word: str) -> list[str]:
     """Features of a word: how many digits of how long a word, and the marks that give data away."""
+    mixed = len(word) >= RANDOM_LETTERS and _random_cases(word)
     if not TELLING.search(word):
-        return ["plain"]
+        return ["letters", "mixed"] if mixed else ["plain"]
     core = word.strip(_EDGES)
     digits, letters = sum(c.isdigit() for c in core), sum(c.isalpha() for c in core)
     size = next(n for n in (1, 2, 3, 5, 8, 13, 19, 10**9) if digits <= n)
     shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core)))
     names = [f"digits<={size}", f"shape={shape[:12]}" if len(shape) <= 12 else "shape=long", f"letters={letters > 0}"]
+    if mixed:
+        names.append("mixed")
     if re.fullmatch(r"[0-9a-fA-F]{24,}", core) and letters and digits:
         names.append("hex")
     if re.fullmatch(r"[0-9]{14,19}", core):
@@ -115,51 +129,103 @@ def train() -> sequence_model.Chain:
     return sequence_model.train(*labelled_examples())
 
 
-def model_spans(text: str, model: sequence_model.Chain) -> list[Span]:
-    """Spans that the sequence model finds, without punctuation around them.
+class _Judge:
+    """Remembers which words are calm to the model: three in a row are plain wherever they stand."""
+
+    def __init__(self, model: sequence_model.Chain):
+        self.model = model
+        self.known: dict[str, bool] = {}
+
+    def calm(self, words: list[str]) -> np.ndarray:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        shapes = [tuple(word_shape(w)) for w in new]
+        kinds = list(dict.fromkeys(shapes))
+        calm = dict(zip(kinds, self.model.calm(kinds).tolist()))
+        judged = dict(zip(new, map(calm.__getitem__, shapes)))
+        out = np.fromiter((judged[w] if w in judged else self.known[w] for w in words), bool, len(words))
+        self.known.update((w, is_calm) for w, is_calm in judged.items() if len(w) <= 64)
+        return out
+
+
+def _model_spans(data: np.ndarray, offsets: np.ndarray, judge: _Judge) -> dict[int, list[Span]]:
+    """Spans that the sequence model finds in a block of texts, by text, without punctuation around them.
 
-    More than twice ``CONTEXT`` plain words in a row end a chain: nothing between
-    them can be data, so every stretch with a telling word is decoded by itself.
+    The model sees every word. A text is cut into chains inside rows of calm words,
+    which leaves the labels as they would be for the text as a whole.
     """
-    words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-    telling = [i for i, (a, b) in enumerate(words) if TELLING.search(text, a, b)]
-    chains: list[tuple[int, int]] = []
-    for i in telling:
-        low, high = max(0, i - CONTEXT), min(len(words), i + CONTEXT + 1)
-        if chains and low <= chains[-1][1]:
-            chains[-1] = chains[-1][0], high
-        else:
-            chains.append((low, high))
-    found: list[Span] = []
-    decoded = model.decode([[word_shape(text[a:b]) for a, b in words[low:high]] for low, high in chains])
-    for (low, _), labels in zip(chains, decoded):
+    starts, ends = runs(NON_BLANK[data], offsets)
+    if not len(starts):
+        return {}
+    edges = np.stack([starts, ends], axis=1).ravel().astype(np.int64)  # words, and the blanks between them
+    pieces = pa.LargeStringArray.from_buffers(
+        len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+    calm = judge.calm(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()[::2]]
+    text = np.searchsorted(offsets, starts, "right") - 1
+    same = text[1:] == text[:-1]
+    rows = calm[1:] & calm[:-1] & same
+    plain = np.zeros(len(calm) + 2, dtype=bool)
+    for shift in range(3):
+        plain[shift:shift + max(0, len(rows) - 1)] |= rows[1:] & rows[:-1]
+    plain = plain[:len(calm)]
+    touched = ~plain  # with a word on each side, whose label is known
+    touched[1:] |= ~plain[:-1] & same
+    touched[:-1] |= ~plain[1:] & same
+    at = np.flatnonzero(touched)
+    if calm[at].all():
+        return {}
+    cuts = np.flatnonzero((np.diff(at) > 1) | (np.diff(text[at]) > 0)) + 1
+    chains = np.split(at, cuts)
+    points = np.cumsum((data & 0xC0) != 0x80)  # code points up to and with each byte
+
+    def said(first: int, last: int) -> str:
+        return data[starts[first]:ends[last]].tobytes().decode()
+
+    found: dict[int, list[Span]] = {}
+    decoded = judge.model.decode([[word_shape(said(i, i)) for i in chain] for chain in chains])
+    for chain, labels in zip(chains, decoded):
         i = 0
         while i < len(labels):
             end = i + 1
             while end < len(labels) and labels[end] == labels[i]:
                 end += 1
-            start, stop = words[low + i][0], words[low + end - 1][1]
-            said = text[start:stop]
-            if labels[i] != "O" and TELLING.search(said):
-                start += len(said) - len(said.lstrip(_EDGES))
-                stop -= len(said) - len(said.rstrip(_EDGES))
-                found.append((labels[i], start, stop))
+            if labels[i] != "O":
+                words, row = said(chain[i], chain[end - 1]), int(text[chain[i]])
+                core = words.strip(_EDGES)
+                start = int(points[starts[chain[i]]] - points[offsets[row]]) + len(words) - len(words.lstrip(_EDGES))
+                if core:
+                    found.setdefault(row, []).append((labels[i], start, start + len(core)))
             i = end
     return found
 
 
-def all_spans(text: str, model: sequence_model.Chain) -> tuple[list[Span], list[Span]]:
-    """(pattern spans, those with what the model adds); the model never overrides a pattern."""
-    base = pattern_spans(text)
-    added = [s for s in model_spans(text, model) if all(s[2] <= a or b <= s[1] for _, a, b in base)]
-    return base, sorted(base + added, key=lambda span: (span[1], KINDS.index(span[0])))
+def _apart(spans: list[Span], base: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``base``; both are in order of start."""
+    kept, at, reach = [], 0, 0
+    for span in spans:
+        while at < len(base) and base[at][1] < span[2]:
+            reach = max(reach, base[at][2])
+            at += 1
+        if reach <= span[1]:
+            kept.append(span)
+    return kept
 
 
-def _telling_rows(column: pa.Array) -> Iterator[int]:
-    """Rows whose text has a digit or an @ at all."""
-    for row, _, data, offsets in blocks(column):
+def _search(column: pa.Array, judge: _Judge) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
+    """(row, text, pattern spans, those with what the model adds) of texts that may have any.
+
+    The model never overrides a pattern.
+    """
+    for first, _, data, offsets in blocks(column):
+        added = _model_spans(data, offsets, judge)
         at = np.flatnonzero(_TELLING_BYTES[data])
-        yield from (row + np.flatnonzero(np.diff(np.searchsorted(at, offsets)))).tolist()
+        telling = np.flatnonzero(np.diff(np.searchsorted(at, offsets))).tolist()
+        for row in sorted({*telling, *added}):
+            text = column[first + row].as_py()
+            base = pattern_spans(text)
+            spans = base + _apart(added.get(row, []), base)
+            yield first + row, text, base, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def find_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame:
@@ -170,11 +236,12 @@ def find_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame
     """
     def find(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        judge = _Judge(model)
         for batch in source:
             base: list[list[Span]] = [[] for _ in range(batch.num_rows)]
             spans = list(base)
-            for row in _telling_rows(batch.column("text")):
-                base[row], spans[row] = all_spans(batch.column("text")[row].as_py(), model)
+            for row, _, patterns, every in _search(batch.column("text"), judge):
+                base[row], spans[row] = patterns, every
             as_rows = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in own] for own in column], kind)
                        for column in (base, spans)]
             yield pa.record_batch([batch.column("doc_id"), *as_rows], names=["doc_id", "base", "spans"])
@@ -186,13 +253,13 @@ def find_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame
 def mask_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``. Nulls stay null."""
     def mask(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _Judge(model)
         for batch in source:
             at = batch.schema.get_field_index("text")
             texts = None
-            for row in _telling_rows(batch.column(at)):
-                text = batch.column(at)[row].as_py()
+            for row, text, _, spans in _search(batch.column(at), judge):
                 parts, end = [], 0
-                for kind, a, b in all_spans(text, model)[1]:
+                for kind, a, b in spans:
                     if b > end:
                         parts += [text[end:max(a, end)], f"<{kind}>" if a >= end else ""]
                         end = b

@@ -28,10 +28,39 @@ class Chain:
             out[i] = self.emit[[self.features[n] for n in names if n in self.features]].sum(axis=0)
         return out
 
-    def decode(self, sequences: Sequence[Sequence[Sequence[str]]]) -> list[list[str]]:
-        """The most probable labels of each sequence (Viterbi, all sequences side by side)."""
-        if not sequences:
-            return []
+    def calm(self, words: Sequence[Sequence[str]]) -> np.ndarray:
+        """Words of which three or more in a row carry the first label in the best path of any sequence.
+
+        Giving them that label gains more than the label pairs within the row and around it can
+        lose. One such word is enough at the start or end of a sequence. So a sequence may be
+        cut inside these rows, one word left on each side, without changing its best path.
+        """
+        scores, move = self.scores(words), self.move
+        gain = (scores[:, :1] - scores)[:, 1:].min(axis=1, initial=np.inf)
+        within = (move[0, 0] - move[1:, 1:]).min(initial=0)
+        enter = min((move[0, 0] - move[0, 1:]).min(initial=np.inf), (self.start[0] - self.start[1:]).min(initial=np.inf))
+        leave = (move[0, 0] - move[1:, 0]).min(initial=0)
+        after = (move[1:, :1] - move[1:, 1:]).min(initial=0)
+        before = (move[:1, 1:] - move[1:, 1:]).min(initial=0)
+        single = gain + np.minimum(enter + min(before, leave), after + leave) > 0
+        return single & (gain + within > 0) & (3 * gain + 2 * within + after + before > 0)
+
+    def decode(self, sequences: Sequence[Sequence[Sequence[str]]], cells: int = 1 << 18) -> list[list[str]]:
+        """The most probable labels of each sequence, sequences of like length side by side.
+
+        A step holds at most ``cells`` padded words, or one sequence if that is longer.
+        """
+        order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
+        out: list[list[str]] = [[] for _ in sequences]
+        at = 0
+        while at < len(order):
+            group = order[at:at + max(1, cells // max(1, len(sequences[order[at]])))]
+            for i, labels in zip(group, self._viterbi([sequences[i] for i in group])):
+                out[i] = labels
+            at += len(group)
+        return out
+
+    def _viterbi(self, sequences: Sequence[Sequence[Sequence[str]]]) -> list[list[str]]:
         lengths = np.array([len(s) for s in sequences])
         order = np.argsort(-lengths, kind="stable")
         emitted = np.zeros((len(sequences), max(1, lengths.max()), len(self.labels)))

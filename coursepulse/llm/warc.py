@@ -19,15 +19,15 @@ END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
 
-_RECORD = ("record_id string, type string, concurrent_to string, uri string, digest string, "
+_RECORD = ("record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, "
            "fields map<string,string>, payload binary")
 
 
-def _record_id(kind: str, page: str = "page_id") -> Column:
+def _record_id(kind: str, *identity: Column) -> Column:
     """A stable URN for one record of a capture, so that a repeated task writes the same ids."""
-    digits = F.md5(F.concat_ws(":", F.lit(kind), F.col(page)).cast("binary"))
+    told = F.to_json(F.struct(F.lit(kind).alias("kind"), *[c.alias(f"c{i}") for i, c in enumerate(identity)]))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
-        digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
+        F.md5(told.cast("binary")), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
 def _record(kind: Column | str, record_id: Column, content_type: str, block: Column, *headers: Column) -> Column:
@@ -43,48 +43,51 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(END)), F.lit(""))
 
 
-def equal_payloads(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """Pages whose payload another page carries too: page_id and refers_to, the largest such page_id."""
-    keyed = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1(
-        F.col("html").cast("binary")).alias("digest"))
-    groups = keyed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
-    groups = groups.where("least < refers_to").drop("least")
-    return keyed.join(groups, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+def _originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """Digests of payloads that several captures carry, each with the capture that keeps the payload."""
+    capture = F.struct("page_id", "uri")
+    found = pages.where(F.octet_length("html") >= min_bytes).groupBy(F.col("digest").alias("of_digest")).agg(
+        F.max(capture).alias("original"), F.min(capture).alias("_least"))
+    return found.where(~F.col("original").eqNullSafe(F.col("_least"))).drop("_least")
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_bytes: int = 1000,
                    records_per_file: int = 30_000) -> None:
     """Write every page (page_id, url, html) as gzipped WARC files under ``path``.
 
-    The payload is the html in UTF-8, a null one empty. Of pages with equal
-    payloads of at least ``min_revisit_bytes``, that with the largest page_id is
-    written whole and the others as revisits of it. A null url becomes
-    ``urn:unknown``; line breaks in it are percent-encoded. ``page_id`` names a
-    capture: rows that repeat one are one capture. Other columns are ignored.
+    The payload is the html in UTF-8, a null one empty. Of captures with equal
+    payloads of at least ``min_revisit_bytes``, that with the largest page_id (then
+    url) is written whole and the others as revisits of it. A null url becomes
+    ``urn:unknown``; line breaks in it are percent-encoded. Pages that share a page_id
+    or have none are captures of their own; only rows equal in page_id, url and html
+    are one capture. Other columns are ignored.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     uri = F.coalesce(F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"), F.lit("urn:unknown"))
-    pages = pages.select(F.col("page_id").cast("long"), uri.alias("uri"), html.alias("html"))
-    rows = pages.join(equal_payloads(pages, min_revisit_bytes).distinct(), "page_id", "left").withColumn(
+    pages = pages.select(F.col("page_id").cast("long"), uri.alias("uri"), html.alias("html"),
+                         F.sha1(html.cast("binary")).alias("digest"))
+    rows = pages.join(_originals(pages, min_revisit_bytes), F.col("digest") == F.col("of_digest"), "left").withColumn(
         "captured_at", F.lit(captured_at))
-    revisit, response_id = F.col("refers_to").isNotNull(), _record_id("response")
+    own = [F.col("page_id"), F.col("uri"), F.col("digest")]
+    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.struct("page_id", "uri"))
+    response_id = _record_id("response", *own)
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
         F.octet_length("html").cast("string"), F.lit(END + END), F.when(revisit, "").otherwise(F.col("html")))
-    original = F.when(revisit, _record_id("response", "refers_to"))
+    original = F.when(revisit, _record_id("response", F.col("original.page_id"), F.col("original.uri"), F.col("digest")))
     target, together = _header("WARC-Target-URI", F.col("uri")), _header("WARC-Concurrent-To", response_id)
     response = _record(
         F.when(revisit, "revisit").otherwise("response"), response_id, "application/http;msgtype=response", http,
-        target, _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.col("html").cast("binary")))),
+        target, _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", original),
         F.when(revisit, f"WARC-Profile: {PROFILE}{END}").otherwise(""))
     request = _record(
-        "request", _record_id("request"), "application/http;msgtype=request",
+        "request", _record_id("request", *own), "application/http;msgtype=request",
         F.concat(F.lit("GET "), F.col("uri"), F.lit(f" HTTP/1.1{END}{END}")), target, together)
     metadata = _record(
-        "metadata", _record_id("metadata"), "application/warc-fields",
+        "metadata", _record_id("metadata", *own), "application/warc-fields",
         F.concat(_header("page-id", F.col("page_id").cast("string")),
-                 _header("refers-to-page-id", F.col("refers_to").cast("string"))), target, together)
+                 _header("refers-to-page-id", F.when(revisit, F.col("original.page_id").cast("string")))), target, together)
     (rows.select(F.explode(F.array(response, request, metadata)).alias("value"))
          .write.option("lineSep", END + END).option("compression", "gzip")
          .option("maxRecordsPerFile", records_per_file).text(path))
@@ -137,12 +140,14 @@ def parse_records(content: bytes) -> Iterator[dict]:
             fields = _fields(block)
         yield {
             "record_id": head["warc-record-id"], "type": head["warc-type"],
-            "concurrent_to": head.get("warc-concurrent-to"), "uri": head.get("warc-target-uri"),
+            "concurrent_to": head.get("warc-concurrent-to"), "refers_to": head.get("warc-refers-to"),
+            "uri": head.get("warc-target-uri"),
             "digest": head.get("warc-payload-digest"), "fields": list(fields.items()), "payload": payload}
 
 
 _ARROW = pa.schema([
-    ("record_id", pa.string()), ("type", pa.string()), ("concurrent_to", pa.string()), ("uri", pa.string()),
+    ("record_id", pa.string()), ("type", pa.string()), ("concurrent_to", pa.string()),
+    ("refers_to", pa.string()), ("uri", pa.string()),
     ("digest", pa.string()), ("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
 
 
@@ -175,7 +180,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Records meet through the id of the response that they are concurrent to. A
     capture without a request or metadata record has null there; requests and
     metadata without a response are left out. Digest and length are those of the
-    full payload, for a revisit as its record states them.
+    full payload, for a revisit as its record states them; ``refers_to`` is the
+    capture_id of the response that it repeats.
     """
     main = F.col("type").isin("response", "revisit")
     # The payload is gathered by itself, so that only readers who select it shuffle it.
@@ -185,7 +191,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             F.col("fields")["content-length"].cast("long")).cast("long").alias("payload_bytes"),
         F.when(F.col("type") == "response", F.sha1("payload")).otherwise(
             F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
-        F.col("uri"))
+        F.col("uri"), F.col("refers_to"))
     return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
         _first(main, summary).alias("summary"),
         _first(main, F.col("payload")).alias("payload"),

@@ -1,6 +1,8 @@
 """Corpus operators against plain versions of the same rules, on small rows built here."""
 
+import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm import (
     boosting, components, decontamination, differencing, jaccard, language, packing, private_data, quality_model,
-    quality_rules, repeats, token_files, tokens, warc)
+    quality_rules, repeats, sequence_model, token_files, tokens, warc)
 from coursepulse.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,6 +87,26 @@ def test_archives_round_trip(spark):
         assert capture.request is not None
 
 
+def test_archives_keep_pages_that_share_or_lack_an_id(spark):
+    same = "<p>made up</p>" * 100
+    pages = [(1, "a", "one"), (1, "a", "two"), (1, "b", "one"), (None, "c", "three"), (None, "d", "three"), (None, None, None),
+             (5, "e", same), (5, "f", same), (None, "g", same), (3, "h", same), (3, "h", same)]
+    path = work_dir(spark, "test-shared")
+    docs = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
+    warc.write_archives(docs, path, "2024-01-01T00:00:00Z")
+    captures = warc.assemble_captures(warc.read_records(spark, path)).collect()
+    found = {(c.metadata.fields.get("page-id"), c.response.uri, c.response.payload_digest): c for c in captures}
+    digest = {p: hashlib.sha1((p[2] or "").encode()).hexdigest() for p in pages}
+    assert len(captures) == len(found) == len(set(pages))
+    assert set(found) == {(None if p[0] is None else str(p[0]), p[1] or "urn:unknown", digest[p]) for p in pages}
+    original = found["5", "f", digest[pages[6]]]
+    revisits = [c for c in captures if c.response.type == "revisit"]
+    assert sorted(c.response.uri for c in revisits) == ["e", "g", "h"]
+    assert {c.response.refers_to for c in revisits} == {original.capture_id} and bytes(original.response.payload) == same.encode()
+    warc.write_archives(docs.limit(0), path + "-none", "2024-01-01T00:00:00Z")
+    assert warc.assemble_captures(warc.read_records(spark, path + "-none")).count() == 0
+
+
 def plain_ids(file, text, end):
     from tokenizers import Tokenizer
 
@@ -197,6 +219,68 @@ def test_personal_data_patterns_and_model(spark):
     assert masked == {1: 'key = "<secret>", bye', 2: rows[1][1], 3: None, 4: "", 5: "mail me: é@x <email>!"}
 
 
+def made_up_data(rng, count):
+    """Invented lines that hold personal data or a secret, or numbers and names that are neither."""
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    makers = {
+        "email": lambda: f"{rng.choice(['eva', 'tom_k', 'r.lind'])}{digits(2)}@{rng.choice(['post', 'mail3'])}.example.org",
+        "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
+        "phone": lambda: rng.choice([f"+1 ({digits(3)}) 555-{digits(4)}", f"({digits(3)}) 555-{digits(4)}"]),
+        "secret": lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64]))),
+        "letters": lambda: "".join(rng.choices(letters, k=rng.randint(24, 40)))}
+    plain = [lambda: digits(rng.randint(1, 9)), lambda: f"{digits(2)}.{digits(2)}.20{digits(2)}", lambda: f"{digits(2)}:{digits(2)}",
+             lambda: "parseTheNextLineOfInput", lambda: "Lebensversicherungsgesellschaft", lambda: f"B{digits(2)}", lambda: "INTERNATIONALIZATION"]
+    for _ in range(count):
+        kind = rng.choice([*makers, None, None])
+        words = [rng.choice("we saw the old file and then wrote down what was left of it".split()) for _ in range(rng.randint(0, 9))]
+        words += [rng.choice(plain)() if rng.random() < 0.5 else "then"]
+        said = makers[kind]() if kind else rng.choice(plain)()
+        before = "".join(w + " " for w in words)
+        span = ("secret" if kind == "letters" else kind, len(before), len(before) + len(said)) if kind else None
+        # A word follows, as the fixed pattern of phone numbers runs on into any digits.
+        yield kind, before + said + " and " + " ".join(reversed(words)), span
+
+
+def test_personal_data_of_unseen_lines(spark):
+    lines = list(made_up_data(random.Random(8), 3000))
+    docs = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(lines)], "doc_id long, text string")
+    found = collected(private_data.find_private_data(docs, private_data.train()), "spans")
+    hits, held, extra = collections.Counter(), collections.Counter(), 0
+    for i, (kind, _, span) in enumerate(lines):
+        spans = {tuple(s) for s in found[i]}
+        held[kind] += 1
+        hits[kind] += span in spans
+        extra += len(spans - {span})
+    recall = {kind: hits[kind] / held[kind] for kind in held if kind}
+    precision = sum(hits.values()) / (sum(hits.values()) + extra)
+    assert min(recall.values()) >= 0.9 and precision >= 0.9, (recall, precision)
+
+
+def test_chains_are_labelled_like_whole_texts():
+    model, rng = private_data.train(), random.Random(9)
+    text = " ".join(text for _, text, _ in made_up_data(rng, 300))
+    words = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    labels = model.decode([[private_data.word_shape(text[a:b]) for a, b in words]])[0]
+    data = np.frombuffer(text.encode(), np.uint8)
+    spans = private_data._model_spans(data, np.array([0, len(data)]), private_data._Judge(model))[0]
+    told = [next((k for k, a, b in spans if a < end and start < b), "O") for start, end in words]
+    assert told == labels
+
+
+def test_best_path_equals_trying_all():
+    rng = np.random.default_rng(3)
+    model = sequence_model.Chain(("O", "a", "b"), {f: i for i, f in enumerate("xyz")}, rng.normal(size=(3, 3)),
+                                 rng.normal(size=(3, 3)), rng.normal(size=3))
+    sequences = [[list(rng.choice(list("xyz"), rng.integers(0, 3), replace=False)) for _ in range(n)] for n in (1, 5, 0, 3, 6)]
+    for words, labels in zip(sequences, model.decode(sequences, cells=7)):
+        scores = model.scores(words)
+        paths = itertools.product(range(3), repeat=len(words))
+        best = max(paths, key=lambda p: sum(scores[i, k] for i, k in enumerate(p)) + sum(model.move[a, b] for a, b in zip(p, p[1:]))
+                   + (model.start[p[0]] if p else 0))
+        assert labels == [model.labels[k] for k in best]
+
+
 def test_shape_of_a_long_word():
     # Made-up words that only begin like a secret, or like an address.
     assert "hex" in private_data.word_shape("0a" * 150)
