@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.text import ALPHANUMERIC, LOWER, blocks, window_hashes, word_hashes
+from coursepulse.llm.text import ALPHANUMERIC, LOWER, blocks, giving_back, window_hashes, word_hashes
 
 BLOCK_WINDOWS = 2_000_000
 _FILTER_BITS = 22
@@ -137,8 +137,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
         own = windows.where(F.pmod(F.xxhash64("hash"), F.lit(parts)) == part).collect()
         scan = _scan(spark.sparkContext.broadcast(_Windows(own)), length)
         if part < parts - 1:
-            found = found.mapInArrow(scan, kind)
+            found = found.mapInArrow(giving_back(scan), kind)
     # The last scan also sums up, which spares every task a second Python process.
     return found.mapInArrow(
-        lambda source: _summary(scan(source)),
+        giving_back(lambda source: _summary(scan(source))),
         "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")

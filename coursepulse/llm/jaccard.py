@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
-from coursepulse.llm.text import NON_BLANK, blocks, mix, window_hashes, word_hashes
+from coursepulse.llm.text import NON_BLANK, blocks, giving_back, mix, window_hashes, word_hashes
 from coursepulse.session import work_dir
 
 SKETCH_BITS = 20
@@ -105,7 +105,7 @@ def rarity(docs: DataFrame, words: int) -> np.ndarray:
     The table has a fixed size whatever the corpus. It only orders n-grams, so a
     shared counter can cost time but no link.
     """
-    rows = (docs.select("text").mapInArrow(_sketch(words), "slice int, counts binary")
+    rows = (docs.select("text").mapInArrow(giving_back(_sketch(words)), "slice int, counts binary")
                 .repartition("slice").mapInArrow(_add_slices, "slice int, counts binary").collect())
     counters = np.zeros((1 << (SKETCH_BITS - SLICE_BITS), 1 << SLICE_BITS), dtype=np.int32)
     for row in rows:
@@ -245,17 +245,17 @@ def _plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
              for side in ("a", "b")}
     most = most_different(F.col("n_a"), F.col("n_b"), percent) + F.lit(1e-6)
     return pairs.join(sides["a"], "a").join(sides["b"], "b").select("a", "b", "p_a", "p_b", most.alias("most")).mapInArrow(
-        _alike, "a long, b long").distinct()
+        giving_back(_alike), "a long, b long").distinct()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold; only sets in a pair are built."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     few = pairs.count() <= BROADCAST_IDS // 2
-    sets = docs.join(F.broadcast(ids) if few else ids, "doc_id").mapInArrow(_sets(words), "id long, members binary")
+    sets = docs.join(F.broadcast(ids) if few else ids, "doc_id").mapInArrow(giving_back(_sets(words)), "id long, members binary")
     left = pairs.join(sets, F.col("a") == F.col("id")).select("a", "b", F.col("members").alias("left"))
     both = left.join(sets, F.col("b") == F.col("id")).select("a", "b", "left", F.col("members").alias("right"))
-    return both.mapInArrow(_compare(percent), "a long, b long")
+    return both.mapInArrow(giving_back(_compare(percent)), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -272,7 +272,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     path = work_dir(spark, "jaccard")
     shared = spark.sparkContext.broadcast(rarity(docs, words))
     docs.mapInArrow(
-        _signatures(shared, words, percent),
+        giving_back(_signatures(shared, words, percent)),
         "doc_id long, n long, print binary, parity binary, lists int, keys array<long>").write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
     classes = signed.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("class"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.differencing import batches as batch_edges
 from coursepulse.llm.differencing import pack
-from coursepulse.llm.text import small_batches
+from coursepulse.llm.text import giving_back, small_batches
 from coursepulse.llm.tokens import WordEncoder
 from coursepulse.session import default_parallelism
 
@@ -102,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     piece = _PIECE + (", ids array<int>" if with_ids else "")
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _pieces(tokenizer, capacity, end_id, with_ids), piece)
+        giving_back(_pieces(tokenizer, capacity, end_id, with_ids)), piece)
     return (pieces.repartition(default_parallelism(docs.sparkSession), "doc_id", "start")
                   .sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_id", "start", "ids_crc32")
-                  .mapInArrow(_sequences(capacity), piece + ", sequence_id long, offset long"))
+                  .mapInArrow(giving_back(_sequences(capacity)), piece + ", sequence_id long, offset long"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm import sequence_model
-from coursepulse.llm.text import NON_BLANK, blocks, runs
+from coursepulse.llm.text import NON_BLANK, blocks, giving_back, runs
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -247,7 +247,7 @@ def find_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame
             yield pa.record_batch([batch.column("doc_id"), *as_rows], names=["doc_id", "base", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        find, f"doc_id long, base {SPANS}, spans {SPANS}")
+        giving_back(find), f"doc_id long, base {SPANS}, spans {SPANS}")
 
 
 def mask_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame:
@@ -269,4 +269,4 @@ def mask_private_data(docs: DataFrame, model: sequence_model.Chain) -> DataFrame
             yield batch if texts is None else batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
 
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(giving_back(mask), docs.schema)

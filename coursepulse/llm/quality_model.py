@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from coursepulse.llm import boosting
-from coursepulse.llm.text import NON_BLANK, blocks, mix, window_hashes, word_hashes
+from coursepulse.llm.text import NON_BLANK, blocks, giving_back, mix, window_hashes, word_hashes
 
 SAMPLE_ROWS = 10_000
 FEATURES = ("log_words", "word_length", "upper", "digits", "symbols", "punctuation", "non_ascii", "line_breaks",
@@ -78,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     rows = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                 .join(F.broadcast(known), "doc_id").select("quality", "text")
-                .mapInArrow(_sampled, "quality int, row array<double>").collect())
+                .mapInArrow(giving_back(_sampled), "quality int, row array<double>").collect())
     rows.sort()  # the order of tasks must not change the trees
     values = np.array([r.row for r in rows], dtype=float).reshape(len(rows), len(FEATURES))
     return boosting.fit(values, np.array([r.quality for r in rows], dtype=int))
@@ -97,4 +97,4 @@ def score_documents(docs: DataFrame, model: boosting.Trees) -> DataFrame:
 
     docs = docs.drop("score").withColumn("text", F.col("text").cast("string"))
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(giving_back(score), schema)

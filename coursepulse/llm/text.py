@@ -8,7 +8,8 @@ byte classes below stand for classes of characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -59,6 +60,21 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(row, end - row)
 
 
+def giving_back(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task`` with its memory returned to the system at its end.
+
+    Python workers serve many tasks. What one task freed would otherwise stay with its
+    worker, beside all that later stages need in other workers and in the JVM.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _powers.cache_clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+    return run
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True bytes; a run never crosses from one text into the next."""
     before = np.zeros(len(inside) + 1, dtype=bool)
