@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import (approx, behavior, clustering, cube, engagement, forecast, integrity, lifetime,
-                                    measures, profiling, recommend, repair, rfm, segments, validation)
+                                    measures, profiling, recommend, repair, retention, rfm, segments, validation)
 from coursepulse.plans import nightly
 from coursepulse.session import work_dir
 from coursepulse.sources import csv_export, merge, raw_load
@@ -302,6 +302,17 @@ def monthly_retention_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.monthly_retention_change(_tables(spark, data_dir).purchases)
 
 
+def monthly_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly profit change by new, returned, continuing and lapsed customers."""
+    t = _tables(spark, data_dir)
+    return retention.monthly_profit_bridge(t.purchases, t.courses)
+
+
+def time_to_next_purchase(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How many customers have not bought again after how many days."""
+    return retention.time_to_next_purchase(_tables(spark, data_dir).purchases, as_of)
+
+
 def avg_monthly_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean over months of the monthly repeat purchase rate."""
     return measures.avg_monthly_repeat_rate(_tables(spark, data_dir).purchases)
