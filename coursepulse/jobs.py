@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.operators import (approx, behavior, clustering, cube, engagement, forecast, integrity, lifetime,
-                                    measures, profiling, recommend, repair, retention, rfm, segments, validation)
-from coursepulse.plans import nightly
+from coursepulse.operators import (approx, behavior, campaigns, clustering, cube, engagement, forecast, integrity, lifetime,
+                                    measures, profiling, recommend, repair, retention, rfm, segments, study_effect,
+                                    validation)
+from coursepulse.plans import cleaning, nightly
 from coursepulse.session import work_dir
 from coursepulse.sources import csv_export, merge, raw_load
 from coursepulse.sources.tables import PlatformTables, table_path
@@ -418,6 +419,12 @@ def engagement_after_purchase(spark: SparkSession, data_dir: str, as_of: str = A
     return engagement.engagement_after_purchase(t.purchases, t.logins, as_of)
 
 
+def study_effect_on_repurchase(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How often customers buy again with and without studying soon after a purchase, per quarter."""
+    t = _tables(spark, data_dir)
+    return study_effect.study_effect_on_repurchase(t.purchases, t.logins, as_of)
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,6 +489,11 @@ def repair_record_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report
 
 
+def clean_platform_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extracts split into clean tables and rows set aside with a reason; rows per table and outcome."""
+    return cleaning.clean_tables(spark, _all_tables(spark, data_dir), out_dir or work_dir(spark, "clean_tables"))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                     as_of: str = AS_OF) -> DataFrame:
     """Load, validation, segmentation, distribution and exports in order, restartable."""
@@ -547,6 +559,19 @@ def course_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return recommend.course_recommendations(t.purchases, t.courses, k)
 
 
+def course_bundles(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Every set of courses that many customers own together, and how its courses predict each other."""
+    t = _tables(spark, data_dir)
+    return campaigns.course_bundles(t.purchases, t.courses, min_share)
+
+
+def retention_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers to win back by value, with the course to resume and the course to offer."""
+    t = _tables(spark, data_dir)
+    return campaigns.retention_campaign(segmentation_frame(spark, data_dir), t.purchases, t.courses, t.assessments,
+                                        recommend.course_recommendations(t.purchases, t.courses, 1))
+
+
 def course_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course, buyers and how many of them studied, were assessed and finished."""
     t = _tables(spark, data_dir)

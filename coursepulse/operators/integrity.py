@@ -43,13 +43,17 @@ def repeated_course_purchases(purchases: DataFrame) -> DataFrame:
             .select(*keys, F.col("n").cast("long"), F.col("distinct_purchases").cast("long")))
 
 
+def domain_rules() -> dict[str, Column]:
+    """The tests that a completion rate and a rating fail when they are outside their domain."""
+    cr, r = F.col("completion_rate"), F.col("rating")
+    return {"completion_out_of_range": (cr < 0) | (cr > 1),
+            "rating_out_of_range": (r < F.lit(0.5)) | (r > 5),
+            "rating_off_grid": (r * 2) != F.floor(r * 2)}
+
+
 def value_domain_violations(assessments: DataFrame) -> DataFrame:
     """Rows with completion outside 0-1, rating outside 0.5-5, rating off the half-star grid."""
-    cr, r = F.col("completion_rate"), F.col("rating")
-    counts = assessments.agg(
-        F.count_if((cr < 0) | (cr > 1)).alias("completion_out_of_range"),
-        F.count_if((r < F.lit(0.5)) | (r > 5)).alias("rating_out_of_range"),
-        F.count_if((r * 2) != F.floor(r * 2)).alias("rating_off_grid"))
+    counts = assessments.agg(*[F.count_if(broken).alias(rule) for rule, broken in domain_rules().items()])
     return counts.selectExpr(
         "stack(3, 'completion_out_of_range', completion_out_of_range, "
         "'rating_out_of_range', rating_out_of_range, 'rating_off_grid', rating_off_grid) AS (rule, n)")

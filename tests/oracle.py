@@ -28,6 +28,8 @@ def run_duckdb(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return v.tolist()
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:

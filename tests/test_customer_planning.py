@@ -1,4 +1,4 @@
-"""Recommendations, the forecast, engagement and id repair on small tables made up here."""
+"""Recommendations, bundles, the forecast, engagement, id repair and cleaning on small tables made up here."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from coursepulse import jobs
-from coursepulse.operators import engagement, forecast, recommend, repair
+from coursepulse.operators import campaigns, engagement, forecast, recommend, repair, study_effect
+from coursepulse.plans import cleaning
 from coursepulse.sources.tables import PlatformTables
 
 PURCHASE = "purchase_id string, customer_id string, course_id string, purchase_date date, amount_paid decimal(12,2)"
@@ -71,3 +72,45 @@ def test_ambiguous_ids_are_left_alone(spark):
     fact = spark.createDataFrame([(" U1", "c1 "), ("u2", "C1"), ("é", "C 1"), (None, None)], "customer_id string, course_id string")
     found = {r.value: r.repaired_id for r in repair.unmatched_ids(ids | dict.fromkeys(repair.FACTS, fact)).collect()}
     assert found == {" U1": None, "u2": "U2", "é": None, "c1 ": "C1", "C 1": None}
+
+
+def test_bundles_that_just_reach_the_share_count(spark):
+    # Of 700 buyers 7 own x and y, exactly 1 %; 6 own x and z, which is too few.
+    owners = [(f"u{i}", c) for i in range(700) for c in ("w" if i >= 13 else "xy" if i < 7 else "xz")]
+    purchases = spark.createDataFrame(owners + [("u0", "x"), ("u0", "unknown"), (None, "z")], "customer_id string, course_id string")
+    courses = spark.createDataFrame([(c,) for c in "wxyz"], "course_id string")
+    found = sorted((*r.if_course_ids, r.then_course_id, r.customers, round(r.confidence, 6), round(r.lift, 4))
+                   for r in campaigns.course_bundles(purchases, courses).collect())
+    assert found == [("x", "y", 7, round(7 / 13, 6), round(700 / 13, 4)), ("y", "x", 7, 1.0, round(700 / 13, 4))]
+    assert campaigns.course_bundles(purchases.limit(0), courses).isEmpty()
+
+
+def test_study_effect_compares_like_with_like(spark):
+    day = date(2024, 1, 1)
+    # a studies on the last day that counts and buys again on the first; b studies a day late and buys again a day late.
+    purchases = spark.createDataFrame([
+        ("p1", "a", "x", day, None), ("p1", "a", "x", day, None), ("p2", "a", "y", day + timedelta(30), None),
+        ("p3", "b", "x", day, None), ("p4", "b", None, day + timedelta(181), None), ("p5", None, "x", day, None)], PURCHASE)
+    logins = spark.createDataFrame([("l1", "a", "x", day + timedelta(29), 5), ("l2", "b", "x", day + timedelta(30), 5),
+                                    ("l3", "a", "z", day + timedelta(31), 5)], LOGIN)
+    found = [tuple(r) for r in study_effect.study_effect_on_repurchase(purchases, logins).collect()]
+    assert found == [("2024-Q1", 3, 1, 1.0, 0.0, 1.0)]
+    assert study_effect.study_effect_on_repurchase(purchases.limit(0), logins).isEmpty()
+
+
+def test_loading_twice_only_adds_duplicates(spark, odd, tmp_path):
+    tables = {name: PlatformTables(spark, odd).table(name) for name in cleaning.TABLES}
+    out = str(tmp_path / "clean")
+    once = {(r.table_name, r.outcome): r.n for r in cleaning.clean_tables(spark, tables, out).collect()}
+    kept = {name: cleaning.read_clean(spark, out, name).toPandas().sort_values(f"{name[:-1]}_id", ignore_index=True) for name in tables}
+    for name in ("customers", "purchases", "logins"):
+        once[name, "duplicate"] = once.get((name, "duplicate"), 0) + tables[name].count()
+        tables[name] = tables[name].union(tables[name])
+    # The second run replaces the first one's output.
+    twice = {(r.table_name, r.outcome): r.n for r in cleaning.clean_tables(spark, tables, out).collect()}
+    assert twice == once
+    for name, before in kept.items():
+        after = cleaning.read_clean(spark, out, name).toPandas().sort_values(f"{name[:-1]}_id", ignore_index=True)
+        assert before.equals(after), name
+    empty = {name: table.limit(0) for name, table in tables.items()}
+    assert cleaning.clean_tables(spark, empty, out).isEmpty()
