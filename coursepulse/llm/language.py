@@ -19,6 +19,7 @@ from coursepulse.llm.text import blocks
 
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 1_000
+SAMPLE_PARTS = 16
 UNKNOWN = "und"
 
 _is_letter = np.full(0x110000, 2, dtype=np.uint8)  # 2: not looked up yet
@@ -83,8 +84,11 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
     id. Rows with a null language or text, and those held out, are never used.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "lang")
-    chosen = known.withColumn("at", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("at") <= sample)
+    # Each part of a language is cut to ``sample`` first, so that no task ranks all of a frequent one.
+    chosen = known.withColumn("place", F.xxhash64("doc_id"))
+    for group in (["lang", F.pmod("place", F.lit(SAMPLE_PARTS))], ["lang"]):
+        chosen = chosen.withColumn("at", F.row_number().over(
+            Window.partitionBy(*group).orderBy("place", "doc_id"))).where(F.col("at") <= sample)
     grams = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
                  .where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
                  .mapInArrow(_count, "lang string, ngram long, n long")
