@@ -17,14 +17,13 @@ rows never lands in a single task, and no join fans out row by row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numeric import exact_mean, ratio, round2_half_up
-from coursepulse.operators.halves import (EARLY, KIND, LATE, SPLIT, classify_days,
-                                          flag_split_rows)
+from coursepulse.operators.halves import EARLY_ROWS, KIND, SPLIT, flag_split_rows, half_points
+from coursepulse.session import checkpoint_root
 
 
 def customer_behavior(assessments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,20 +78,15 @@ def engagement_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                F.count(F.lit(1)).alias("_t")))
     course = of_course.groupBy(*by, "course_id").agg(
         F.sum("login_duration").alias("_cs"), F.count("login_duration").alias("_ck"))
-    return _engagement(uc, course, by)
+    return engagement_from_sums(uc, course, by)
 
 
-def engagement_from_pairs(uc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Engagement from per-(customer, course) sums ``_s`` (minutes), ``_k`` (timed
-    sessions) and ``_t`` (sessions), NULL customers included for the course means."""
-    course = (uc.groupBy(*by, "course_id")
-              .agg(F.sum("_s").alias("_cs"), F.sum("_k").alias("_ck")))
-    return _engagement(uc.where(F.col("customer_id").isNotNull()), course, by)
-
-
-def _engagement(uc: DataFrame, course: DataFrame, by: Sequence[str]) -> DataFrame:
+def engagement_from_sums(uc: DataFrame, course: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Engagement from sums per customer and course, or parts of them: ``_s`` (minutes), ``_k``
+    (timed sessions) and ``_t`` (sessions); ``course`` has minutes ``_cs`` and timed sessions ``_ck``."""
     valid_course = F.col("_cs").isNotNull() & (F.col("_cs") != 0)
-    per_course = uc.join(course, [*by, "course_id"], "inner")
+    # The catalogue is small; a busy course never has to gather its customers in one task.
+    per_course = uc.join(F.broadcast(course), [*by, "course_id"], "inner")
     term = F.when(valid_course, F.col("_s").cast("double") * F.col("_ck") / F.col("_cs"))
     counted = F.when(valid_course, F.col("_k")).otherwise(F.lit(0))
     agg = per_course.groupBy(*by, "customer_id").agg(
@@ -124,81 +118,37 @@ def _purchase_rows(purchases: DataFrame, g: Sequence[str]) -> DataFrame:
             .select(*g, "course_id", "purchase_date", "purchase_id"))
 
 
-class TrendDays(NamedTuple):
-    """Classified days of both trends."""
-    logins: DataFrame
-    purchases: DataFrame
+def _straddling(points: DataFrame) -> DataFrame:
+    return points.where(F.col(EARLY_ROWS) > 0).withColumn(KIND, F.lit(SPLIT))
 
 
-def trend_days(purchases: DataFrame, logins: DataFrame, by: Sequence[str] = (),
-               tag_days=None) -> TrendDays:
-    """Classified days for both trends from one window pass and one checkpoint.
-
-    Returns the login days and purchase days, each as :func:`classify_days`
-    would.
-    With ``tag_days`` the inputs lack the ``by`` columns: daily counts are taken
-    from them first and ``tag_days(daily, date_column)`` adds the ``by`` columns
-    to the (much smaller) daily tables.
-    """
-    base = ["customer_id"] if tag_days else [*by, "customer_id"]
-    g = [*by, "customer_id"]
-    logins_daily = _login_daily(_login_rows(logins, base), base)
-    purchase_daily = (_purchase_rows(purchases, base).groupBy(*base, "purchase_date")
-                      .agg(F.count(F.lit(1)).alias("_cnt")))
-    if tag_days:
-        logins_daily = tag_days(logins_daily, "login_date")
-        purchase_daily = tag_days(purchase_daily, "purchase_date")
-    logins_daily = logins_daily.select(
-        F.lit("login").alias("_src"), *g, F.col("login_date").alias("_day"), "_cnt", "_dsum", "_dcnt")
-    purchase_daily = purchase_daily.select(
-        F.lit("purchase").alias("_src"), *g, F.col("purchase_date").alias("_day"),
-        "_cnt", F.lit(None).cast("long").alias("_dsum"), F.lit(None).cast("long").alias("_dcnt"))
-    days = classify_days(logins_daily.unionByName(purchase_daily), ["_src", *g], "_day", "_cnt")
-    login_days = days.where(F.col("_src") == "login").drop("_src").withColumnRenamed("_day", "login_date")
-    purchase_days = (days.where(F.col("_src") == "purchase").drop("_src", "_dsum", "_dcnt")
-                     .withColumnRenamed("_day", "purchase_date"))
-    return TrendDays(login_days, purchase_days)
-
-
-def session_trend_stats(logins: DataFrame, by: Sequence[str] = (),
-                        days: DataFrame | None = None, untagged: bool = False) -> DataFrame:
+def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Column | None = None) -> DataFrame:
     """Exact sums and counts of session minutes in each half of a customer's sessions.
 
     Columns: ``early_sum, early_cnt, late_sum, late_cnt`` (counts of non-NULL
     durations) plus the unrounded means ``early_avg_duration`` and
-    ``late_avg_duration``.
+    ``late_avg_duration``. With ``dates``, ``by`` names the column that holds each of
+    them, and only sessions up to the date count.
     """
-    g = [*by, "customer_id"]
-    if untagged:
-        # ``logins`` lacks the ``by`` columns: ``days`` carries them, and each row is
-        # matched to every group whose straddling day it falls on.
-        rows = _login_rows(logins, ["customer_id"])
-    else:
-        rows = _login_rows(logins, g)
-    if days is None:
-        days = classify_days(_login_daily(rows, g), g, "login_date", "_cnt")
-
-    def part(kind: str, col: str):
-        return F.sum(F.when(F.col(KIND) == kind, F.col(col)))
-
-    whole_days = days.groupBy(*g).agg(
-        part(EARLY, "_dsum").alias("_es"), part(EARLY, "_dcnt").alias("_ec"),
-        part(LATE, "_dsum").alias("_ls"), part(LATE, "_dcnt").alias("_lc"))
-    flagged = flag_split_rows(rows, days, g, "login_date", "login_id",
-                              join_keys=["customer_id", "login_date"] if untagged else None)
+    g, base = [*by, "customer_id"], ["customer_id"] if dates is not None else [*by, "customer_id"]
+    rows = _login_rows(logins, base)
+    checkpoint_root(logins.sparkSession)
+    points = half_points(_login_daily(rows, base), base, "login_date", "_cnt", ["_dsum", "_dcnt"],
+                         dates, *by[:1] if dates is not None else ()).checkpoint()
+    flagged = flag_split_rows(rows, _straddling(points), g, "login_date", "login_id", join_keys=[*base, "login_date"])
     dur = F.col("login_duration")
     split = flagged.groupBy(*g).agg(
         F.sum(F.when(F.col("_early"), dur)).alias("_es2"),
         F.count(F.when(F.col("_early"), dur)).alias("_ec2"),
         F.sum(F.when(~F.col("_early"), dur)).alias("_ls2"),
         F.count(F.when(~F.col("_early"), dur)).alias("_lc2"))
-    both = whole_days.join(split, g, "left")
+    both = points.join(split, g, "left")
 
-    def total(a: str, b: str):
-        return F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
+    def total(a: str, b: str) -> Column:
+        return F.col(a) + F.coalesce(F.col(b), F.lit(0))
 
-    out = both.select(*g, total("_es", "_es2").alias("early_sum"), total("_ec", "_ec2").alias("early_cnt"),
-                      total("_ls", "_ls2").alias("late_sum"), total("_lc", "_lc2").alias("late_cnt"))
+    out = both.select(*g, total("early__dsum", "_es2").alias("early_sum"), total("early__dcnt", "_ec2").alias("early_cnt"),
+                      total("late__dsum", "_ls2").alias("late_sum"), total("late__dcnt", "_lc2").alias("late_cnt"))
     return out.select(
         "*",
         ratio(F.col("early_sum"), F.nullif(F.col("early_cnt"), F.lit(0))).alias("early_avg_duration"),
@@ -210,68 +160,50 @@ def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by, "customer_id", "early_avg_duration", "late_avg_duration")
 
 
-def rating_trend_stats(purchases: DataFrame, assessments: DataFrame | None,
-                       by: Sequence[str] = (), days: DataFrame | None = None,
-                       rating_sums: DataFrame | None = None, tag_days=None) -> DataFrame:
+def rating_trend_stats(purchases: DataFrame, assessments: DataFrame, by: Sequence[str] = (),
+                       dates: Column | None = None, rating_sums: DataFrame | None = None) -> DataFrame:
     """Exact rating sums and counts over (assessment, purchase) pairs of each half.
 
     Purchases are halved per customer by (purchase_date, purchase_id). Every
     rated assessment pairs with every purchase row of the same customer and
     course, so a course bought twice counts its rating twice. Both sides are
-    reduced to (customer, course) counts and sums first; the pairs are never
-    materialised.
+    reduced to counts per (customer, day, course) and sums per (customer, course)
+    first; the pairs are never materialised.
 
-    With ``tag_days`` (and ``days`` given) the purchases lack the ``by``
-    columns: per-(customer, day, course) counts are taken first and tagged by
-    ``tag_days(counts, "purchase_date")``, and straddling-day rows are matched
-    from the untagged purchases.
+    With ``dates``, ``by`` names the column that holds each of them. Only purchases up to
+    the date count, and of ``rating_sums`` (per customer, course and ``_first``, the
+    first of the dates that sees them) those seen by then.
     """
-    g = [*by, "customer_id"]
-    if tag_days is not None:
-        rows = _purchase_rows(purchases, ["customer_id"])
-        per_day_course = tag_days(rows.groupBy("customer_id", "purchase_date", "course_id")
-                                  .agg(F.count(F.lit(1)).alias("_cnt")), "purchase_date")
-    else:
-        rows = _purchase_rows(purchases, g)
-        per_day_course = rows.groupBy(*g, "purchase_date", "course_id").agg(F.count(F.lit(1)).alias("_cnt"))
-    if days is None:
-        daily = per_day_course.groupBy(*g, "purchase_date").agg(F.sum("_cnt").alias("_cnt"))
-        days = classify_days(daily, g, "purchase_date", "_cnt")
-
-    keys = [*g, "purchase_date"]
-    whole = days.where(F.col(KIND) != SPLIT).select(
-        *[F.col(c).alias(f"_d{i}") for i, c in enumerate(keys)], F.col(KIND))
-    cond = [F.col(c).eqNullSafe(F.col(f"_d{i}")) for i, c in enumerate(keys)]
-    whole_counts = (per_day_course.join(whole, cond, "inner")
-                    .groupBy(*g, "course_id")
-                    .agg(F.sum(F.when(F.col(KIND) == EARLY, F.col("_cnt")).otherwise(0)).alias("_ek"),
-                         F.sum(F.when(F.col(KIND) == LATE, F.col("_cnt")).otherwise(0)).alias("_lk")))
-    flagged = flag_split_rows(rows, days, g, "purchase_date", "purchase_id",
-                              join_keys=["customer_id", "purchase_date"] if tag_days is not None else None)
-    split_counts = (flagged.groupBy(*g, "course_id")
-                    .agg(F.count(F.when(F.col("_early"), F.lit(1))).alias("_ek"),
-                         F.count(F.when(~F.col("_early"), F.lit(1))).alias("_lk")))
-    course_halves = (whole_counts.unionByName(split_counts)
-                     .where(F.col("course_id").isNotNull())
-                     .groupBy(*g, "course_id")
-                     .agg(F.sum("_ek").alias("_ek"), F.sum("_lk").alias("_lk")))
-    if rating_sums is None:
-        rated = (assessments.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull()
-                                   & F.col("rating").isNotNull())
-                 .groupBy(*g, "course_id")
-                 .agg(F.sum("rating").alias("_rs"), F.count(F.lit(1)).alias("_rn")))
-    else:
-        # Pre-summed ratings per (by, customer, course): ``_rs`` and ``_rn``.
-        rated = (rating_sums.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull()
-                                   & (F.col("_rn") > 0))
-                 .select(*g, "course_id", "_rs", "_rn"))
-    pairs = course_halves.join(rated, [*g, "course_id"], "inner")
-    wide = "decimal(20,0)"
-    out = pairs.groupBy(*g).agg(
-        F.sum(F.col("_ek").cast(wide) * F.col("_rs")).alias("early_sum"),
-        F.sum(F.col("_ek") * F.col("_rn")).alias("early_cnt"),
-        F.sum(F.col("_lk").cast(wide) * F.col("_rs")).alias("late_sum"),
-        F.sum(F.col("_lk") * F.col("_rn")).alias("late_cnt"))
+    g, base = [*by, "customer_id"], ["customer_id"] if dates is not None else [*by, "customer_id"]
+    rows = _purchase_rows(purchases, base)
+    sold = rows.groupBy(*base, "purchase_date", "course_id").agg(F.count(F.lit(1)).alias("_cnt"))
+    daily = rows.groupBy(*base, "purchase_date").agg(F.count(F.lit(1)).alias("_cnt"))
+    checkpoint_root(purchases.sparkSession)
+    points = half_points(daily, base, "purchase_date", "_cnt", (), dates, *by[:1] if dates is not None else ()).checkpoint()
+
+    if dates is None:
+        rating_sums = assessment_sums(assessments, [*base, "course_id"])
+    rated = rating_sums.where(F.col("customer_id").isNotNull() & F.col("course_id").isNotNull() & (F.col("_rn") > 0)).drop("_cs", "_cn")
+    seen = F.col("_first") <= F.col(by[0]) if dates is not None else F.lit(True)
+
+    ends = points.withColumnRenamed("purchase_date", "_straddling")
+    whole = sold.join(rated, [*base, "course_id"]).join(ends, base).where(seen)
+    if dates is not None:
+        whole = whole.where(F.col("purchase_date") <= F.col(by[0]))
+    whole = whole.where((F.col(EARLY_ROWS) == 0) | ~F.col("purchase_date").eqNullSafe(F.col("_straddling"))).select(
+        *g, F.coalesce(F.col("purchase_date") <= F.col("_until"), F.lit(False)).alias("_early"), "_cnt", "_rs", "_rn")
+    flagged = flag_split_rows(rows, _straddling(points), g, "purchase_date", "purchase_id", join_keys=[*base, "purchase_date"])
+    split = (flagged.groupBy(*g, "course_id", "_early").agg(F.count(F.lit(1)).alias("_cnt"))
+             .join(rated, [*base, "course_id"]).where(seen).select(*g, "_early", "_cnt", "_rs", "_rn"))
+
+    def total(value: Column, early: bool) -> Column:
+        return F.when(F.col("_early") == early, value)
+
+    stars, ratings = F.col("_cnt").cast("decimal(20,0)") * F.col("_rs"), F.col("_cnt") * F.col("_rn")
+    zero = F.lit(0)
+    out = whole.unionByName(split).groupBy(*g).agg(
+        F.coalesce(F.sum(total(stars, True)), zero).alias("early_sum"), F.coalesce(F.sum(total(ratings, True)), zero).alias("early_cnt"),
+        F.coalesce(F.sum(total(stars, False)), zero).alias("late_sum"), F.coalesce(F.sum(total(ratings, False)), zero).alias("late_cnt"))
     return out.select(
         "*",
         ratio(F.col("early_sum"), F.nullif(F.col("early_cnt"), F.lit(0))).alias("early_avg_rating"),

@@ -15,13 +15,16 @@ holds a large share of a table, so the split is found in two steps:
 
 The classified days are written to the reliable checkpoint folder once, so the
 window over them runs a single time.
+
+:func:`half_points` keeps only where each customer's halves meet, for any number of
+dates at once: one row per customer and date, however many days lie behind it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.operators.ranking import GROUP_SIZE, POSITION, positions_within
@@ -54,6 +57,44 @@ def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
     return classified.checkpoint(eager=True)
 
 
+def half_points(daily: DataFrame, group_cols: Sequence[str], date_col: str, count_col: str,
+                sum_cols: Sequence[str] = (), dates: Column | None = None, date_name: str = "") -> DataFrame:
+    """Where the halves of each group meet: one row per group, or per group and date in ``dates``.
+
+    Days up to ``_until`` are early. If ``_m`` is above 0, ``date_col`` holds the
+    straddling day, whose first ``_m`` rows are early too; all other days are late.
+    ``early_<column>`` and ``late_<column>`` sum each of ``sum_cols`` over the whole days of
+    a half. With ``dates``, a group is halved anew for each of them, named ``date_name``, from
+    its days up to that date. Days are read once: their running totals, at most one per
+    calendar day, answer for every date.
+    """
+    order = Window.partitionBy(*group_cols).orderBy(F.col(date_col).asc_nulls_last())
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.select(*group_cols, F.struct(
+        F.sum(count_col).over(upto).alias("n"), F.col(date_col).alias("day"),
+        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in sum_cols]).alias("_day"))
+    seen = running.groupBy(*group_cols).agg(F.array_sort(F.collect_list("_day")).alias("_days"))
+    keys = list(group_cols)
+    if dates is not None:
+        keys.append(date_name)
+        seen = seen.select("*", F.explode(dates).alias(date_name)).withColumn(
+            "_days", F.filter("_days", lambda d: d["day"] <= F.col(date_name))).where(F.size("_days") > 0)
+    halved = seen.select(*keys, "_days", F.element_at("_days", -1).alias("_last"))
+    halved = halved.select("*", F.size(F.filter("_days", lambda d: d["n"] * 2 <= F.col("_last.n"))).alias("_k"))
+    met = halved.select(*keys, "_last", F.get("_days", F.col("_k") - 1).alias("_before"), F.get("_days", F.col("_k")).alias("_mid"))
+    before = F.coalesce(F.col("_before.n"), F.lit(0))
+    met = met.select("*", (F.floor(F.col("_last.n") / 2) - before).alias(EARLY_ROWS))
+
+    def early(c: str) -> Column:
+        return F.coalesce(F.col(f"_before.{c}"), F.lit(0))
+
+    return met.select(
+        *keys, F.col("_before.day").alias("_until"), F.when(F.col(EARLY_ROWS) > 0, F.col("_mid.day")).alias(date_col), EARLY_ROWS,
+        *[early(c).alias(f"early_{c}") for c in sum_cols],
+        *[(F.col(f"_last.{c}") - F.when(F.col(EARLY_ROWS) > 0, F.col(f"_mid.{c}")).otherwise(early(c))).alias(f"late_{c}")
+          for c in sum_cols])
+
+
 def flag_split_rows(rows: DataFrame, days: DataFrame, group_cols: Sequence[str],
                     date_col: str, id_col: str,
                     join_keys: Sequence[str] | None = None) -> DataFrame:

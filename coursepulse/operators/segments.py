@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from coursepulse.functions.dates import to_date_col
 from coursepulse.operators.behavior import (CUSTOMER_BEHAVIOR_SQL, ENGAGEMENT_RATIO_SQL,
                                             assessment_sums, behavior_from_sums,
-                                            customer_behavior, engagement_from_pairs, engagement_stats,
-                                            rating_trend_stats, session_trend_stats, trend_days)
+                                            customer_behavior, engagement_from_sums, engagement_stats,
+                                            rating_trend_stats, session_trend_stats)
 from coursepulse.operators.rfm import DEFAULT_AS_OF, RFM_COLUMNS, RFM_SCORES_SQL, rfm_scores
 
 SEGMENTS = ["Champion", "Collector", "At Risk", "Loyal", "New", "Hibernating"]
@@ -127,11 +127,9 @@ def segmentation_features(purchases: DataFrame, assessments: DataFrame, logins:
                           rules: SegmentRules = SegmentRules()) -> DataFrame:
     """RFM scores with every feature, the exact trend sums and the segment."""
     g = [*by, "customer_id"]
-    days = trend_days(purchases, logins, by)
     return _assemble(rfm_scores(purchases, as_of, by=by), customer_behavior(assessments, by),
                      engagement_stats(logins, by),
-                     session_trend_stats(logins, by, days.logins),
-                     rating_trend_stats(purchases, assessments, by, days.purchases), g, rules)
+                     session_trend_stats(logins, by), rating_trend_stats(purchases, assessments, by), g, rules)
 
 
 def customer_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
@@ -193,30 +191,29 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     The snapshot at D uses purchases and logins dated on or before D and
     assessments unfinished or completed by D, with as_of = D. No fact row is
     repeated per snapshot: per-buyer purchase figures and login and assessment
-    sums are taken per (customer[, course], first snapshot that sees them) and
-    then spread over the later snapshots; both trends classify per-(customer,
-    day) counts that are tagged after counting, and the rows of straddling days
-    are matched from the untagged tables.
+    sums are taken per (customer[, course], first snapshot that sees them). These
+    sums are brought together by customer before they are spread over the later
+    snapshots, so the spread rows are added up where they arise. Both trends look up each
+    snapshot in the running totals of a customer's days.
     """
     by = [SNAPSHOT]
     g = [*by, "customer_id"]
     snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
 
-    def tag_days(daily: DataFrame, date_col: str) -> DataFrame:
-        return _spread(daily.withColumn("_first", F.col(date_col)), snaps, "_first").drop("_first")
-
     def first_snapshot(date_col: str) -> Column:
         return F.try_element_at(F.filter(snaps, lambda d: F.col(date_col) <= d), F.lit(1))
 
-    login_first = first_snapshot("login_date")
-    login_buckets = (logins.where(F.col("course_id").isNotNull() & F.col("login_date").isNotNull())
-                     .groupBy("customer_id", "course_id", login_first.alias("_first"))
-                     .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
-                          F.count(F.lit(1)).alias("_t"))
-                     .where(F.col("_first").isNotNull()))
-    login_pairs = (_spread(login_buckets, snaps, "_first")
-                   .groupBy(SNAPSHOT, "customer_id", "course_id")
-                   .agg(F.sum("_s").alias("_s"), F.sum("_k").alias("_k"), F.sum("_t").alias("_t")))
+    def spread_by_customer(sums: DataFrame) -> DataFrame:
+        return _spread(sums.where(F.col("customer_id").isNotNull()).repartition("customer_id"), snaps, "_first")
+
+    def login_sums(*keys: str) -> DataFrame:
+        return (logins.where(F.col("course_id").isNotNull() & F.col("login_date").isNotNull())
+                .groupBy(*keys, first_snapshot("login_date").alias("_first"))
+                .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"), F.count(F.lit(1)).alias("_t"))
+                .where(F.col("_first").isNotNull()))
+
+    course_sums = (_spread(login_sums("course_id"), snaps, "_first").groupBy(SNAPSHOT, "course_id")
+                   .agg(F.sum("_s").alias("_cs"), F.sum("_k").alias("_ck")))
 
     # Unfinished assessments are visible from the first snapshot on.
     assessed_first = F.when(F.col("completion_date").isNull(), F.element_at(snaps, 1)) \
@@ -224,10 +221,6 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     assessment_buckets = (assessment_sums(assessments.withColumn("_first", assessed_first),
                                           ["customer_id", "course_id", "_first"])
                           .where(F.col("_first").isNotNull()))
-    assessment_pairs = (_spread(assessment_buckets, snaps, "_first")
-                        .groupBy(SNAPSHOT, "customer_id", "course_id")
-                        .agg(F.sum("_cs").alias("_cs"), F.sum("_cn").alias("_cn"),
-                             F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn")))
 
     bought_first = first_snapshot("purchase_date")
     buyer_buckets = (purchases.where(F.col("customer_id").isNotNull())
@@ -235,18 +228,16 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
                      .agg(F.max("purchase_date").alias("_last"), F.count(F.lit(1)).alias("_n"),
                           F.sum("amount_paid").alias("_spent"))
                      .where(F.col("_first").isNotNull()))
-    buyer_stats = (_spread(buyer_buckets, snaps, "_first").groupBy(SNAPSHOT, "customer_id")
+    buyer_stats = (spread_by_customer(buyer_buckets).groupBy(SNAPSHOT, "customer_id")
                    .agg(F.max("_last").alias("last_purchase_date"),
                         F.sum("_n").alias("total_purchases"),
                         F.sum("_spent").cast("decimal(22,2)").alias("total_spent")))
 
-    days = trend_days(purchases, logins, by, tag_days=tag_days)
-    sessions = session_trend_stats(logins, by, days.logins, untagged=True)
-    ratings = rating_trend_stats(purchases, None, by, days.purchases, rating_sums=assessment_pairs,
-                                 tag_days=tag_days)
+    sessions = session_trend_stats(logins, by, snaps)
+    ratings = rating_trend_stats(purchases, assessments, by, snaps, assessment_buckets)
     rfm = rfm_scores(None, F.col(SNAPSHOT), by=by, stats=buyer_stats)
-    feats = _assemble(rfm, behavior_from_sums(assessment_pairs, by),
-                      engagement_from_pairs(login_pairs, by), sessions, ratings, g, rules)
+    feats = _assemble(rfm, behavior_from_sums(spread_by_customer(assessment_buckets), by),
+                      engagement_from_sums(spread_by_customer(login_sums("customer_id", "course_id")), course_sums, by), sessions, ratings, g, rules)
     return feats.select(*by, *SEGMENTATION_COLUMNS)
 
 

@@ -179,3 +179,16 @@ def test_measures_by_other_groupings_agree(spark):
             assert grouped[row.month][name] == row[name]
     with pytest.raises(ValueError, match="cannot group"):
         jobs.measures_by_grouping(spark, folder, by=("city",))
+
+
+def test_one_row_tells_where_halves_meet(spark):
+    """Days of 1, 2, 4 and 1 sessions and an undated one are halved anew for every date."""
+    days = [(D(2024, 1, 1), 1), (D(2024, 1, 2), 2), (D(2024, 1, 5), 4), (D(2024, 1, 9), 1), (None, 1)]
+    daily = spark.createDataFrame([("U1", day, n, 10 * n) for day, n in days], "customer_id string, day date, n long, minutes long")
+    whole = halves.half_points(daily, ["customer_id"], "day", "n", ["minutes"]).collect()
+    assert [tuple(r) for r in whole] == [("U1", D(2024, 1, 2), D(2024, 1, 5), 1, 30, 20)]
+    dates = F.array(*[F.lit(d) for d in (D(2023, 12, 31), D(2024, 1, 1), D(2024, 1, 3), D(2024, 1, 5), D(2024, 2, 1))])
+    found = halves.half_points(daily, ["customer_id"], "day", "n", ["minutes"], dates, "seen").orderBy("seen").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        (D(2024, 1, 1), None, None, 0, 0, 10), (D(2024, 1, 3), D(2024, 1, 1), None, 0, 10, 20),
+        (D(2024, 1, 5), D(2024, 1, 2), None, 0, 30, 40), (D(2024, 2, 1), D(2024, 1, 2), D(2024, 1, 5), 1, 30, 10)]
