@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.session import checkpoint_root
+
 FEATURES = ["days_since_last_purchase", "total_purchases", "total_spent", "avg_completion_rate",
             "avg_rating", "engagement_ratio"]
 
@@ -23,8 +25,10 @@ FEATURES = ["days_since_last_purchase", "total_purchases", "total_spent", "avg_c
 def rfm_kmeans_clusters(segmentation: DataFrame, k: int = 6, seed: int = 42,
                         max_iter: int = 30) -> DataFrame:
     """customer_id, rule-based segment, cluster (0..k-1) and distance to its centre."""
+    checkpoint_root(segmentation.sparkSession)
+    # Every fitting step reads the features, some many times: compute them once.
     feats = segmentation.select("customer_id", "segment",
-                                *[F.col(c).cast("double").alias(c) for c in FEATURES])
+                                *[F.col(c).cast("double").alias(c) for c in FEATURES]).checkpoint()
     filled = [f"{c}_f" for c in FEATURES]
     model = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=filled, strategy="median"),

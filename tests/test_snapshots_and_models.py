@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse import jobs
-from coursepulse.operators import lifetime, segments
+from coursepulse.operators import clustering, lifetime, segments
 from coursepulse.sources.tables import PlatformTables
 from oracle import data_dir, run_duckdb
 
@@ -174,3 +174,18 @@ def test_transition_profit_adds_up(spark):
         SELECT sum(amount_paid) - sum(cogs_per_sale) AS profit FROM purchases LEFT JOIN courses USING (course_id)
         WHERE customer_id IS NOT NULL AND purchase_date <= DATE '2024-12-31'""", folder).profit[0]
     assert abs(float(sum(r.profit for r in got.values())) - float(total)) < 0.005
+
+
+def test_clusters_read_their_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(value):
+        read.add(1)
+        return value
+
+    rows = spark.range(40).select(F.col("id").cast("string").alias("customer_id"), F.lit("New").alias("segment"),
+                                  *[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(clustering.FEATURES[1:])],
+                                  counted(F.col("id").cast("int")).alias(clustering.FEATURES[0]))
+    assert clustering.rfm_kmeans_clusters(rows, k=2).count() == 40
+    assert read.value == 40
