@@ -31,10 +31,10 @@ PAIR = ["customer_id", "course_id"]
 def mark_repeats(table: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """``table`` with ``_repeat``, true for all rows of a ``key`` but the first in ``order``.
 
-    Equal rows are counted before they meet, so a record delivered very often does not
-    fill one task. Rows without a key repeat nothing.
+    Rows are brought together by ``key`` once. Equal ones are counted as they arrive, so a
+    record delivered very often takes the memory of one row. Rows without a key repeat nothing.
     """
-    counted = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = table.repartition(key).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return counted.withColumn("_place", place).select(
         *table.columns, "_place", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")).select(
@@ -79,13 +79,15 @@ def clean_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir:
     write(_judge(purchases, TABLES["purchases"].names), "purchases", "outcome")
 
     bought = read_clean(spark, out_dir, "purchases").groupBy(*PAIR).agg(F.min("purchase_date").alias("_bought"))
-    joined = read_clean(spark, out_dir, "customers").withColumnRenamed("joining_date", "_joined")
+    # One row per customer, with at most one entry per course: logins are matched to both dates in one join.
+    known = bought.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("course_id", "_bought"))).alias("_courses")).join(
+        read_clean(spark, out_dir, "customers").withColumnRenamed("joining_date", "_joined"), "customer_id", "left")
     orphan = F.col("_bought").isNull()
     write(_judge(facts["assessments"].join(bought, PAIR, "left"), TABLES["assessments"].names,
                  out_of_range=reduce(Column.__or__, [F.coalesce(r, F.lit(False)) for r in domain_rules().values()]),
                  orphan=orphan, date_order=F.col("completion_date") < F.col("_bought")), "assessments", "outcome")
     logins = mark_repeats(facts["logins"], "login_id", [F.col("login_date").asc_nulls_last()])
-    write(_judge(logins.join(bought, PAIR, "left").join(joined, "customer_id", "left"), TABLES["logins"].names,
+    write(_judge(logins.join(known, "customer_id", "left").withColumn("_bought", F.try_element_at("_courses", F.col("course_id"))), TABLES["logins"].names,
                  orphan=orphan, date_order=F.col("login_date") < F.col("_joined")), "logins", "outcome")
     return reduce(DataFrame.unionByName, [
         read_judged(spark, out_dir, name).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))

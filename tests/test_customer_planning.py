@@ -114,3 +114,13 @@ def test_loading_twice_only_adds_duplicates(spark, odd, tmp_path):
         assert before.equals(after), name
     empty = {name: table.limit(0) for name, table in tables.items()}
     assert cleaning.clean_tables(spark, empty, out).isEmpty()
+
+
+def test_repeats_are_found_in_one_exchange(spark):
+    rows = [("L1", "a", 1), ("L1", "a", 1), ("L1", "b", 2), ("L2", "a", 1), (None, "a", 1), (None, "a", 1)]
+    table = spark.createDataFrame(rows, "login_id string, customer_id string, day int")
+    marked = cleaning.mark_repeats(table, "login_id", [F.col("day")])
+    assert sorted((r.login_id or "", r.customer_id, r._repeat) for r in marked.collect()) == [
+        ("", "a", False), ("", "a", False), ("L1", "a", False), ("L1", "a", True), ("L1", "b", True), ("L2", "a", False)]
+    plan = cleaning.mark_repeats(table, "login_id", [F.col("day")])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
