@@ -3,6 +3,7 @@ restarted stream neither loses nor double counts records."""
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,16 @@ def test_streams_read_tables_of_several_files(spark):
     compare(got, run_duckdb(measures.MONTHLY_LOGIN_ACTIVITY_SQL, folder), ["month"])
     once = jobs.dedupe_logins_stream(spark, parts, tempfile.mkdtemp(prefix="dd-"))
     assert once.count() == read_table(spark, folder, "logins").select("login_id").distinct().count()
+
+
+def test_quarantine_stream_meets_each_customer_once(spark):
+    """Customers who are only registered or only bought are known too; all lookups lie in one row per customer."""
+    data, out, day = tempfile.mkdtemp(prefix="q-in-"), tempfile.mkdtemp(prefix="q-out-"), date(2024, 1, 5)
+    logins = [(f"L{i}", who, course, day, 5) for i, (who, course) in enumerate([("U1", "C1"), ("U1", "C2"), ("U2", "C1"), ("U3", "C1"), ("U4", "C1")])]
+    spark.createDataFrame(logins, schemas.LOGINS).write.parquet(f"{data}/logins.parquet")
+    customers = spark.createDataFrame([("U1", day), ("U2", day), ("U2", date(2024, 2, 1))], schemas.TABLES["customers"])
+    purchases = spark.createDataFrame([(f"P{i}", who, course, day, None) for i, (who, course) in enumerate(
+        [("U1", "C1"), ("U1", "C1"), ("U1", "C3"), ("U3", "C1")])], schemas.TABLES["purchases"])
+    got = records.login_quarantine_stream(spark, f"{data}/logins.parquet", customers, purchases, out).collect()
+    assert {r.login_id: r.reason for r in got} == {"L0": None, "L1": "orphan", "L2": "before_joining", "L3": None, "L4": "orphan"}
+    assert spark.read.parquet(f"{out}/lookup_customers").count() == 3
