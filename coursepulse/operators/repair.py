@@ -22,7 +22,8 @@ def unmatched_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every id of a fact table that its own table lacks: table_name, column_name, value, n, repaired_id.
 
     ``repaired_id`` is the only id with the same normal form, or null if there is none
-    or more than one. Facts are counted per id first, so joins see each id once.
+    or more than one. Facts are counted per id first, so joins see each id once. An anti
+    join would be moved below that count, where one busy account's rows all meet in one task.
     """
     found = []
     for column, lookup in LOOKUPS.items():
@@ -32,7 +33,8 @@ def unmatched_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
             tables[fact].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
                         .select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"), "value", "n")
             for fact in FACTS])
-        missing = used.join(ids, F.col("value") == F.col("id"), "left_anti").withColumn("form", normal_id(F.col("value")))
+        missing = used.join(ids, F.col("value") == F.col("id"), "left").where("id IS NULL").select(
+            *used.columns, normal_id(F.col("value")).alias("form"))
         found.append(missing.join(forms, "form", "left").select(
             "table_name", "column_name", "value", "n", F.when(F.col("id") == F.col("last"), F.col("id")).alias("repaired_id")))
     return reduce(DataFrame.unionByName, found)

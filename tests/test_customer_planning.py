@@ -74,6 +74,17 @@ def test_ambiguous_ids_are_left_alone(spark):
     assert found == {" U1": None, "u2": "U2", "é": None, "c1 ": "C1", "C 1": None}
 
 
+def test_unmatched_ids_are_counted_before_they_are_joined(spark, odd):
+    report = repair.unmatched_ids({name: PlatformTables(spark, odd).table(name) for name in (*repair.FACTS, *repair.LOOKUPS.values())})
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    facts = [i for i, line in enumerate(plan) if "Relation" in line and ("login_id" in line or "assessment_id" in line or "purchase_id" in line)]
+    assert len(facts) == 2 * len(repair.FACTS)
+    for i in facts:
+        # The nearest step above a fact table that is no filter or projection is the count per id.
+        step = next(line for line in reversed(plan[:i]) if "Filter" not in line and "Project" not in line)
+        assert "Aggregate" in step
+
+
 def test_bundles_that_just_reach_the_share_count(spark):
     # Of 700 buyers 7 own x and y, exactly 1 %; 6 own x and z, which is too few.
     owners = [(f"u{i}", c) for i in range(700) for c in ("w" if i >= 13 else "xy" if i < 7 else "xz")]
