@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numeric import exact_mean, ratio, round2_half_up
-from coursepulse.operators.halves import EARLY_ROWS, KIND, SPLIT, flag_split_rows, half_points
+from coursepulse.operators.halves import EARLY_ROWS, KIND, SPLIT, busy_groups, flag_split_rows, half_points, half_sums
 from coursepulse.session import checkpoint_root
 
 
@@ -122,19 +122,33 @@ def _straddling(points: DataFrame) -> DataFrame:
     return points.where(F.col(EARLY_ROWS) > 0).withColumn(KIND, F.lit(SPLIT))
 
 
-def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Column | None = None) -> DataFrame:
+def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Sequence[Column] = ()) -> DataFrame:
     """Exact sums and counts of session minutes in each half of a customer's sessions.
 
     Columns: ``early_sum, early_cnt, late_sum, late_cnt`` (counts of non-NULL
     durations) plus the unrounded means ``early_avg_duration`` and
     ``late_avg_duration``. With ``dates``, ``by`` names the column that holds each of
     them, and only sessions up to the date count.
+
+    Most customers have few sessions, which are sorted together. Only busy accounts are
+    halved by their days.
     """
-    g, base = [*by, "customer_id"], ["customer_id"] if dates is not None else [*by, "customer_id"]
+    g, base = [*by, "customer_id"], ["customer_id"] if dates else [*by, "customer_id"]
     rows = _login_rows(logins, base)
     checkpoint_root(logins.sparkSession)
+    busy = F.broadcast(busy_groups(rows, "customer_id").checkpoint())
+    usual = half_sums(rows.join(busy, "customer_id", "left_anti"), base, "login_date", "login_id", "login_duration", dates, *by[:1] if dates else ())
+    out = usual.unionByName(_busy_session_halves(rows.join(busy, "customer_id", "left_semi"), g, base, dates))
+    return out.select(
+        "*",
+        ratio(F.col("early_sum"), F.nullif(F.col("early_cnt"), F.lit(0))).alias("early_avg_duration"),
+        ratio(F.col("late_sum"), F.nullif(F.col("late_cnt"), F.lit(0))).alias("late_avg_duration"))
+
+
+def _busy_session_halves(rows: DataFrame, g: Sequence[str], base: Sequence[str], dates: Sequence[Column]) -> DataFrame:
+    """The sums and counts of :func:`session_trend_stats` for accounts with any number of sessions."""
     points = half_points(_login_daily(rows, base), base, "login_date", "_cnt", ["_dsum", "_dcnt"],
-                         dates, *by[:1] if dates is not None else ()).checkpoint()
+                         *(F.array(*dates), g[0]) if dates else ()).checkpoint()
     flagged = flag_split_rows(rows, _straddling(points), g, "login_date", "login_id", join_keys=[*base, "login_date"])
     dur = F.col("login_duration")
     split = flagged.groupBy(*g).agg(
@@ -147,12 +161,8 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Column
     def total(a: str, b: str) -> Column:
         return F.col(a) + F.coalesce(F.col(b), F.lit(0))
 
-    out = both.select(*g, total("early__dsum", "_es2").alias("early_sum"), total("early__dcnt", "_ec2").alias("early_cnt"),
-                      total("late__dsum", "_ls2").alias("late_sum"), total("late__dcnt", "_lc2").alias("late_cnt"))
-    return out.select(
-        "*",
-        ratio(F.col("early_sum"), F.nullif(F.col("early_cnt"), F.lit(0))).alias("early_avg_duration"),
-        ratio(F.col("late_sum"), F.nullif(F.col("late_cnt"), F.lit(0))).alias("late_avg_duration"))
+    return both.select(*g, total("early__dsum", "_es2").alias("early_sum"), total("early__dcnt", "_ec2").alias("early_cnt"),
+                       total("late__dsum", "_ls2").alias("late_sum"), total("late__dcnt", "_lc2").alias("late_cnt"))
 
 
 def session_trend(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,9 @@ window over them runs a single time.
 
 :func:`half_points` keeps only where each customer's halves meet, for any number of
 dates at once: one row per customer and date, however many days lie behind it.
+
+Few customers need this. :func:`busy_groups` names those that hold a notable share of
+the rows; :func:`half_sums` halves all others with one shuffle and a plain sort of their rows.
 """
 
 from __future__ import annotations
@@ -37,6 +40,44 @@ KIND = "_kind"
 EARLY_ROWS = "_m"
 
 
+#: A group is busy if it holds more than one in this many rows.
+BUSY_SHARE = 1000
+
+
+def busy_groups(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` held by more than one in ``BUSY_SHARE`` rows: at most so many.
+
+    One pass with bounded memory, which tracks ten times as many values. That misses none
+    of them; its estimates may add a value just below the share.
+    """
+    top = rows.agg(F.expr(f"approx_top_k({column}, {BUSY_SHARE}, {10 * BUSY_SHARE})").alias("_top"), F.count(column).alias("_all"))
+    return top.select("_all", F.inline("_top")).where(F.col("count") * BUSY_SHARE > F.col("_all")).select(F.col("item").alias(column))
+
+
+def half_sums(rows: DataFrame, group_cols: Sequence[str], date_col: str, id_col: str, value_col: str,
+              dates: Sequence[Column] = (), date_name: str = "") -> DataFrame:
+    """``early_sum, early_cnt, late_sum, late_cnt`` of ``value_col`` per group, or per group and date in ``dates``.
+
+    All rows of a group are sorted in one task. With ``dates``, a group is halved anew for
+    each of them from its rows up to that date.
+    """
+    group = Window.partitionBy(*group_cols)
+    rank = F.row_number().over(group.orderBy(F.col(date_col).asc_nulls_last(), F.col(id_col).asc_nulls_first()))
+    seen = [F.col(date_col) <= d for d in dates] or [F.lit(True)]
+    ranked = rows.select(*group_cols, date_col, value_col, rank.alias("_rank"),
+                         *[F.count_if(s).over(group).alias(f"_n{i}") for i, s in enumerate(seen)])
+    halves = []
+    for i, s in enumerate(seen):
+        early = F.col("_rank") * 2 <= F.col(f"_n{i}")
+        parts = {"early": F.when(s & early, F.col(value_col)), "late": F.when(s & ~early, F.col(value_col))}
+        halves.append(F.struct(
+            *[d.alias(date_name) for d in dates[i:i + 1]], F.max(f"_n{i}").alias("_n"),
+            *[f(part).alias(f"{half}_{name}") for half, part in parts.items()
+              for name, f in (("sum", lambda v: F.coalesce(F.sum(v), F.lit(0))), ("cnt", F.count))]))
+    return ranked.groupBy(*group_cols).agg(F.array(*halves).alias("_halves")).select(
+        *group_cols, F.inline("_halves")).where("_n > 0").drop("_n")
+
+
 def classify_days(daily: DataFrame, group_cols: Sequence[str], date_col: str,
                   count_col: str) -> DataFrame:
     """Label each (group, date) row of ``daily`` early, late or split.

@@ -198,7 +198,8 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     """
     by = [SNAPSHOT]
     g = [*by, "customer_id"]
-    snaps = F.array(*[F.lit(d).cast("date") for d in sorted(dates)])
+    days = [F.lit(d).cast("date") for d in sorted(dates)]
+    snaps = F.array(*days)
 
     def first_snapshot(date_col: str) -> Column:
         return F.try_element_at(F.filter(snaps, lambda d: F.col(date_col) <= d), F.lit(1))
@@ -233,7 +234,7 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
                         F.sum("_n").alias("total_purchases"),
                         F.sum("_spent").cast("decimal(22,2)").alias("total_spent")))
 
-    sessions = session_trend_stats(logins, by, snaps)
+    sessions = session_trend_stats(logins, by, days)
     ratings = rating_trend_stats(purchases, assessments, by, snaps, assessment_buckets)
     rfm = rfm_scores(None, F.col(SNAPSHOT), by=by, stats=buyer_stats)
     feats = _assemble(rfm, behavior_from_sums(spread_by_customer(assessment_buckets), by),

@@ -192,3 +192,20 @@ def test_one_row_tells_where_halves_meet(spark):
     assert [tuple(r)[1:] for r in found] == [
         (D(2024, 1, 1), None, None, 0, 0, 10), (D(2024, 1, 3), D(2024, 1, 1), None, 0, 10, 20),
         (D(2024, 1, 5), D(2024, 1, 2), None, 0, 30, 40), (D(2024, 2, 1), D(2024, 1, 2), D(2024, 1, 5), 1, 30, 10)]
+
+
+def test_only_busy_accounts_are_halved_by_their_days(spark):
+    # 1,500 customers with two to four sessions on two days, and a team account with 300.
+    rows = [(f"L{i:04d}{j}", f"U{i:04d}", "C1", D(2024, 1, 1 + j // 3), i % 50 + 7 * j) for i in range(1500) for j in range(i % 3 + 2)]
+    rows += [(f"T{i:03d}", "TEAM", "C1", D(2024, 1, 1 + i % 3), i) for i in range(300)]
+    logins = _logins(spark, rows)
+    assert [r.customer_id for r in halves.busy_groups(logins, "customer_id").collect()] == ["TEAM"]
+    expected = {}
+    for who in {r[1] for r in rows}:
+        minutes = [r[4] for r in sorted((r for r in rows if r[1] == who), key=lambda r: (r[3], r[0]))]
+        half = len(minutes) // 2
+        expected[who] = (sum(minutes[:half]) / half, sum(minutes[half:]) / (len(minutes) - half))
+    found = {r.customer_id: (r.early_avg_duration, r.late_avg_duration) for r in behavior.session_trend(logins).collect()}
+    assert found == expected
+    plain = halves.half_sums(logins, ["customer_id"], "login_date", "login_id", "login_duration")
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
