@@ -19,13 +19,22 @@ from coursepulse.schemas import ID_COLUMNS
 EVENT_WINDOW_DAYS = 180
 
 
+#: Tasks that count the ids of one input split.
+TASKS_PER_SPLIT = 8
+
+
 def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, id, n) for every id value held by two or more rows of its table."""
+    """(table_name, id, n) for every id value held by two or more rows of its table.
+
+    Nearly all ids are different, so counting them holds nearly all in memory. Their number
+    per task stays the same however large a table is: splits have a largest size,
+    and the tasks grow with them.
+    """
     parts = []
     for name, df in tables.items():
-        id_col = ID_COLUMNS[name]
-        parts.append(df.where(F.col(id_col).isNotNull())
-                     .groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        ids = df.select(F.col(ID_COLUMNS[name]).alias("id")).where("id IS NOT NULL")
+        parts.append(ids.repartition(TASKS_PER_SPLIT * max(1, ids.rdd.getNumPartitions()), "id")
+                     .groupBy("id").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") > 1)
                      .select(F.lit(name).alias("table_name"), "id", "n"))
     return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse import jobs, schemas
-from coursepulse.operators import approx, behavior, halves, measures, profiling, rfm, segments
+from coursepulse.operators import approx, behavior, halves, integrity, measures, profiling, rfm, segments
 from oracle import data_dir
 
 D = dt.date
@@ -209,3 +209,10 @@ def test_only_busy_accounts_are_halved_by_their_days(spark):
     assert found == expected
     plain = halves.half_sums(logins, ["customer_id"], "login_date", "login_id", "login_duration")
     assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_ids_are_counted_by_more_tasks_in_a_larger_table(spark):
+    ids = spark.range(0, 4000, 1, 20).select(F.format_string("C%04d", F.col("id") % 3999).alias("course_id"))
+    found = integrity.duplicate_ids({"courses": ids})
+    assert [tuple(r) for r in found.collect()] == [("courses", "C0000", 2)]
+    assert found.rdd.getNumPartitions() == 20 * integrity.TASKS_PER_SPLIT
