@@ -74,10 +74,15 @@ def test_ambiguous_ids_are_left_alone(spark):
     assert found == {" U1": None, "u2": "U2", "é": None, "c1 ": "C1", "C 1": None}
 
 
-def test_unmatched_ids_are_counted_before_they_are_joined(spark, odd):
-    report = repair.unmatched_ids({name: PlatformTables(spark, odd).table(name) for name in (*repair.FACTS, *repair.LOOKUPS.values())})
-    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    facts = [i for i, line in enumerate(plan) if "Relation" in line and ("login_id" in line or "assessment_id" in line or "purchase_id" in line)]
+def test_unmatched_ids_are_counted_before_they_are_joined(spark, tmp_path):
+    def stored(name, columns):
+        spark.createDataFrame([tuple(columns)], [*columns]).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    ids = {lookup: stored(lookup, [column]) for column, lookup in repair.LOOKUPS.items()}
+    fact = stored("fact", [*repair.LOOKUPS, "name"])
+    plan = repair.unmatched_ids(ids | dict.fromkeys(repair.FACTS, fact))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    facts = [i for i, line in enumerate(plan) if "Relation" in line and "name#" in line]
     assert len(facts) == 2 * len(repair.FACTS)
     for i in facts:
         # The nearest step above a fact table that is no filter or projection is the count per id.
