@@ -138,6 +138,7 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Sequen
     checkpoint_root(logins.sparkSession)
     busy = F.broadcast(busy_groups(rows, "customer_id").checkpoint())
     usual = half_sums(rows.join(busy, "customer_id", "left_anti"), base, "login_date", "login_id", "login_duration", dates, *by[:1] if dates else ())
+    usual = usual.checkpoint()  # else the task that sorts sessions also holds the sorts of later joins
     out = usual.unionByName(_busy_session_halves(rows.join(busy, "customer_id", "left_semi"), g, base, dates))
     return out.select(
         "*",
