@@ -79,16 +79,17 @@ def _count_pairs_before(left: DataFrame, right: DataFrame, keys: list[str],
     """Number of (left, right) pairs on ``keys`` with left_date < right_date.
 
     Both sides are first reduced to counts per (keys, date), so a key with many
-    rows contributes at most (its distinct dates)^2 joined rows.
+    rows contributes at most (its distinct dates)^2 joined rows. The right side, the
+    smaller one, is looked up by hash, which spares sorting the left one.
     """
     lc = left.groupBy(*keys, left_date).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(*keys, right_date).agg(F.count(F.lit(1)).alias("_r"))
-    return (lc.join(rc, keys, "inner").where(F.col(left_date) < F.col(right_date))
+    return (lc.join(rc.hint("shuffle_hash"), keys, "inner").where(F.col(left_date) < F.col(right_date))
               .agg(F.coalesce(F.sum(F.col("_l") * F.col("_r")), F.lit(0)).alias("n")))
 
 
 def _count_anti(left: DataFrame, right_pairs: DataFrame, keys: list[str]) -> DataFrame:
-    return left.join(right_pairs, keys, "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    return left.join(right_pairs.hint("shuffle_hash"), keys, "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
 def validation_report(customers: DataFrame, purchases: DataFrame, assessments: DataFrame,

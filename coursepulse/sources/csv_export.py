@@ -23,7 +23,9 @@ NEEDS_QUOTES = r'[,"\r\n]|^$'
 def _field(field: T.StructField, quote_all: bool) -> Column:
     value = F.col(f"`{field.name}`")
     value = F.date_format(value, "yyyy-MM-dd") if isinstance(field.dataType, T.DateType) else value.cast("string")
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    # Only text can hold quotes of its own.
+    inner = F.replace(value, F.lit('"'), F.lit('""')) if isinstance(field.dataType, T.StringType) else value
+    quoted = F.concat(F.lit('"'), inner, F.lit('"'))
     if not quote_all:
         quoted = F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(value)
     return F.coalesce(quoted, F.lit(""))

@@ -60,8 +60,10 @@ def split_typed(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
             problems.append(F.lit(f"missing column {field.name}"))
             continue
         source = F.col(field.name)
-        converted = source.try_cast(field.dataType) if raw.schema[field.name].dataType != field.dataType \
-            else source
+        if raw.schema[field.name].dataType == field.dataType:
+            typed_cols.append(source)  # nothing to convert, so nothing that may not fit
+            continue
+        converted = source.try_cast(field.dataType)
         typed_cols.append(converted.alias(field.name))
         kept = converted.isNotNull()
         if isinstance(raw.schema[field.name].dataType, T.StringType):
