@@ -181,7 +181,7 @@ SNAPSHOT = "snapshot_date"
 
 def _spread(df: DataFrame, snaps: Column, first: str) -> DataFrame:
     """Repeat each row for every snapshot from its first visible one on."""
-    return df.select("*", F.explode(F.filter(snaps, lambda d: F.col(first) <= d)).alias(SNAPSHOT))
+    return df.select("*", F.explode(snaps).alias(SNAPSHOT)).where(F.col(first) <= F.col(SNAPSHOT))
 
 
 def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins: DataFrame,
@@ -202,7 +202,7 @@ def snapshot_segmentation(purchases: DataFrame, assessments: DataFrame, logins:
     snaps = F.array(*days)
 
     def first_snapshot(date_col: str) -> Column:
-        return F.try_element_at(F.filter(snaps, lambda d: F.col(date_col) <= d), F.lit(1))
+        return F.coalesce(*[F.when(F.col(date_col) <= d, d) for d in days])
 
     def spread_by_customer(sums: DataFrame) -> DataFrame:
         return _spread(sums.where(F.col("customer_id").isNotNull()).repartition("customer_id"), snaps, "_first")

@@ -3,7 +3,7 @@
 from datetime import date
 
 from coursepulse import schemas
-from coursepulse.operators import validation
+from coursepulse.operators import segments, validation
 from coursepulse.sources import raw_load
 
 DAY = date(2024, 5, 1)
@@ -15,6 +15,14 @@ def plan(df, stage="executedPlan"):
     return getattr(df._jdf.queryExecution(), stage)().toString()
 
 
+def test_snapshots_call_no_function_per_record(spark):
+    purchases = spark.createDataFrame([("p1", "a", "x", DAY, None)], schemas.PURCHASES)
+    assessments = spark.createDataFrame([("s1", "a", "x", None, None, DAY)], schemas.ASSESSMENTS)
+    moves = segments.segment_moves(purchases, assessments, spark.createDataFrame(LOGINS, schemas.LOGINS), "2024-04-30", "2024-06-30")
+    assert [r.from_segment for r in moves.collect()] == ["none"]
+    assert "lambda" not in plan(moves, "analyzed")
+
+
 def test_typed_extracts_are_not_searched_for_misfits(spark):
     good, bad = raw_load.split_typed(spark.createDataFrame(LOGINS, schemas.LOGINS), "logins")
     assert good.count() == len(LOGINS)
