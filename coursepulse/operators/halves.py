@@ -61,11 +61,14 @@ def half_sums(rows: DataFrame, group_cols: Sequence[str], date_col: str, id_col:
     All rows of a group are sorted in one task. With ``dates``, a group is halved anew for
     each of them from its rows up to that date.
     """
-    group = Window.partitionBy(*group_cols)
-    rank = F.row_number().over(group.orderBy(F.col(date_col).asc_nulls_last(), F.col(id_col).asc_nulls_first()))
+    # Ids often begin alike, so rows are told apart by a hash of the group before its id is compared.
+    keys = ["_hash", *group_cols]
+    order = Window.partitionBy(*keys).orderBy(F.col(date_col).asc_nulls_last(), F.col(id_col).asc_nulls_first())
+    group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = [F.col(date_col) <= d for d in dates] or [F.lit(True)]
-    ranked = rows.select(*group_cols, date_col, value_col, rank.alias("_rank"),
-                         *[F.count_if(s).over(group).alias(f"_n{i}") for i, s in enumerate(seen)])
+    ranked = rows.repartition(*group_cols).withColumn("_hash", F.xxhash64(*group_cols)).select(
+        *keys, date_col, value_col, F.row_number().over(order).alias("_rank"),
+        *[F.count_if(s).over(group).alias(f"_n{i}") for i, s in enumerate(seen)])
     halves = []
     for i, s in enumerate(seen):
         early = F.col("_rank") * 2 <= F.col(f"_n{i}")
@@ -74,7 +77,7 @@ def half_sums(rows: DataFrame, group_cols: Sequence[str], date_col: str, id_col:
             *[d.alias(date_name) for d in dates[i:i + 1]], F.max(f"_n{i}").alias("_n"),
             *[f(part).alias(f"{half}_{name}") for half, part in parts.items()
               for name, f in (("sum", lambda v: F.coalesce(F.sum(v), F.lit(0))), ("cnt", F.count))]))
-    return ranked.groupBy(*group_cols).agg(F.array(*halves).alias("_halves")).select(
+    return ranked.groupBy(*keys).agg(F.array(*halves).alias("_halves")).select(
         *group_cols, F.inline("_halves")).where("_n > 0").drop("_n")
 
 

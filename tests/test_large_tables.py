@@ -3,7 +3,7 @@
 from datetime import date
 
 from coursepulse import schemas
-from coursepulse.operators import segments, validation
+from coursepulse.operators import halves, segments, validation
 from coursepulse.sources import raw_load
 
 DAY = date(2024, 5, 1)
@@ -15,6 +15,12 @@ def plan(df, stage="executedPlan"):
     return getattr(df._jdf.queryExecution(), stage)().toString()
 
 
+def test_halves_take_one_exchange_and_one_window(spark):
+    logins = spark.createDataFrame(LOGINS, schemas.LOGINS)
+    steps = plan(halves.half_sums(logins, ["customer_id"], "login_date", "login_id", "login_duration"))
+    assert (steps.count("Exchange "), steps.count("Window [")) == (1, 1)
+
+
 def test_snapshots_call_no_function_per_record(spark):
     purchases = spark.createDataFrame([("p1", "a", "x", DAY, None)], schemas.PURCHASES)
     assessments = spark.createDataFrame([("s1", "a", "x", None, None, DAY)], schemas.ASSESSMENTS)
