@@ -66,16 +66,14 @@ def course_avg_duration(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def engagement_stats(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: sessions and the mean of session length / course mean length.
 
-    The mean of ratios over a customer's sessions equals, course by course,
-    (the customer's minutes in the course) x (course session count) / (course
-    minutes). Logins are summed per (customer, course) once; the course figures
-    are summed straight per course, which shuffles a few rows per task.
+    The ratio of a session is (its minutes) x (course session count) / (course
+    minutes). The course figures are summed first, which shuffles a few rows per
+    task; each session then meets them where it is read and is added up per customer.
     """
     of_course = logins.where(F.col("course_id").isNotNull())
-    uc = (of_course.where(F.col("customer_id").isNotNull())
-          .groupBy(*by, "customer_id", "course_id")
-          .agg(F.sum("login_duration").alias("_s"), F.count("login_duration").alias("_k"),
-               F.count(F.lit(1)).alias("_t")))
+    uc = of_course.where(F.col("customer_id").isNotNull()).select(
+        *by, "customer_id", "course_id", F.col("login_duration").alias("_s"),
+        F.col("login_duration").isNotNull().cast("long").alias("_k"), F.lit(1).cast("long").alias("_t"))
     course = of_course.groupBy(*by, "course_id").agg(
         F.sum("login_duration").alias("_cs"), F.count("login_duration").alias("_ck"))
     return engagement_from_sums(uc, course, by)
@@ -139,7 +137,8 @@ def session_trend_stats(logins: DataFrame, by: Sequence[str] = (), dates: Sequen
     busy = F.broadcast(busy_groups(rows, "customer_id").checkpoint())
     usual = half_sums(rows.join(busy, "customer_id", "left_anti"), base, "login_date", "login_id", "login_duration", dates, *by[:1] if dates else ())
     usual = usual.checkpoint()  # else the task that sorts sessions also holds the sorts of later joins
-    out = usual.unionByName(_busy_session_halves(rows.join(busy, "customer_id", "left_semi"), g, base, dates))
+    # Busy accounts are read several times, so their sessions are picked out of the table once.
+    out = usual.unionByName(_busy_session_halves(rows.join(busy, "customer_id", "left_semi").checkpoint(), g, base, dates))
     return out.select(
         "*",
         ratio(F.col("early_sum"), F.nullif(F.col("early_cnt"), F.lit(0))).alias("early_avg_duration"),

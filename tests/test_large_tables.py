@@ -3,7 +3,7 @@
 from datetime import date
 
 from coursepulse import schemas
-from coursepulse.operators import halves, segments, validation
+from coursepulse.operators import behavior, halves, segments, validation
 from coursepulse.sources import raw_load
 
 DAY = date(2024, 5, 1)
@@ -15,6 +15,14 @@ def plan(df, stage="executedPlan"):
     return getattr(df._jdf.queryExecution(), stage)().toString()
 
 
+def test_engagement_is_added_up_per_customer_at_once(spark):
+    found = behavior.engagement_stats(spark.createDataFrame(LOGINS, schemas.LOGINS))
+    # Both courses have a mean of 20 minutes.
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 2, 1.0), ("b", 2, 1.5)]
+    exchanges = [line for line in plan(found).splitlines() if "hashpartitioning" in line and "customer_id" in line]
+    assert exchanges and not any("course_id" in line for line in exchanges)
+
+
 def test_halves_take_one_exchange_and_one_window(spark):
     logins = spark.createDataFrame(LOGINS, schemas.LOGINS)
     steps = plan(halves.half_sums(logins, ["customer_id"], "login_date", "login_id", "login_duration"))
